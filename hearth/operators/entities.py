@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from hearth.operators.layout import materialize
 from hearth.session import ensure_checkpoint_dir
 
 # Upper bound on star rounds; the count needed grows with log(diameter).
@@ -67,6 +68,7 @@ def listing_entity_groups(address_edges: DataFrame) -> DataFrame:
     star from its smallest listing id to the others, then components are
     found as above. Returns ``listing_id, group_id, group_size``.
     """
+    address_edges = materialize(address_edges)
     keyed = address_edges.where(F.col("address_key").isNotNull())
     hub = keyed.groupBy("address_key").agg(F.min("listing_id").alias("hub"))
     edges = keyed.join(hub, "address_key").select(F.col("hub").alias("a"),

@@ -12,6 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from hearth.operators.layout import materialize
 from hearth.operators.listings import latest_observation
 from hearth.sinks.merge import merge_by_key, rebuild_buckets, touched_rows
 
@@ -20,7 +21,7 @@ BY_LISTING = ["listing_id"]
 
 
 def _merge_log(log_path: str, obs: DataFrame, cols: list[str]) -> DataFrame:
-    rows = obs.select(*OBS_KEY, *cols)
+    rows = materialize(obs.select(*OBS_KEY, *cols))
     merge_by_key(log_path, rows, OBS_KEY, [F.col("pos")], bucket_on=BY_LISTING)
     return touched_rows(log_path, rows, BY_LISTING)
 

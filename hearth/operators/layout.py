@@ -33,3 +33,17 @@ def spread(df: DataFrame, min_partitions: int | None = None) -> DataFrame:
     if df.rdd.getNumPartitions() < target:
         return df.repartition(target)
     return df
+
+
+def materialize(df: DataFrame) -> DataFrame:
+    """Compute ``df`` once and cut its lineage with a reliable checkpoint in
+    the shared folder (``spark.checkpoint.dir``).
+
+    Used where a derived table is read several times by one job - for
+    example listing snapshots compared across crawls - so the extraction
+    beneath it runs once, and a lost executor re-reads the checkpoint instead
+    of recomputing the extraction.
+    """
+    from hearth.session import ensure_checkpoint_dir
+    ensure_checkpoint_dir(df.sparkSession)
+    return df.checkpoint(eager=True)

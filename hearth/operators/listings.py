@@ -18,6 +18,7 @@ from hearth.functions.fields import listing_columns
 from hearth.functions.timeparts import utc_date, utc_month
 from hearth.functions.urls import url_host, url_page_num, url_slug
 from hearth.operators.extract import ROUTE_JSON
+from hearth.operators.layout import materialize
 
 FIELD_COLUMNS = ["listing_id", "price_usd", "beds", "baths", "area", "status",
                  "street", "city", "state", "zip", "lat", "lng"]
@@ -81,8 +82,8 @@ def duplicate_listings_in_crawl(obs: DataFrame) -> DataFrame:
 def listing_changes(obs: DataFrame, crawl_runs: DataFrame) -> DataFrame:
     """Per host and market, listing ids added or removed between consecutive
     crawls (ordered by ``started_at``, then ``crawl_id``)."""
-    snap = (obs.select(url_host(F.col("url")).alias("host"), "slug", "crawl_id", "listing_id")
-            .distinct())
+    snap = materialize(obs.select(url_host(F.col("url")).alias("host"), "slug", "crawl_id",
+                                  "listing_id").distinct())
     crawls = (snap.select("host", "slug", "crawl_id").distinct()
               .join(crawl_runs.select("crawl_id", "started_at"), "crawl_id", "left"))
     order = Window.partitionBy("host", "slug").orderBy(
