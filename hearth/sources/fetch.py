@@ -38,7 +38,8 @@ class Response(NamedTuple):
     fetched_at: datetime | None = None
 
 
-# A transport takes the request row (a dict holding at least ``url``) and
+# A transport takes the request row (a dict of its values holding at least
+# ``url``; nulls are None) and
 # returns a Response, or raises when the request fails.
 Transport = Callable[[dict[str, Any]], Response]
 
@@ -83,6 +84,15 @@ def _as_utc(values: list, session_tz: str) -> pd.Series:
     return pd.to_datetime(pd.Series(out, dtype=object), utc=True)
 
 
+def _plain(value: Any) -> Any:
+    """Nulls as None (pandas hands over NaN and NaT), other values unchanged."""
+    if value is None or value is pd.NaT:
+        return None
+    if isinstance(value, float) and value != value:
+        return None
+    return value
+
+
 def _fetch_partition(batches: Iterator[pd.DataFrame], transport: Transport,
                      delay_col: str | None, default_delay: float,
                      sleep: Callable[[float], None],
@@ -90,11 +100,12 @@ def _fetch_partition(batches: Iterator[pd.DataFrame], transport: Transport,
     previous = None  # (host, crawl_id) of the last request sent
     for batch in batches:
         fetched_at, status, html, error = [], [], [], []
-        for row in batch.to_dict("records"):
+        for record in batch.to_dict("records"):
+            row = {k: _plain(v) for k, v in record.items()}
             current = (row["host"], row["crawl_id"])
             if previous == current:
                 delay = row.get(delay_col) if delay_col else None
-                delay = default_delay if delay is None or delay != delay else float(delay)
+                delay = default_delay if delay is None else float(delay)
                 if delay > 0:
                     sleep(delay)
             previous = current
