@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from collections.abc import Iterable
+
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 # Largest number of rows a side may have to be broadcast by ``small_side``.
@@ -47,3 +49,20 @@ def materialize(df: DataFrame) -> DataFrame:
     from hearth.session import ensure_checkpoint_dir
     ensure_checkpoint_dir(df.sparkSession)
     return df.checkpoint(eager=True)
+
+
+def first_per_key(df: DataFrame, keys: Iterable[str], order: Iterable[Column] | None = None
+                  ) -> DataFrame:
+    """One row per key: the first by ``order`` (any row when ``order`` is
+    None, for keys whose rows are identical copies).
+
+    A window over the key: one shuffle and one sort. For near-unique keys
+    with wide rows (page bodies, item arrays) this beats an aggregate keeping
+    the row in its buffer, which sorts before and after the shuffle without
+    combining anything.
+    """
+    key_cols = list(keys)
+    ordering = list(order) if order is not None else [F.col(k) for k in key_cols]
+    w = Window.partitionBy(*key_cols).orderBy(*ordering)
+    return df.withColumn("_first", F.row_number().over(w)).where(F.col("_first") == 1) \
+        .drop("_first")

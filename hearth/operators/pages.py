@@ -2,10 +2,11 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from hearth import schemas
+from hearth.operators.layout import first_per_key
 
 
 def ok_pages(pages: DataFrame) -> DataFrame:
@@ -17,24 +18,27 @@ def latest_page_per_url(pages: DataFrame) -> DataFrame:
     """The most recent successful stored page of every URL across crawls, with
     ``n_fetches``, the number of distinct successful rows of the URL.
 
-    One aggregation: the partial aggregate keeps one candidate body per URL and
-    task before the shuffle, so repeated fetches of a URL are not all moved.
+    One window per URL (a URL's rows are bounded by crawls and retries): one
+    shuffle and one sort of the bodies.
     """
-    latest = F.max(F.struct("fetched_at", "crawl_id", "html"))
-    return (ok_pages(pages).groupBy("url")
-            .agg(latest.alias("_l"),
-                 F.count_distinct("crawl_id", "fetched_at").alias("n_fetches"))
-            .select("url", F.col("_l.crawl_id").alias("crawl_id"),
-                    F.col("_l.fetched_at").alias("fetched_at"),
-                    F.col("_l.html").alias("html"), "n_fetches"))
+    ok = ok_pages(pages).select("url", "crawl_id", "fetched_at", "html")
+    newest = Window.partitionBy("url").orderBy(F.col("fetched_at").desc(),
+                                               F.col("crawl_id").desc())
+    fetches = F.size(F.collect_set(F.struct("crawl_id", "fetched_at"))
+                     .over(Window.partitionBy("url")))
+    return (ok.select("*", F.row_number().over(newest).alias("_n"),
+                      fetches.cast("bigint").alias("n_fetches"))
+            .where(F.col("_n") == 1)
+            .select("url", "crawl_id", "fetched_at", "html", "n_fetches"))
 
 
 def latest_per_crawl_url(pages: DataFrame) -> DataFrame:
     """The stored row with the latest ``fetched_at`` per crawl and URL,
-    whatever its status or body."""
-    latest = F.max(F.struct("fetched_at", "http_status", "html"))
-    return (pages.groupBy("crawl_id", "url").agg(latest.alias("_l"))
-            .select("crawl_id", "url", "_l.fetched_at", "_l.http_status", "_l.html"))
+    whatever its status or body. The result is hash-partitioned and sorted
+    by ``(crawl_id, url)``, so a merge join on that key reuses both."""
+    newest = [F.col("fetched_at").desc(), F.col("http_status"), F.col("html").asc_nulls_last()]
+    return first_per_key(pages.select("crawl_id", "url", "fetched_at", "http_status", "html"),
+                         ["crawl_id", "url"], newest)
 
 
 def duplicate_content_pages(pages: DataFrame) -> DataFrame:

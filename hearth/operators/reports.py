@@ -17,6 +17,7 @@ from hearth import schemas
 from hearth.functions.timeparts import utc_date
 from hearth.functions.urls import url_host, url_page_num, url_slug
 from hearth.operators.extract import ROUTE_CARDS, ROUTE_JSON
+from hearth.operators.layout import first_per_key
 
 
 def distinct_extracted(extracted: DataFrame) -> DataFrame:
@@ -24,7 +25,7 @@ def distinct_extracted(extracted: DataFrame) -> DataFrame:
 
     Deduplicating after extraction means the shuffle carries the extraction
     result, not the page body."""
-    return extracted.dropDuplicates(schemas.PAGE_KEY)
+    return first_per_key(extracted, schemas.PAGE_KEY)
 
 
 def page_counts(extracted: DataFrame) -> DataFrame:

@@ -231,8 +231,9 @@ def single_market_run(spark: SparkSession, data_dir: str, seed_idx: int = FR.DEF
                         F.explode(F.when(F.lit(max_page) >= 1,
                                          F.sequence(F.lit(1), F.lit(max_page)))).alias("page_num"))
             .withColumn("url", page_url(F.lit(base_url), F.col("slug"), F.col("page_num"))))
-    pages = P.ok_pages(T.read_search_pages(spark, data_dir)) \
-        .join(small_side(urls.select("url")), "url", "left_semi")
+    # At most max_page URLs: pushed down to the Parquet scan as a filter.
+    wanted = [r["url"] for r in urls.select("url").collect()]
+    pages = P.ok_pages(T.read_search_pages(spark, data_dir)).where(F.col("url").isin(wanted))
     latest = P.latest_page_per_url(pages).select("url", "html")
     found = X.flatten_listings(X.extract_pages(urls.join(latest, "url", "inner")))
     arrays = S.json_array(found, ["seed_idx"], ["page_num", "pos"])

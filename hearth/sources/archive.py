@@ -18,10 +18,12 @@ def lookup_pages(frontier: DataFrame, pages: DataFrame) -> DataFrame:
     ``http_status``, ``html``, and ``fetch_error`` = ``not_in_archive`` when
     there is none. Stored pages no frontier row asks for are not returned.
 
-    The latest-row aggregation is hash-partitioned on ``(crawl_id, url)`` and
-    the join reuses that partitioning, so page bodies are shuffled once.
+    The latest-row pick is hash-partitioned and sorted on ``(crawl_id, url)``
+    and the merge join reuses both, so page bodies are shuffled and sorted
+    once. The hint keeps the planner from broadcasting page bodies on the
+    strength of a compressed-size estimate.
     """
-    latest = latest_per_crawl_url(pages)
+    latest = latest_per_crawl_url(pages).hint("merge")
     joined = frontier.join(latest, ["crawl_id", "url"], "left")
     return joined.select(
         *[c for c in frontier.columns],
