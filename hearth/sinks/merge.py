@@ -65,37 +65,43 @@ def merge_by_key(target: str, updates: DataFrame, keys: Iterable[str],
     order = list(prefer) if prefer is not None else [F.col("_is_new").desc()]
     new = updates.withColumn(BUCKET, bucket_of(list(bucket_on or key_cols), buckets))
     existing = _read_existing(spark, target)
-    if existing is not None:
+    if existing is None:
+        both = new.withColumn("_is_new", F.lit(1))
+    else:
         touched = F.broadcast(new.select(BUCKET).distinct())  # at most `buckets` rows
         old = existing.join(touched, BUCKET, "left_semi").select(*new.columns)
         both = new.withColumn("_is_new", F.lit(1)).unionByName(
             old.withColumn("_is_new", F.lit(0)))
-    else:
-        both = new.withColumn("_is_new", F.lit(1))
     best = Window.partitionBy(*key_cols).orderBy(*order)
     merged = (both.withColumn("_rn", F.row_number().over(best))
               .where(F.col("_rn") == 1).drop("_rn", "_is_new"))
-    staging = f"{shared_dir(spark)}/merge-staging-{uuid.uuid4().hex[:12]}"
-    merged.write.mode("overwrite").parquet(staging)
-    (spark.read.parquet(staging).repartition(BUCKET)
+    if existing is None:
+        _overwrite_buckets(merged, target)
+    else:
+        # The merge reads the buckets it replaces, so it goes through staging.
+        staging = f"{shared_dir(spark)}/merge-staging-{uuid.uuid4().hex[:12]}"
+        merged.write.mode("overwrite").parquet(staging)
+        _overwrite_buckets(spark.read.parquet(staging), target)
+        _delete(spark, staging)
+    return spark.read.parquet(target).drop(BUCKET)
+
+
+def _overwrite_buckets(rows: DataFrame, target: str) -> None:
+    # REBALANCE groups each bucket's rows into few files but lets AQE split a
+    # bucket too large for one task, instead of a hash repartition that
+    # would send a whole bucket to one task.
+    (rows.hint("rebalance", BUCKET)
      .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
      .partitionBy(BUCKET).parquet(target))
-    _delete(spark, staging)
-    return spark.read.parquet(target).drop(BUCKET)
 
 
 def rebuild_buckets(target: str, rows: DataFrame, keys: Iterable[str],
                     buckets: int = DEFAULT_BUCKETS) -> DataFrame:
     """Replace the buckets of ``target`` that ``rows`` cover with ``rows``
-    (rows are a complete recomputation of those buckets). Returns the table."""
+    (rows are a complete recomputation of those buckets, computed without
+    reading ``target``). Returns the table."""
     spark = rows.sparkSession
-    new = rows.withColumn(BUCKET, bucket_of(list(keys), buckets))
-    staging = f"{shared_dir(spark)}/merge-staging-{uuid.uuid4().hex[:12]}"
-    new.write.mode("overwrite").parquet(staging)
-    (spark.read.parquet(staging).repartition(BUCKET)
-     .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-     .partitionBy(BUCKET).parquet(target))
-    _delete(spark, staging)
+    _overwrite_buckets(rows.withColumn(BUCKET, bucket_of(list(keys), buckets)), target)
     return spark.read.parquet(target).drop(BUCKET)
 
 
