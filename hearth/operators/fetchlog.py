@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from hearth.functions.timeparts import seconds_between, utc_date
+from hearth.functions.timeparts import utc_date
 from hearth.operators.pages import ok_pages
 
 OK_STATUS = "200"
@@ -52,33 +52,49 @@ def retry_outcomes(log: DataFrame) -> DataFrame:
     return out.withColumn("recovered", recovered)
 
 
+def request_gaps(log: DataFrame) -> DataFrame:
+    """Distinct first attempts with ``idle_s``: time from the end of the
+    crawl's previous request to this one (null for a crawl's first)."""
+    first = dedupe_fetch_log(log).where(F.col("attempt") == 1)
+    order = Window.partitionBy("crawl_id").orderBy("requested_at", "url")
+    prev_end = (F.unix_micros(F.lag("requested_at").over(order))
+                + F.lag("elapsed_ms").over(order) * F.lit(1000))
+    return (first.withColumn("prev_url", F.lag("url").over(order))
+            .withColumn("idle_s", (F.unix_micros("requested_at") - prev_end)
+                        / F.lit(1_000_000.0)))
+
+
 def pacing_violations(log: DataFrame, crawl_runs: DataFrame) -> DataFrame:
     """Consecutive first attempts of a crawl (by ``requested_at``, then url)
     whose idle time - from the end of one response to the next request - is
     below the crawl's ``delay_s``. Crawls unknown to ``crawl_runs`` are
-    skipped."""
-    first = dedupe_fetch_log(log).where(F.col("attempt") == 1)
-    order = Window.partitionBy("crawl_id").orderBy("requested_at", "url")
-    paired = first.select(
-        "crawl_id", "url", "requested_at",
-        F.lag("url").over(order).alias("prev_url"),
-        F.lag("requested_at").over(order).alias("prev_requested_at"),
-        F.lag("elapsed_ms").over(order).alias("prev_elapsed_ms"))
-    idle = (seconds_between(F.col("requested_at"), F.col("prev_requested_at"))
-            - F.col("prev_elapsed_ms") / F.lit(1000.0))
+    skipped. One window per crawl, bounded by the crawl's frontier."""
     delays = crawl_runs.select("crawl_id", "delay_s")
-    return (paired.where(F.col("prev_url").isNotNull() | F.col("prev_requested_at").isNotNull())
-            .withColumn("idle_s", idle)
+    return (request_gaps(log).where(F.col("idle_s").isNotNull())
             .join(delays, "crawl_id")
             .where(F.col("idle_s") < F.col("delay_s"))
             .select("crawl_id", "url", "prev_url", "requested_at", "idle_s", "delay_s"))
 
 
+def host_pacing_report(log: DataFrame, crawl_runs: DataFrame) -> DataFrame:
+    """Per host and UTC day: first requests, gaps measured, mean idle gap in
+    seconds and the share of gaps below the crawl's requested delay."""
+    gaps = request_gaps(log).join(crawl_runs.select("crawl_id", "delay_s"), "crawl_id", "left")
+    return (gaps.groupBy("host", utc_date(F.col("requested_at")).alias("day"))
+            .agg(F.count(F.lit(1)).alias("requests"),
+                 F.count("idle_s").alias("gaps"),
+                 F.avg("idle_s").alias("mean_idle_s"),
+                 (F.count(F.when(F.col("idle_s") < F.col("delay_s"), 1))
+                  / F.count("idle_s")).alias("short_gap_share")))
+
+
 def late_log_rows(log: DataFrame, threshold_s: float = 3600.0) -> DataFrame:
     """Distinct log rows written more than ``threshold_s`` seconds after their
-    request finished (``requested_at`` plus ``elapsed_ms``)."""
-    lag = (seconds_between(F.col("logged_at"), F.col("requested_at"))
-           - F.col("elapsed_ms") / F.lit(1000.0))
+    request finished (``requested_at`` plus ``elapsed_ms``). Times are
+    subtracted in whole microseconds before converting to seconds, so a lag
+    of exactly the threshold is not late."""
+    lag = (F.unix_micros("logged_at") - F.unix_micros("requested_at")
+           - F.col("elapsed_ms") * F.lit(1000)) / F.lit(1_000_000.0)
     return (dedupe_fetch_log(log)
             .select("crawl_id", "url", "attempt", "requested_at", "logged_at",
                     lag.alias("lag_s"))

@@ -155,6 +155,22 @@ def price_per_area(obs: DataFrame) -> DataFrame:
                  F.avg(F.col("price_usd") / F.col("area")).alias("avg_price_per_area")))
 
 
+def days_on_market(obs: DataFrame) -> DataFrame:
+    """Per market: listings, the mean and longest span in days between a
+    listing's first and last sighting there, and listings seen on one crawl
+    only. Per-listing spans are one partial aggregate; no sort."""
+    spans = (obs.groupBy("slug", "listing_id")
+             .agg(F.min("fetched_at").alias("_first"), F.max("fetched_at").alias("_last"),
+                  F.count_distinct("crawl_id").alias("_crawls"))
+             .withColumn("_days", (F.unix_micros("_last") - F.unix_micros("_first"))
+                         / F.lit(86_400_000_000.0)))
+    return (spans.groupBy("slug")
+            .agg(F.count(F.lit(1)).alias("n_listings"),
+                 F.avg("_days").alias("avg_days_listed"),
+                 F.max("_days").alias("max_days_listed"),
+                 F.count(F.when(F.col("_crawls") == 1, 1)).alias("seen_once")))
+
+
 def listing_status_mix(obs: DataFrame) -> DataFrame:
     """Per market, listings counted by the status of their latest observation."""
     latest = latest_observation(obs, ["slug", "listing_id"], ["status"])

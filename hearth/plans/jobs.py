@@ -10,6 +10,7 @@ return what they wrote, read back.
 from __future__ import annotations
 
 import logging
+import time
 from collections.abc import Iterable
 
 from pyspark.sql import DataFrame, SparkSession
@@ -35,6 +36,7 @@ from hearth.sinks import files as S
 from hearth.sinks.merge import merge_by_key
 from hearth.sources import archive as A
 from hearth.sources import tables as T
+from hearth.sources.fetch import Transport, fetch_pages, http_transport
 
 log = logging.getLogger("hearth")
 
@@ -249,6 +251,27 @@ def single_market_run(spark: SparkSession, data_dir: str, seed_idx: int = FR.DEF
     return stored
 
 
+def live_crawl(spark: SparkSession, data_dir: str, transport: Transport | None = None,
+               out_dir: str | None = None, sleep=time.sleep) -> DataFrame:
+    """Fetch every frontier URL through ``transport`` (default: plain HTTP)
+    at each crawl's pace, store the responses (``pages/``) before extracting,
+    then extract and write the listings (``listings/``); returns the listings.
+
+    Requests are at-least-once: a retried task sends its requests again, and
+    storing pages first keeps extraction from re-fetching."""
+    out = out_dir or fresh_dir(spark, "live_crawl")
+    requests = frontier(spark, data_dir, carry=["delay_s"]).select(*A.FRONTIER_COLUMNS, "delay_s")
+    fetched = fetch_pages(requests, transport or http_transport(), delay_col="delay_s",
+                          sleep=sleep)
+    fetched.drop("delay_s").write.mode("overwrite").parquet(f"{out}/pages")
+    pages = spread(spark.read.parquet(f"{out}/pages"))
+    listings = X.flatten_listings(X.extract_pages(pages)).select(
+        "crawl_id", "seed_ord", "seed_idx", "page_num", "url", "fetched_at", "http_status",
+        "fetch_error", "route", "reason", "pos", "payload")
+    listings.write.mode("overwrite").parquet(f"{out}/listings")
+    return spark.read.parquet(f"{out}/listings")
+
+
 def fetch_until_empty(spark: SparkSession, data_dir: str) -> DataFrame:
     """Paginate each crawl's market entry until a page yields nothing, using
     the stored archive as the source of pages."""
@@ -292,6 +315,12 @@ def listing_history(spark: SparkSession, data_dir: str, target: str | None = Non
 
 # ---------------------------------------------------------------- listing analytics
 
+def listing_days_on_market(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per market, how long listings stay listed: days between each listing's
+    first and last sighting in the market."""
+    return L.days_on_market(archive_observations(spark, data_dir))
+
+
 def listing_fields(spark: SparkSession, data_dir: str) -> DataFrame:
     """Typed fields of the archive's JSON-route listings."""
     return L.listing_fields(archive_listings(spark, data_dir))
@@ -467,6 +496,13 @@ def pacing_violations(spark: SparkSession, data_dir: str) -> DataFrame:
                                 T.read_crawl_runs(spark, data_dir))
 
 
+def host_pacing_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per host and day: first requests, mean idle gap between consecutive
+    requests of a crawl and the share of gaps shorter than the crawl's delay."""
+    return FL.host_pacing_report(T.read_fetch_log(spark, data_dir),
+                                 T.read_crawl_runs(spark, data_dir))
+
+
 def late_log_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     return FL.late_log_rows(T.read_fetch_log(spark, data_dir))
 

@@ -88,18 +88,18 @@ WITH d AS (SELECT * FROM ({DEDUPE_FETCH_LOG}) WHERE attempt = 1),
                   lag(elapsed_ms) OVER o AS prev_ms
            FROM d WINDOW o AS (PARTITION BY crawl_id ORDER BY requested_at, url))
 SELECT w.crawl_id, w.url, w.prev_url, w.requested_at,
-       (epoch_us(w.requested_at) - epoch_us(w.prev_at)) / 1e6 - w.prev_ms / 1000.0 AS idle_s,
+       (epoch_us(w.requested_at) - epoch_us(w.prev_at) - w.prev_ms * 1000) / 1e6 AS idle_s,
        c.delay_s
 FROM w JOIN crawl_runs c ON c.crawl_id = w.crawl_id
 WHERE w.prev_at IS NOT NULL
-  AND (epoch_us(w.requested_at) - epoch_us(w.prev_at)) / 1e6 - w.prev_ms / 1000.0 < c.delay_s
+  AND (epoch_us(w.requested_at) - epoch_us(w.prev_at) - w.prev_ms * 1000) / 1e6 < c.delay_s
 """
 
 LATE_LOG_ROWS = f"""
 SELECT crawl_id, url, attempt, requested_at, logged_at,
-       (epoch_us(logged_at) - epoch_us(requested_at)) / 1e6 - elapsed_ms / 1000.0 AS lag_s
+       (epoch_us(logged_at) - epoch_us(requested_at) - elapsed_ms * 1000) / 1e6 AS lag_s
 FROM ({DEDUPE_FETCH_LOG})
-WHERE (epoch_us(logged_at) - epoch_us(requested_at)) / 1e6 - elapsed_ms / 1000.0 > 3600
+WHERE (epoch_us(logged_at) - epoch_us(requested_at) - elapsed_ms * 1000) / 1e6 > 3600
 """
 
 FETCH_LATENCY_STATS = f"""
@@ -211,3 +211,16 @@ SELECT crawl_id, count(*) AS attempts, count(DISTINCT url) AS urls_attempted,
 FROM ({DEDUPE_FETCH_LOG})
 GROUP BY crawl_id
 """
+
+HOST_PACING_REPORT = f"""
+WITH d AS (SELECT * FROM ({DEDUPE_FETCH_LOG}) WHERE attempt = 1),
+     w AS (SELECT host, crawl_id, requested_at,
+                  (epoch_us(requested_at) - epoch_us(lag(requested_at) OVER o)
+                   - lag(elapsed_ms) OVER o * 1000) / 1e6 AS idle_s
+           FROM d WINDOW o AS (PARTITION BY crawl_id ORDER BY requested_at, url))
+SELECT w.host, CAST(timezone('UTC', w.requested_at) AS DATE) AS day, count(*) AS requests,
+       count(idle_s) AS gaps, avg(idle_s) AS mean_idle_s,
+       count(*) FILTER (WHERE idle_s < c.delay_s) / count(idle_s) AS short_gap_share
+FROM w LEFT JOIN crawl_runs c ON c.crawl_id = w.crawl_id
+GROUP BY ALL
+"""

@@ -226,3 +226,18 @@ def test_market_summaries(spark, case):
         assert r["n_crawls"] == int(crawls.get(seed, 0))
         assert r["pages_stored"] == (int(stored.get(s, 0)) if s else 0)
         assert r["n_listings"] == (int(listed.get(s, 0)) if s else 0)
+
+
+def test_days_on_market(spark, case):
+    d, obs, _ = case
+    rows = []
+    for s, g in obs.groupby("slug"):
+        spans, once = [], 0
+        for _, lg in g.groupby("listing_id"):
+            spans.append((lg.fetched_at.max() - lg.fetched_at.min()).total_seconds() / 86400)
+            once += lg.crawl_id.nunique() == 1
+        rows.append({"slug": s, "n_listings": len(spans), "avg": sum(spans) / len(spans),
+                     "max": max(spans), "once": once})
+    cols = ["slug", "n_listings", "avg_days_listed", "max_days_listed", "seen_once"]
+    want = _rows(pd.DataFrame(rows), ["slug", "n_listings", "avg", "max", "once"])
+    assert _spark(jobs.listing_days_on_market(spark, d), cols) == want
