@@ -17,6 +17,14 @@ def _canonical(edges: DataFrame) -> DataFrame:
         .where(F.col("a") != F.col("b")).distinct()
 
 
+def _differs(new: DataFrame, old: DataFrame) -> bool:
+    """Whether two distinct edge sets differ: one full outer join, counting
+    edges present on one side only."""
+    both = new.withColumn("_n", F.lit(1)).join(old.withColumn("_o", F.lit(1)), ["a", "b"],
+                                                 "full_outer")
+    return both.where(F.col("_n").isNull() | F.col("_o").isNull()).limit(1).count() > 0
+
+
 def connected_components(edges: DataFrame, nodes: DataFrame) -> DataFrame:
     """``(node, component)`` for every node, ``component`` being the smallest
     node id of its component; ``edges`` has long columns ``a, b``.
@@ -45,8 +53,7 @@ def connected_components(edges: DataFrame, nodes: DataFrame) -> DataFrame:
                            .unionByName(low2.select(F.col("b").alias("a"),
                                                     F.col("m").alias("b"))))
         small = small.checkpoint()
-        changed = (small.exceptAll(current).limit(1).count() > 0
-                   or current.exceptAll(small).limit(1).count() > 0)
+        changed = _differs(small, current)
         current = small
         if not changed:
             break
