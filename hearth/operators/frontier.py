@@ -29,6 +29,18 @@ def location_slugs(markets: DataFrame) -> DataFrame:
     return markets.withColumn("slug", location_slug(F.col("capital"), F.col("abbreviation")))
 
 
+def seed_pages(seeds: DataFrame, max_page: int) -> DataFrame:
+    """Seeds with ``page_num`` from 1 to ``max_page`` (none when below 1). Put
+    ``location_slugs`` first so each location is encoded once per seed."""
+    pages = F.when(F.lit(max_page) >= 1, F.sequence(F.lit(1), F.lit(max_page)))
+    return seeds.select("*", F.explode(pages).alias("page_num"))
+
+
+def page_urls(df: DataFrame, base_url: str) -> DataFrame:
+    """Adds ``url`` from ``slug`` and ``page_num`` under ``base_url``."""
+    return df.withColumn("url", page_url(F.lit(base_url), F.col("slug"), F.col("page_num")))
+
+
 def expand_pages(crawl_runs: DataFrame, carry: Iterable[str] = ()) -> DataFrame:
     """One row per crawl, per entry of ``seeds`` (``seed_ord``, 0-based) and per
     ``page_num`` from 1 to ``max_page``.

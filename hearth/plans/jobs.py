@@ -17,7 +17,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from hearth import schemas
-from hearth.functions.urls import location_slug, page_url, url_slug
 from hearth.operators import extract as X
 from hearth.operators import fetchlog as FL
 from hearth.operators import frontier as FR
@@ -29,8 +28,9 @@ from hearth.operators.cards import card_fields
 from hearth.operators.entities import listing_entity_groups as entity_groups
 from hearth.operators.history import history_from_observations, merge_history, \
     merge_current_listings
-from hearth.operators.layout import small_side, spread
+from hearth.operators.layout import spread
 from hearth.operators.sampling import stratified_sample
+from hearth.plans.collect import collect_seed_listings
 from hearth.session import fresh_dir
 from hearth.sinks import files as S
 from hearth.sinks.merge import merge_by_key
@@ -227,17 +227,9 @@ def single_market_run(spark: SparkSession, data_dir: str, seed_idx: int = FR.DEF
     one JSON array; each URL's page is its latest successful stored page over
     all crawls. Writes ``listings.json`` (one array) and prints the count."""
     out = out_dir or fresh_dir(spark, "single_market_run")
-    seed = FR.pick_seeds(T.read_markets(spark, data_dir), [seed_idx]) \
-        .select("seed_idx", location_slug(F.col("capital"), F.col("abbreviation")).alias("slug"))
-    urls = (seed.select("seed_idx", "slug",
-                        F.explode(F.when(F.lit(max_page) >= 1,
-                                         F.sequence(F.lit(1), F.lit(max_page)))).alias("page_num"))
-            .withColumn("url", page_url(F.lit(base_url), F.col("slug"), F.col("page_num"))))
-    # At most max_page URLs: pushed down to the Parquet scan as a filter.
-    wanted = [r["url"] for r in urls.select("url").collect()]
-    pages = P.ok_pages(T.read_search_pages(spark, data_dir)).where(F.col("url").isin(wanted))
-    latest = P.latest_page_per_url(pages).select("url", "html")
-    found = X.flatten_listings(X.extract_pages(urls.join(latest, "url", "inner")))
+    seed = FR.pick_seeds(T.read_markets(spark, data_dir), [seed_idx])
+    found = collect_seed_listings(seed, max_page, base_url,
+                                  pages=T.read_search_pages(spark, data_dir))
     arrays = S.json_array(found, ["seed_idx"], ["page_num", "pos"])
     result = (seed.select("seed_idx").join(arrays, "seed_idx", "left")
               .select("seed_idx",

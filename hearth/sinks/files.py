@@ -9,16 +9,20 @@ from pyspark.sql import functions as F
 
 JSONL = "jsonl"
 PARQUET = "parquet"
+JSON_ARRAY = "json_array"
 
 
-def write_listings(listings: DataFrame, path: str, fmt: str = JSONL) -> int:
+def write_listings(listings: DataFrame, path: str, fmt: str = JSONL,
+                   by: Iterable[str] = ("seed_idx",),
+                   order: Iterable[str] = ("page_num", "pos")) -> int:
     """Write listings to ``path``, replacing what was there, and return the
-    number of rows written.
+    number of listings written.
 
     ``jsonl`` writes each payload as one line, text unchanged (``write.text``,
     since ``write.json`` would encode the JSON text a second time);
-    ``parquet`` keeps all columns. The row count is observed during the write,
-    so the listings are computed once.
+    ``parquet`` keeps all columns; ``json_array`` writes one ordered JSON
+    array file per ``by`` group (see :func:`json_array`). The row count is
+    observed during the write, so the listings are computed once.
     """
     seen = Observation("written")
     observed = listings.observe(seen, F.count(F.lit(1)).alias("rows"))
@@ -26,6 +30,8 @@ def write_listings(listings: DataFrame, path: str, fmt: str = JSONL) -> int:
         observed.select("payload").write.mode("overwrite").text(path)
     elif fmt == PARQUET:
         observed.write.mode("overwrite").parquet(path)
+    elif fmt == JSON_ARRAY:
+        write_json_arrays(json_array(observed, by, order), path, by)
     else:
         raise ValueError(f"unknown listing format {fmt!r}")
     return int(seen.get["rows"])
