@@ -28,7 +28,3 @@ def utc_hour(ts: Column) -> Column:
     us = F.unix_micros(ts)
     return F.timestamp_micros(us - F.pmod(us, F.lit(_HOUR_US)))
 
-
-def seconds_between(later: Column, earlier: Column) -> Column:
-    """``later - earlier`` in seconds, as double."""
-    return (F.unix_micros(later) - F.unix_micros(earlier)) / F.lit(1_000_000.0)

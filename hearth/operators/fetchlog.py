@@ -101,7 +101,7 @@ def late_log_rows(log: DataFrame, threshold_s: float = 3600.0) -> DataFrame:
             .where(F.col("lag_s") > threshold_s))
 
 
-def _nearest_rank(hist: DataFrame, keys: list[str], q_percent: int) -> Column:
+def _nearest_rank(q_percent: int) -> Column:
     """Expression over a cumulative histogram: the smallest value whose
     cumulative count reaches ``q_percent``% of the total (integer arithmetic)."""
     return F.min(F.when(F.col("_cum") * 100 >= F.col("_total") * q_percent, F.col("_v")))
@@ -119,8 +119,8 @@ def fetch_latency_stats(log: DataFrame) -> DataFrame:
     return (cum.groupBy("host")
             .agg(F.max("_total").alias("attempts"),
                  F.min("_v").alias("min_ms"), F.max("_v").alias("max_ms"),
-                 _nearest_rank(cum, ["host"], 50).alias("p50_ms"),
-                 _nearest_rank(cum, ["host"], 95).alias("p95_ms")))
+                 _nearest_rank(50).alias("p50_ms"),
+                 _nearest_rank(95).alias("p95_ms")))
 
 
 def approx_latency_quantiles(log: DataFrame, accuracy: int = 10_000) -> DataFrame:

@@ -17,6 +17,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from hearth import schemas
+from hearth.functions.urls import url_host
 from hearth.operators import extract as X
 from hearth.operators import fetchlog as FL
 from hearth.operators import frontier as FR
@@ -26,8 +27,7 @@ from hearth.operators import quality as Q
 from hearth.operators import reports as R
 from hearth.operators.cards import card_fields
 from hearth.operators.entities import listing_entity_groups as entity_groups
-from hearth.operators.history import history_from_observations, merge_history, \
-    merge_current_listings
+from hearth.operators.history import merge_current_listings, merge_history
 from hearth.operators.layout import spread
 from hearth.operators.sampling import stratified_sample
 from hearth.plans.collect import collect_seed_listings
@@ -463,7 +463,6 @@ def sample_pages_for_review(spark: SparkSession, data_dir: str, k: int = 50,
                             seed: int = 7) -> DataFrame:
     """Up to ``k`` distinct stored pages per host and extraction reason,
     drawn uniformly and reproducibly."""
-    from hearth.functions.urls import url_host
     pages = R.distinct_extracted(extracted_pages(spark, data_dir)) \
         .select(*PAGE_COLS, url_host(F.col("url")).alias("host"), "reason")
     return stratified_sample(pages, ["host", "reason"], PAGE_COLS, k=k, seed=seed)

@@ -38,9 +38,9 @@ class Response(NamedTuple):
     fetched_at: datetime | None = None
 
 
-# A transport takes the request row (a dict of its values holding at least
-# ``url``; nulls are None) and
-# returns a Response, or raises when the request fails.
+# A transport takes the request row (a dict of its values, holding at least
+# ``url``; nulls are None) and returns a Response, or raises when the request
+# fails.
 Transport = Callable[[dict[str, Any]], Response]
 
 FETCHED = [
