@@ -172,3 +172,75 @@ def test_payload_and_path_profiles(spark, folder):
     assert paths and all(p.endswith("listResults") for _, p in paths)
     total = sum(r["pages"] for r in jobs.results_path_profile(spark, d).collect())
     assert total == int((ex.reason == "ok").sum())
+
+
+def _path_of(doc, key="listResults"):
+    """Brute-force path of the first truthy hit, with the recursive rules."""
+    def walk(obj, path):
+        if isinstance(obj, dict):
+            if key in obj:
+                return obj[key], path + [key]
+            for k, v in obj.items():
+                r, p = walk(v, path + [k])
+                if r:
+                    return r, p
+        elif isinstance(obj, list):
+            for i, v in enumerate(obj):
+                r, p = walk(v, path + [i])
+                if r:
+                    return r, p
+        return None, None
+    _, parts = walk(doc, [])
+    out = ""
+    for part in parts:
+        out += f"[{part}]" if isinstance(part, int) else ("." if out else "") + part
+    return out
+
+
+@pytest.mark.parametrize("folder", FOLDERS)
+def test_results_paths_exact(spark, folder):
+    d = _dir(folder)
+    pages = brute.read(d, "search_pages").drop_duplicates(["crawl_id", "url", "fetched_at"])
+    want = Counter()
+    for r in pages.itertuples():
+        text = brute.embedded_text(r.html)
+        reason, _ = brute.search(text)
+        if reason == "ok":
+            want[(brute.host(r.url), r.fetched_at.date().isoformat(),
+                  _path_of(json.loads(text)))] += 1
+    got = Counter()
+    for r in jobs.results_path_profile(spark, d).collect():
+        got[(r["host"], r["day"].isoformat(), r["path"])] += r["pages"]
+    assert got == want
+
+
+@pytest.mark.parametrize("folder", FOLDERS)
+def test_sample_strata_exact(spark, folder):
+    d = _dir(folder)
+    ex = brute.extracted(d, distinct=True)
+    sizes = Counter((brute.host(r.url), r.reason) for r in ex.itertuples())
+    truth = {(r.crawl_id, r.url, norm(r.fetched_at)): (brute.host(r.url), r.reason)
+             for r in ex.itertuples()}
+    sample = jobs.sample_pages_for_review(spark, d, k=7).collect()
+    got = Counter((r["host"], r["reason"]) for r in sample)
+    assert got == {s: min(7, n) for s, n in sizes.items()}
+    for r in sample:
+        assert truth[(r["crawl_id"], r["url"], norm(r["fetched_at"]))] == (r["host"], r["reason"])
+
+
+@pytest.mark.parametrize("folder", FOLDERS)
+def test_latency_quantile_bounds(spark, folder):
+    d = _dir(folder)
+    log = brute.read(d, "fetch_log").drop_duplicates()
+    log["day"] = log.requested_at.map(lambda t: t.date())
+    got = {(r["host"], r["day"]): r for r in jobs.approx_latency_quantiles(spark, d).collect()}
+    assert len(got) == log.groupby(["host", "day"]).ngroups
+    for (h, day), g in log.groupby(["host", "day"]):
+        values = [int(v) for v in g.elapsed_ms]
+        n = len(values)
+        r = got[(h, day)]
+        assert r["attempts"] == n
+        for q, col in ((0.5, "p50_ms"), (0.95, "p95_ms"), (0.99, "p99_ms")):
+            v = r[col]
+            assert sum(x < v for x in values) <= (q + 0.01) * n
+            assert sum(x <= v for x in values) >= (q - 0.01) * n

@@ -241,3 +241,59 @@ def test_days_on_market(spark, case):
     cols = ["slug", "n_listings", "avg_days_listed", "max_days_listed", "seen_once"]
     want = _rows(pd.DataFrame(rows), ["slug", "n_listings", "avg", "max", "once"])
     assert _spark(jobs.listing_days_on_market(spark, d), cols) == want
+
+
+def test_listing_history_versions(spark, case, scratch):
+    d, obs, _ = case
+    rows = []
+    for lid, g in obs.sort_values(["fetched_at", "url", "pos"]).groupby("listing_id"):
+        versions, prev = [], None
+        for r in g.itertuples():
+            cur = (None if pd.isna(r.price_usd) else r.price_usd, r.status)
+            if prev is None or cur != prev:
+                versions.append([lid, r.price_usd, r.status, r.fetched_at])
+            prev = cur
+        for i, v in enumerate(versions):
+            rows.append((*v, versions[i + 1][3] if i + 1 < len(versions) else None))
+    want = Rows(tuple(norm(x) for x in r) for r in rows)
+    got = _spark(jobs.listing_history(spark, d, target=f"{scratch}/h"),
+                 ["listing_id", "price_usd", "status", "valid_from", "valid_to"])
+    assert got == want
+
+
+def test_listings_upsert_values(spark, case, scratch):
+    d, obs, _ = case
+    last = brute.latest(obs, ["listing_id"]).set_index("listing_id")
+    rows = []
+    for lid, g in obs.groupby("listing_id"):
+        r = last.loc[lid]
+        rows.append((lid, r.payload, r.crawl_id, r.url, g.fetched_at.min(), g.fetched_at.max(),
+                     len(g)))
+    got = {r["listing_id"]: (r["listing_id"], r["payload"], r["crawl_id"], r["url"],
+                             norm(r["first_seen"]), norm(r["last_seen"]), r["n_seen"])
+           for r in jobs.listings_upsert(spark, d, target=f"{scratch}/u").collect()}
+    import json as _json
+    assert set(got) == {r[0] for r in rows}
+    for r in rows:
+        g = got[r[0]]
+        assert _json.loads(g[1]) == _json.loads(r[1])
+        assert g[2:] == (r[2], r[3], norm(r[4]), norm(r[5]), r[6])
+
+
+def test_stream_first_sightings(spark, case):
+    from hearth.session import fresh_dir
+    from hearth.sources.tables import read_search_pages
+    from hearth.streaming import jobs as stream_jobs
+    d, obs, _ = case
+    landing = fresh_dir(spark, "landing")
+    read_search_pages(spark, d).repartition(5).write.parquet(landing)
+    got = {r["listing_id"]: r for r in
+           stream_jobs.run_new_listings(spark, landing, fresh_dir(spark, "n")).collect()}
+    first = brute.earliest(obs, ["listing_id"])
+    assert set(got) == set(first.listing_id)
+    import json as _json
+    for r in first.itertuples():
+        g = got[r.listing_id]
+        assert (norm(g["first_seen"]), g["crawl_id"], g["url"], g["slug"]) == \
+            (norm(r.fetched_at), r.crawl_id, r.url, r.slug)
+        assert _json.loads(g["payload"]) == _json.loads(r.payload)
