@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import tempfile
 import uuid
 
 from pyspark.sql import SparkSession
@@ -41,11 +42,17 @@ def shared_dir(spark: SparkSession) -> str:
     """The cluster-wide folder named by ``spark.checkpoint.dir``.
 
     Jobs write intermediate tables and default outputs below it, so it must be
-    storage every executor can reach.
+    storage every executor can reach. In local mode, where the driver's disk
+    is the only storage, an unset folder is replaced by a fresh scratch
+    folder; on a cluster an unset folder is an error.
     """
     path = spark.conf.get("spark.checkpoint.dir", None)
     if not path:
         path = spark.sparkContext.getCheckpointDir()
+    if not path and spark.sparkContext.master.startswith("local"):
+        path = tempfile.mkdtemp(prefix="hearth-")
+        spark.sparkContext.setCheckpointDir(path)
+        path = spark.sparkContext.getCheckpointDir() or path
     if not path:
         raise RuntimeError(
             "spark.checkpoint.dir is not set; point it at shared storage or pass "
