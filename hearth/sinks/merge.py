@@ -8,7 +8,7 @@ the same rows, or any subset, leaves the table unchanged, so a replayed
 streaming micro-batch or a retried job is harmless.
 
 Where Delta Lake or Iceberg is available, ``MERGE INTO`` is the better tool;
-this keeps the same contract on plain Parquet.
+this keeps the same guarantees on plain Parquet.
 """
 
 from __future__ import annotations

@@ -1,10 +1,9 @@
-"""The built-in seed list: US states with their capitals.
+"""The built-in seed list: the 50 US states with their capitals.
 
-The original crawler searched one US state capital at a time from a list kept
-in code. That list repeats eleven states (Oregon to Washington); here each
-state appears once, so positions 0-46 keep their original numbers and the
-last three states follow. Any DataFrame with the same columns (such as the
-``markets`` table) can replace it.
+Each state appears once, in alphabetical order of state name, numbered from
+0; a search of one market picks a position (20 is Massachusetts, searched as
+``Boston, MA``). Any DataFrame with the same columns, such as the ``markets``
+table, can replace it.
 """
 
 from __future__ import annotations
@@ -13,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from hearth import schemas
 
-# US states as (name, postal abbreviation, capital), in the list's order.
+# US states as (name, postal abbreviation, capital), alphabetical by name.
 US_STATE_CAPITALS = [
     ("Alabama", "AL", "Montgomery"),
     ("Alaska", "AK", "Juneau"),

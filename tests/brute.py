@@ -1,4 +1,4 @@
-"""Brute-force reference implementations for tests.
+"""Brute-force implementations for tests.
 
 Row-at-a-time Python over pandas, written independently of the library: HTML
 is tokenised with the standard library's ``HTMLParser`` instead of regular
