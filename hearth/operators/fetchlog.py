@@ -12,6 +12,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from hearth.functions.timeparts import utc_date
+from hearth.operators.layout import sliced_lag
 from hearth.operators.pages import ok_pages
 
 OK_STATUS = "200"
@@ -52,39 +53,20 @@ def retry_outcomes(log: DataFrame) -> DataFrame:
     return out.withColumn("recovered", recovered)
 
 
-# Width of the time slices a crawl's requests are split into when ordering
-# them: a paced crawl sends a bounded number of requests per slice, so no task
-# sorts a whole crawl, however large.
-GAP_SLICE_US = 3_600_000_000
-
-
 def request_gaps(log: DataFrame) -> DataFrame:
     """Distinct first attempts with ``prev_url`` and ``idle_s``: time from the
     end of the crawl's previous request (by ``requested_at``, then url) to
-    this one; null for a crawl's first request.
-
-    Exact and skew-proof: rows are ordered within (crawl, hour slice)
-    windows; the first row of a slice takes the last row of the crawl's
-    nearest earlier slice, found from a one-row-per-slice summary.
-    Microseconds are subtracted as integers before converting to seconds.
-    """
-    first = dedupe_fetch_log(log).where(F.col("attempt") == 1) \
-        .withColumn("_slice", F.floor(F.unix_micros("requested_at") / F.lit(GAP_SLICE_US)))
-    order = Window.partitionBy("crawl_id", "_slice").orderBy("requested_at", "url")
-    last = F.struct(F.col("requested_at").alias("at"), F.col("url").alias("url"),
-                    F.col("elapsed_ms").alias("ms"))
-    inside = first.withColumn("_prev", F.lag(last).over(order))
-    ends = (first.groupBy("crawl_id", "_slice").agg(F.max(last).alias("_end"))
-            .withColumn("_carry", F.lag("_end").over(
-                Window.partitionBy("crawl_id").orderBy("_slice")))
-            .select("crawl_id", "_slice", "_carry"))
-    prev = F.coalesce(F.col("_prev"), F.col("_carry"))
-    idle = (F.unix_micros("requested_at") - F.unix_micros(prev["at"])
-            - prev["ms"] * F.lit(1000)) / F.lit(1_000_000.0)
-    return (inside.join(ends, ["crawl_id", "_slice"], "left")
-            .withColumn("prev_url", prev["url"])
-            .withColumn("idle_s", idle)
-            .drop("_slice", "_prev", "_carry"))
+    this one; null for a crawl's first request. Ordered in hour slices
+    (:func:`sliced_lag`), so no task sorts a whole crawl. Microseconds are
+    subtracted as integers before converting to seconds."""
+    first = dedupe_fetch_log(log).where(F.col("attempt") == 1)
+    paired = sliced_lag(first, ["crawl_id"], "requested_at", ["url"],
+                        ["requested_at", "url", "elapsed_ms"])
+    prev = F.col("_prev")
+    idle = (F.unix_micros("requested_at") - F.unix_micros(prev["requested_at"])
+            - prev["elapsed_ms"] * F.lit(1000)) / F.lit(1_000_000.0)
+    return (paired.withColumn("prev_url", prev["url"]).withColumn("idle_s", idle)
+            .drop("_prev"))
 
 
 def pacing_violations(log: DataFrame, crawl_runs: DataFrame) -> DataFrame:

@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from hearth.operators.layout import materialize
+from hearth.operators.layout import materialize, sliced_lag
 from hearth.operators.listings import latest_observation
 from hearth.sinks.merge import merge_by_key, rebuild_buckets, touched_rows
 
@@ -29,16 +29,17 @@ def _merge_log(log_path: str, obs: DataFrame, cols: list[str]) -> DataFrame:
 def history_from_observations(obs: DataFrame) -> DataFrame:
     """One row per unbroken (price_usd, status) version of each listing:
     ``valid_from`` where it starts, ``valid_to`` where the next starts (null
-    for the current version). Null equals null; repeats never start one."""
-    order = Window.partitionBy("listing_id").orderBy("fetched_at", "url", "pos")
-    marked = obs.select(
-        "listing_id", "fetched_at", "url", "pos", "price_usd", "status",
-        F.lag("price_usd").over(order).alias("_pp"),
-        F.lag("status").over(order).alias("_ps"),
-        F.row_number().over(order).alias("_rn"))
-    starts = marked.where((F.col("_rn") == 1)
-                          | ~F.col("price_usd").eqNullSafe(F.col("_pp"))
-                          | ~F.col("status").eqNullSafe(F.col("_ps")))
+    for the current version). Null equals null; repeats never start one.
+
+    Observations are compared with their predecessor in hour slices
+    (:func:`sliced_lag`); only version starts - few per listing - are then
+    ordered per listing to link each to the next."""
+    paired = sliced_lag(obs, ["listing_id"], "fetched_at", ["url", "pos"],
+                        ["price_usd", "status"])
+    prev = F.col("_prev")
+    starts = paired.where(prev.isNull()
+                          | ~F.col("price_usd").eqNullSafe(prev["price_usd"])
+                          | ~F.col("status").eqNullSafe(prev["status"]))
     versions = Window.partitionBy("listing_id").orderBy("fetched_at", "url", "pos")
     return starts.select("listing_id", "price_usd", "status",
                          F.col("fetched_at").alias("valid_from"),

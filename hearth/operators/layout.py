@@ -66,3 +66,41 @@ def first_per_key(df: DataFrame, keys: Iterable[str], order: Iterable[Column] |
     w = Window.partitionBy(*key_cols).orderBy(*ordering)
     return df.withColumn("_first", F.row_number().over(w)).where(F.col("_first") == 1) \
         .drop("_first")
+
+
+# Width of the time slices ordered windows are cut into (one hour). Rows of
+# one key per hour are bounded by how fast pages can be fetched, not by data
+# volume.
+SLICE_US = 3_600_000_000
+
+
+def sliced_lag(df: DataFrame, keys: Iterable[str], time_col: str, ties: Iterable[str],
+               values: Iterable[str], name: str = "_prev", slice_us: int = SLICE_US
+               ) -> DataFrame:
+    """Adds ``name``: a struct of ``values`` from the previous row of the same
+    ``keys`` in ``(time_col, *ties)`` order (all ascending); null for a
+    key's first row.
+
+    A plain window would sort all of a key's rows in one task, which fails
+    for a key holding a large share of the data. Here rows are ordered within
+    (key, time slice) windows, and the first row of a slice takes the last
+    row of the key's nearest earlier non-empty slice, found from a summary
+    with one row per slice. The result is exact.
+    """
+    key_cols = list(keys)
+    order = [time_col, *ties]
+    vals = list(values)
+    sliced = df.withColumn("_slice", F.floor(F.unix_micros(time_col) / F.lit(slice_us)))
+    row = F.struct(*[F.col(c).alias(f"_o{i}") for i, c in enumerate(order)],
+                   *[F.col(c).alias(c) for c in vals])
+    inside = Window.partitionBy(*key_cols, "_slice").orderBy(*order)
+    with_prev = sliced.withColumn("_in", F.lag(row).over(inside))
+    ends = (sliced.groupBy(*key_cols, "_slice").agg(F.max(row).alias("_end"))
+            .withColumn("_carry", F.lag("_end").over(
+                Window.partitionBy(*key_cols).orderBy("_slice")))
+            .select(*key_cols, "_slice", "_carry"))
+    prev = F.coalesce(F.col("_in"), F.col("_carry"))
+    return (with_prev.join(ends, [*key_cols, "_slice"], "left")
+            .withColumn(name, F.struct(*[prev[c].alias(c) for c in vals]))
+            .withColumn(name, F.when(prev.isNotNull(), F.col(name)))
+            .drop("_slice", "_in", "_carry"))

@@ -18,7 +18,7 @@ from hearth.functions.fields import listing_columns
 from hearth.functions.timeparts import utc_date, utc_month
 from hearth.functions.urls import url_host, url_page_num, url_slug
 from hearth.operators.extract import ROUTE_JSON
-from hearth.operators.layout import materialize
+from hearth.operators.layout import materialize, sliced_lag
 
 FIELD_COLUMNS = ["listing_id", "price_usd", "beds", "baths", "area", "status",
                  "street", "city", "state", "zip", "lat", "lng"]
@@ -111,17 +111,16 @@ def listing_changes(obs: DataFrame, crawl_runs: DataFrame) -> DataFrame:
     return added.unionByName(removed)
 
 
-def _observation_order(*partition: str) -> Window:
-    return Window.partitionBy(*partition).orderBy("fetched_at", "url", "pos")
-
-
 def price_changes(obs: DataFrame) -> DataFrame:
     """Every change of a listing's asking price, in observation order, with
-    the relative change (null when the old price is 0)."""
+    the relative change (null when the old price is 0). Ordered in hour
+    slices, so a listing seen on a large share of pages (a promoted one) is
+    not sorted in one task."""
     priced = obs.where(F.col("price_usd").isNotNull())
-    prev = F.lag("price_usd").over(_observation_order("listing_id"))
-    return (priced.select("listing_id", F.col("fetched_at").alias("changed_at"),
-                          prev.alias("old_price"), F.col("price_usd").alias("new_price"))
+    paired = sliced_lag(priced, ["listing_id"], "fetched_at", ["url", "pos"], ["price_usd"])
+    return (paired.select("listing_id", F.col("fetched_at").alias("changed_at"),
+                          F.col("_prev.price_usd").alias("old_price"),
+                          F.col("price_usd").alias("new_price"))
             .where(F.col("old_price").isNotNull() & (F.col("old_price") != F.col("new_price")))
             .withColumn("pct_change",
                         F.when(F.col("old_price") != 0,
