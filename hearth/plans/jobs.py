@@ -237,7 +237,7 @@ def single_market_run(spark: SparkSession, data_dir: str, seed_idx: int = FR.DEF
                       F.coalesce("listings_json", F.lit("[]")).alias("listings_json")))
     result.write.mode("overwrite").parquet(f"{out}/_result")
     stored = spark.read.parquet(f"{out}/_result")
-    stored.select("listings_json").coalesce(1).write.mode("overwrite").text(f"{out}/listings.json")
+    S.write_single_file(stored.select("listings_json"), f"{out}/listings.json")
     for row in stored.select("listing_count").collect():  # one row per picked market
         print(row["listing_count"])
     return stored

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import uuid
 from collections.abc import Iterable
 
 from pyspark.sql import DataFrame, Observation
@@ -70,3 +71,29 @@ def write_json_arrays(arrays: DataFrame, path: str, partition_by: Iterable[str])
     cols = list(partition_by)
     (arrays.select(*cols, "listings_json").repartition(*cols)
      .write.mode("overwrite").partitionBy(*cols).text(path))
+
+
+def write_single_file(text: DataFrame, path: str) -> None:
+    """Write a one-column text DataFrame as the single file ``path``,
+    replacing it: one part file is written to a staging folder next to it
+    and renamed over ``path`` in one atomic step, so no row passes through
+    the driver. Meant for small results such as one market's JSON array."""
+    spark = text.sparkSession
+    staging = f"{path}.parts-{uuid.uuid4().hex[:12]}"
+    text.coalesce(1).write.mode("overwrite").text(staging)
+    jvm = spark.sparkContext._jvm
+    conf = spark.sparkContext._jsc.hadoopConfiguration()
+    hadoop = jvm.org.apache.hadoop.fs
+    folder = hadoop.Path(staging)
+    fs = folder.getFileSystem(conf)
+    parts = [st.getPath() for st in fs.listStatus(folder)
+             if st.getPath().getName().startswith("part-")]
+    if not parts:
+        empty = hadoop.Path(folder, "part-empty")
+        fs.create(empty, True).close()
+        parts = [empty]
+    target = hadoop.Path(path)
+    options = spark.sparkContext._gateway.new_array(hadoop.Options.Rename, 1)
+    options[0] = hadoop.Options.Rename.OVERWRITE
+    hadoop.FileContext.getFileContext(target.toUri(), conf).rename(parts[0], target, options)
+    fs.delete(folder, True)  # the staging folder made above

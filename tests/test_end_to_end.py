@@ -110,7 +110,12 @@ def test_single_market_run(spark, folder, scratch):
     assert len(out) == 1
     assert out[0]["listing_count"] == len(items)
     assert json.loads(out[0]["listings_json"]) == items
-    assert json.loads(spark.read.text(f"{scratch}/listings.json").first()["value"]) == items
+    with open(f"{scratch}/listings.json".removeprefix("file:")) as fh:
+        assert json.loads(fh.read()) == items
+    # A second run replaces the file.
+    jobs.single_market_run(spark, d, out_dir=scratch)
+    with open(f"{scratch}/listings.json".removeprefix("file:")) as fh:
+        assert json.loads(fh.read()) == items
 
 
 @pytest.mark.parametrize("folder", FOLDERS)
