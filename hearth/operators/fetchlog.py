@@ -93,6 +93,31 @@ def host_pacing_report(log: DataFrame, crawl_runs: DataFrame) -> DataFrame:
                   / F.count("idle_s")).alias("short_gap_share")))
 
 
+def market_fetch_health(log: DataFrame) -> DataFrame:
+    """Per market (``seed_idx``) over distinct log rows: attempts, distinct
+    URLs, and the shares of attempts that raised, met a 403 challenge, were
+    rate limited (429) or failed on the server (5xx), plus the share of URLs
+    whose last attempt got a 200."""
+    rows = dedupe_fetch_log(log)
+    status = F.col("http_status")
+    per_url = (rows.groupBy("seed_idx", "crawl_id", "url")
+               .agg(F.max(F.struct("requested_at", status.alias("s"))).alias("_l")))
+    ok_urls = per_url.groupBy("seed_idx").agg(
+        F.count(F.lit(1)).alias("urls"),
+        F.count(F.when(F.col("_l.s") == 200, 1)).alias("_ok"))
+    shares = rows.groupBy("seed_idx").agg(
+        F.count(F.lit(1)).alias("attempts"),
+        (F.count(F.when(status.isNull(), 1)) / F.count(F.lit(1))).alias("raised_share"),
+        (F.count(F.when(status == 403, 1)) / F.count(F.lit(1))).alias("challenge_share"),
+        (F.count(F.when(status == 429, 1)) / F.count(F.lit(1))).alias("rate_limited_share"),
+        (F.count(F.when(status.between(500, 599), 1)) / F.count(F.lit(1)))
+        .alias("server_error_share"))
+    return (shares.join(ok_urls, "seed_idx")
+            .select("seed_idx", "attempts", "urls", "raised_share", "challenge_share",
+                    "rate_limited_share", "server_error_share",
+                    (F.col("_ok") / F.col("urls")).alias("ok_url_share")))
+
+
 def late_log_rows(log: DataFrame, threshold_s: float = 3600.0) -> DataFrame:
     """Distinct log rows written more than ``threshold_s`` seconds after their
     request finished (``requested_at`` plus ``elapsed_ms``). Times are

@@ -494,6 +494,12 @@ def host_pacing_report(spark: SparkSession, data_dir: str) -> DataFrame:
                                  T.read_crawl_runs(spark, data_dir))
 
 
+def market_fetch_health(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per market: attempts, URLs, failure shares by kind and the share of
+    URLs whose last attempt succeeded."""
+    return FL.market_fetch_health(T.read_fetch_log(spark, data_dir))
+
+
 def late_log_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     return FL.late_log_rows(T.read_fetch_log(spark, data_dir))
 

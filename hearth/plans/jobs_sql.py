@@ -224,3 +224,20 @@ SELECT w.host, CAST(timezone('UTC', w.requested_at) AS DATE) AS day, count(*) AS
 FROM w LEFT JOIN crawl_runs c ON c.crawl_id = w.crawl_id
 GROUP BY ALL
 """
+
+MARKET_FETCH_HEALTH = f"""
+WITH d AS ({DEDUPE_FETCH_LOG}),
+     u AS (SELECT seed_idx, crawl_id, url,
+                  arg_max(struct_pack(http_status), requested_at).http_status AS last_status
+           FROM d GROUP BY ALL),
+     uo AS (SELECT seed_idx, count(*) AS urls,
+                   count(*) FILTER (WHERE last_status = 200) AS ok FROM u GROUP BY seed_idx)
+SELECT d.seed_idx, count(*) AS attempts, any_value(uo.urls) AS urls,
+       count(*) FILTER (WHERE http_status IS NULL) / count(*) AS raised_share,
+       count(*) FILTER (WHERE http_status = 403) / count(*) AS challenge_share,
+       count(*) FILTER (WHERE http_status = 429) / count(*) AS rate_limited_share,
+       count(*) FILTER (WHERE http_status BETWEEN 500 AND 599) / count(*) AS server_error_share,
+       any_value(uo.ok) / any_value(uo.urls) AS ok_url_share
+FROM d JOIN uo ON d.seed_idx = uo.seed_idx
+GROUP BY d.seed_idx
+"""

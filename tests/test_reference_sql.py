@@ -21,6 +21,7 @@ CASES = [
     ("pacing_violations", jobs.pacing_violations, jobs_sql.PACING_VIOLATIONS),
     ("late_log_rows", jobs.late_log_rows, jobs_sql.LATE_LOG_ROWS),
     ("host_pacing_report", jobs.host_pacing_report, jobs_sql.HOST_PACING_REPORT),
+    ("market_fetch_health", jobs.market_fetch_health, jobs_sql.MARKET_FETCH_HEALTH),
     ("fetch_latency_stats", jobs.fetch_latency_stats, jobs_sql.FETCH_LATENCY_STATS),
     ("reconcile_log_pages", jobs.reconcile_log_pages, jobs_sql.RECONCILE_LOG_PAGES),
     ("validate_markets", jobs.validate_markets, jobs_sql.VALIDATE_MARKETS),

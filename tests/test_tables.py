@@ -117,3 +117,12 @@ def test_extraction_plan_has_one_udf_and_no_shuffle(spark, sf001):
     plan = X.flatten_listings(X.extract_pages(pages))._jdf.queryExecution().executedPlan().toString()
     assert plan.count("ArrowEvalPython") == 1
     assert "Exchange" not in plan
+
+
+def test_page_bodies_are_never_broadcast(spark, sf001):
+    df = jobs.lookup_pages(spark, sf001)
+    df.write.format("noop").mode("overwrite").save()
+    plan = df._jdf.queryExecution().executedPlan().toString()
+    # Only the seed list is broadcast; pages meet the frontier in a merge join.
+    assert plan.count("BroadcastExchange") == 1
+    assert "SortMergeJoin" in plan
