@@ -9,7 +9,7 @@ price parse.
 
 from __future__ import annotations
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 # Asking price written as text: optional "$" and digits, either plain or in
@@ -17,54 +17,67 @@ from pyspark.sql import functions as F
 PRICE_TEXT = r"^\s*\$?([0-9]{1,3}(?:,[0-9]{3})+|[0-9]+)\s*$"
 
 
-def _kind(doc: Column, path: str) -> Column:
-    return F.schema_of_variant(F.variant_get(doc, path, "variant"))
+def _kind(node: Column) -> Column:
+    return F.schema_of_variant(node)
 
 
-def json_integer(doc: Column, path: str, target: str = "bigint") -> Column:
-    """A JSON integer member as ``target``; null for any other JSON type or
-    when the value does not fit."""
-    return F.when(_kind(doc, path) == "BIGINT", F.try_variant_get(doc, path, target))
+def json_integer(node: Column, target: str = "bigint") -> Column:
+    """A JSON integer as ``target``; null for any other JSON type or when the
+    value does not fit. ``node`` is a VARIANT value."""
+    return F.when(_kind(node) == "BIGINT", F.try_variant_get(node, "$", target))
 
 
-def json_number(doc: Column, path: str) -> Column:
-    """A JSON number member (integer or fraction) as double."""
-    kind = _kind(doc, path)
+def json_number(node: Column) -> Column:
+    """A JSON number (integer or fraction) as double."""
+    kind = _kind(node)
     is_number = kind.isin("BIGINT", "DOUBLE", "FLOAT") | kind.startswith("DECIMAL")
-    return F.when(is_number, F.try_variant_get(doc, path, "double"))
+    return F.when(is_number, F.try_variant_get(node, "$", "double"))
 
 
-def json_text(doc: Column, path: str) -> Column:
-    """A JSON string member, unchanged; null for any other JSON type."""
-    return F.when(_kind(doc, path) == "STRING", F.try_variant_get(doc, path, "string"))
+def json_text(node: Column) -> Column:
+    """A JSON string, unchanged; null for any other JSON type."""
+    return F.when(_kind(node) == "STRING", F.try_variant_get(node, "$", "string"))
 
 
-def price_usd(doc: Column, path: str = "$.price") -> Column:
+def price_usd(node: Column) -> Column:
     """Asking price in whole dollars: a JSON integer as is, or text matching
     ``PRICE_TEXT`` with its digits read; null otherwise (``Contact agent``,
     decimals, null)."""
-    kind = _kind(doc, path)
-    text = F.try_variant_get(doc, path, "string")
+    kind = _kind(node)
+    text = F.try_variant_get(node, "$", "string")
     digits = F.regexp_extract(text, PRICE_TEXT, 1)
     from_text = F.when(digits != "", F.replace(digits, F.lit(","), F.lit("")).try_cast("bigint"))
-    return F.when(kind == "BIGINT", F.try_variant_get(doc, path, "bigint")) \
+    return F.when(kind == "BIGINT", F.try_variant_get(node, "$", "bigint")) \
         .when(kind == "STRING", from_text)
 
 
-def listing_columns(payload: Column) -> list[Column]:
-    """Typed columns of one listing payload, in output order."""
-    doc = F.try_parse_json(payload)
-    return [
-        json_integer(doc, "$.id").alias("listing_id"),
-        price_usd(doc).alias("price_usd"),
-        json_integer(doc, "$.beds", "int").alias("beds"),
-        json_number(doc, "$.baths").alias("baths"),
-        json_integer(doc, "$.area", "int").alias("area"),
-        json_text(doc, "$.status").alias("status"),
-        json_text(doc, "$.address.street").alias("street"),
-        json_text(doc, "$.address.city").alias("city"),
-        json_text(doc, "$.address.state").alias("state"),
-        json_text(doc, "$.address.zip").alias("zip"),
-        json_number(doc, "$.lat").alias("lat"),
-        json_number(doc, "$.lng").alias("lng"),
-    ]
+# Listing members read from a payload: output column, JSON path, reader.
+LISTING_MEMBERS = [
+    ("listing_id", "$.id", lambda n: json_integer(n)),
+    ("price_usd", "$.price", price_usd),
+    ("beds", "$.beds", lambda n: json_integer(n, "int")),
+    ("baths", "$.baths", json_number),
+    ("area", "$.area", lambda n: json_integer(n, "int")),
+    ("status", "$.status", json_text),
+    ("street", "$.address.street", json_text),
+    ("city", "$.address.city", json_text),
+    ("state", "$.address.state", json_text),
+    ("zip", "$.address.zip", json_text),
+    ("lat", "$.lat", json_number),
+    ("lng", "$.lng", json_number),
+]
+
+
+def with_listing_fields(df: DataFrame, payload: str = "payload") -> DataFrame:
+    """``df`` with the typed listing columns, read from its JSON ``payload``.
+
+    Each member is looked up once into its own VARIANT column, then typed;
+    the optimizer keeps the two projections apart because each looked-up
+    value is used more than once.
+    """
+    doc = F.try_parse_json(F.col(payload))
+    nodes = df.select("*", *[F.variant_get(doc, path, "variant").alias(f"_m_{name}")
+                             for name, path, _ in LISTING_MEMBERS])
+    return nodes.select(*df.columns,
+                        *[read(F.col(f"_m_{name}")).alias(name)
+                          for name, _, read in LISTING_MEMBERS])

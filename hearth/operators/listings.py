@@ -14,7 +14,7 @@ from collections.abc import Iterable
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from hearth.functions.fields import listing_columns
+from hearth.functions.fields import with_listing_fields
 from hearth.functions.timeparts import utc_date, utc_month
 from hearth.functions.urls import url_host, url_page_num, url_slug
 from hearth.operators.extract import ROUTE_JSON
@@ -28,11 +28,13 @@ def listing_fields(listings: DataFrame, keep: Iterable[str] = ()) -> DataFrame:
     """Typed columns of JSON-route listing rows (``flatten_listings`` output):
     ``crawl_id, url, fetched_at, pos, slug`` and the listing fields, plus any
     ``keep`` columns (for example ``payload``)."""
-    extra = list(keep)
-    return (listings.where(F.col("route") == ROUTE_JSON)
+    extra = [c for c in keep if c != "payload"]
+    base = (listings.where(F.col("route") == ROUTE_JSON)
             .select("crawl_id", "url", "fetched_at", "pos",
-                    url_slug(F.col("url")).alias("slug"),
-                    *listing_columns(F.col("payload")), *extra))
+                    url_slug(F.col("url")).alias("slug"), "payload", *extra))
+    typed = with_listing_fields(base)
+    return typed.select("crawl_id", "url", "fetched_at", "pos", "slug", *FIELD_COLUMNS,
+                        *list(keep))
 
 
 def observations(fields: DataFrame) -> DataFrame:
