@@ -69,6 +69,7 @@ def archive_observations(spark: SparkSession, data_dir: str,
 
 
 def frontier(spark: SparkSession, data_dir: str, carry: Iterable[str] = ()) -> DataFrame:
+    """The URL frontier of every crawl, with optional crawl columns carried along."""
     return FR.build_frontier(T.read_crawl_runs(spark, data_dir),
                              T.read_markets(spark, data_dir), carry=carry)
 
@@ -324,51 +325,67 @@ def card_listing_fields(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def distinct_listings_per_crawl(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per crawl and market: listing rows, distinct listing ids and repeats - how much a crawl
+    saw the same listing twice."""
     return L.distinct_listings_per_crawl(archive_observations(spark, data_dir))
 
 
 def duplicate_listings_in_crawl(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Listings a crawl saw more than once in one market, with the pages they were on -
+    pagination drift shows here."""
     return L.duplicate_listings_in_crawl(archive_observations(spark, data_dir))
 
 
 def listing_changes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per site and market, listing ids added or removed between consecutive crawls."""
     return L.listing_changes(archive_observations(spark, data_dir),
                              T.read_crawl_runs(spark, data_dir))
 
 
 def price_changes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every change of a listing's asking price over time, with the relative change."""
     return L.price_changes(archive_observations(spark, data_dir))
 
 
 def market_price_stats(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Monthly price statistics per market over each listing's latest priced observation in
+    the month, with an exact median."""
     return L.market_price_stats(archive_observations(spark, data_dir))
 
 
 def price_per_area(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per market, the mean asking price per unit of floor area over each listing's latest
+    observation."""
     return L.price_per_area(archive_observations(spark, data_dir))
 
 
 def listing_status_mix(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per market, listings counted by the status of their latest observation."""
     return L.listing_status_mix(archive_observations(spark, data_dir))
 
 
 def new_listings_per_day(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Listings seen for the first time anywhere, per market and UTC day."""
     return L.new_listings_per_day(archive_observations(spark, data_dir))
 
 
 def top_markets_by_listings(spark: SparkSession, data_dir: str, k: int = 10) -> DataFrame:
+    """The ``k`` markets with the most distinct listings, ranked."""
     return L.top_markets_by_listings(archive_observations(spark, data_dir), k)
 
 
 def listing_geo_bbox(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per market, the bounding box and centre of its listings' latest positions."""
     return L.listing_geo_bbox(archive_observations(spark, data_dir))
 
 
 def approx_distinct_listings_per_market(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Sketch estimate of distinct listings per market (HyperLogLog++, ~1% error)."""
     return L.approx_distinct_listings_per_market(archive_observations(spark, data_dir))
 
 
 def approx_price_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Approximate median and 90th-percentile asking price per market."""
     return L.approx_price_quantiles(archive_observations(spark, data_dir))
 
 
@@ -394,28 +411,37 @@ def empty_markets(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def payload_key_profile(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per site, how often each top-level field appears in JSON listing payloads - spots
+    schema drift."""
     return R.payload_key_profile(archive_listings(spark, data_dir))
 
 
 # ---------------------------------------------------------------- page reports
 
 def pagination_depth(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per crawl and market: stored pages, the deepest page with JSON listings and the first
+    empty page."""
     return R.pagination_depth(extracted_pages(spark, data_dir))
 
 
 def results_path_profile(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Pages per site, day and location of the listing results in the embedded JSON - spots
+    layout changes."""
     return R.results_path_profile(extracted_pages(spark, data_dir, keep_path=True))
 
 
 def card_fallback_rate(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Daily share of successful pages per site that fell back to listing cards."""
     return R.card_fallback_rate(extracted_pages(spark, data_dir))
 
 
 def duplicate_content_pages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Different URLs of one crawl that returned byte-identical successful pages."""
     return P.duplicate_content_pages(T.read_search_pages(spark, data_dir))
 
 
 def latest_page_per_url(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The most recent successful stored page of every URL across crawls."""
     return P.latest_page_per_url(T.read_search_pages(spark, data_dir))
 
 
@@ -471,18 +497,24 @@ def sample_pages_for_review(spark: SparkSession, data_dir: str, k: int = 50,
 # ---------------------------------------------------------------- request log
 
 def dedupe_fetch_log(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The request log with rows shipped twice kept once."""
     return FL.dedupe_fetch_log(T.read_fetch_log(spark, data_dir))
 
 
 def http_status_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Attempts per host, UTC day and outcome (status or error)."""
     return FL.http_status_report(T.read_fetch_log(spark, data_dir))
 
 
 def retry_outcomes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per crawl and URL: attempts, first and final outcome, and whether retries recovered the
+    page."""
     return FL.retry_outcomes(T.read_fetch_log(spark, data_dir))
 
 
 def pacing_violations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Consecutive first requests of a crawl whose idle gap was shorter than the crawl's
+    delay."""
     return FL.pacing_violations(T.read_fetch_log(spark, data_dir),
                                 T.read_crawl_runs(spark, data_dir))
 
@@ -501,18 +533,22 @@ def market_fetch_health(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def late_log_rows(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Request-log rows written more than an hour after their request finished."""
     return FL.late_log_rows(T.read_fetch_log(spark, data_dir))
 
 
 def fetch_latency_stats(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Exact per-host latency: attempts, min, max and nearest-rank p50 / p95."""
     return FL.fetch_latency_stats(T.read_fetch_log(spark, data_dir))
 
 
 def approx_latency_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Approximate p50 / p95 / p99 latency per host and UTC day."""
     return FL.approx_latency_quantiles(T.read_fetch_log(spark, data_dir))
 
 
 def reconcile_log_pages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Where logged responses and stored pages disagree, per crawl, URL and status."""
     return FL.reconcile_log_pages(T.read_fetch_log(spark, data_dir),
                                   T.read_search_pages(spark, data_dir))
 
