@@ -20,6 +20,9 @@ DEFAULT_CONF = {
     # Page tables compress several-fold; smaller splits give CPU-bound
     # extraction more tasks.
     "spark.sql.files.maxPartitionBytes": "64m",
+    # The vectorized Parquet reader holds this many rows per column batch;
+    # with page bodies of tens of KB, 4096 rows is hundreds of MB per task.
+    "spark.sql.parquet.columnarReaderBatchSize": "512",
     "spark.sql.streaming.stateStore.providerClass":
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
     "spark.speculation": "false",
