@@ -121,7 +121,8 @@ def _fetch_partition(batches: Iterator[pd.DataFrame], transport: Transport,
                 html.append(None)
                 error.append(str(exc) or type(exc).__name__)
         out = batch.copy()
-        out["fetched_at"] = _as_utc(fetched_at, session_tz).values
+        # Time-zone aware values: Spark converts them to instants itself.
+        out["fetched_at"] = _as_utc(fetched_at, session_tz).set_axis(out.index)
         out["http_status"] = pd.array(status, dtype="Int32")
         out["html"] = pd.Series(html, dtype=object)
         out["fetch_error"] = pd.Series(error, dtype=object)

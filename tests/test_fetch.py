@@ -48,3 +48,17 @@ def test_requests_run_in_page_order(spark):
     out = fetch_pages(spark.createDataFrame(rows, SCHEMA), lambda r: Response(200, str(r["page_num"])),
                       sleep=lambda s: None, partitions=1)
     assert [r["html"] for r in out.collect()] == ["2", "7", "10"]
+
+
+def test_fetched_times_survive_a_non_utc_session(spark):
+    rows = [(1, 0, 1, "https://a.example/x/", 0.0)]
+    requests = spark.createDataFrame(rows, SCHEMA)
+    previous = spark.conf.get("spark.sql.session.timeZone")
+    spark.conf.set("spark.sql.session.timeZone", "America/New_York")
+    try:
+        out = fetch_pages(requests, _fake_transport, sleep=lambda s: None, partitions=1)
+        got = out.selectExpr("unix_micros(fetched_at) AS us").first()["us"]
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", previous)
+    want = dt.datetime(2026, 1, 1, tzinfo=dt.timezone.utc).timestamp() * 1_000_000
+    assert got == want
