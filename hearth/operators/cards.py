@@ -19,7 +19,9 @@ _CARD_ID = r"""(?i)\sid\s*=\s*["']?card-([0-9]+)"""
 _LINK = r"""(?i)<a\s(?:[^>]*\s)?href\s*=\s*["']?([^"'\s>]+)"""
 _LINK_ID = r"/home/([0-9]+)/"
 _ADDRESS = r"(?is)<address\b[^>]*>(.*?)</address\s*>"
-_ADDRESS_PARTS = r"^(.*),\s*([^,]+),\s*([A-Za-z]{2})\s+([0-9A-Za-z\-]+)$"
+# "street, city, ST zip": parts separated by a comma and one space, so a
+# city's own leading or trailing spaces are kept.
+_ADDRESS_PARTS = r"^(.*), ([^,]*), ([A-Za-z]{2}) ([0-9A-Za-z\-]+)$"
 _PRICE = r"""(?is)<[a-z]+\s(?:[^>]*\s)?data-test\s*=\s*["']?price["']?(?:\s[^>]*)?>(.*?)</"""
 _BEDS = r"(?i)([0-9]+)\s*bd\b"
 _BATHS = r"(?i)([0-9]+(?:\.[0-9]+)?)\s*ba\b"
@@ -44,7 +46,7 @@ def card_fields(listings: DataFrame) -> DataFrame:
     fields: ``listing_id, price_usd, beds, baths, street, city, state, zip,
     link``. Fields a card does not show are null."""
     html = F.get_json_object(F.col("payload"), "$.html")
-    address = F.trim(unescape_html(F.regexp_replace(_group(html, _ADDRESS), _TAGS, "")))
+    address = unescape_html(F.regexp_replace(_group(html, _ADDRESS), _TAGS, ""))
     price_text = F.trim(unescape_html(F.regexp_replace(_group(html, _PRICE), _TAGS, "")))
     price_digits = F.regexp_extract(price_text, PRICE_TEXT, 1)
     link = _group(html, _LINK)

@@ -297,3 +297,19 @@ def test_stream_first_sightings(spark, case):
         assert (norm(g["first_seen"]), g["crawl_id"], g["url"], g["slug"]) == \
             (norm(r.fetched_at), r.crawl_id, r.url, r.slug)
         assert _json.loads(g["payload"]) == _json.loads(r.payload)
+
+
+def test_card_fields_agree_with_json_twins(spark, case):
+    """Cards carry no fixed field contract; their parsed identity fields must
+    agree with the JSON fields of the same listing id seen elsewhere."""
+    from pyspark.sql import functions as F
+    d, _, _ = case
+    cards = jobs.card_listing_fields(spark, d).alias("c")
+    assert cards.where("listing_id IS NULL").count() == 0
+    twins = jobs.listing_fields(spark, d).where("listing_id IS NOT NULL") \
+        .dropDuplicates(["listing_id"]).alias("j")
+    joined = cards.join(twins, F.col("c.listing_id") == F.col("j.listing_id"))
+    assert joined.count() > 0
+    for field in ("street", "city", "state", "zip", "beds", "baths"):
+        same = joined.where(F.col(f"c.{field}").eqNullSafe(F.col(f"j.{field}"))).count()
+        assert same == joined.count(), field
