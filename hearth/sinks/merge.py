@@ -2,10 +2,12 @@
 
 A merged table is hash-bucketed on its key into ``_bucket=<n>`` folders. A
 merge reads only the buckets its updates touch, keeps one row per key by a
-deterministic preference, writes the result to a staging folder and swaps the
-touched buckets in with a dynamic partition overwrite. Re-running a merge with
-the same rows, or any subset, leaves the table unchanged, so a replayed
-streaming micro-batch or a retried job is harmless.
+deterministic preference and swaps the touched buckets in with a dynamic
+partition overwrite; because it reads the buckets it replaces, the merged
+rows go through a staging folder first (a first merge into a new table writes
+directly). Re-running a merge with the same rows, or any subset, leaves the
+table unchanged, so a replayed streaming micro-batch or a retried job is
+harmless.
 
 Where Delta Lake or Iceberg is available, ``MERGE INTO`` is the better tool;
 this keeps the same guarantees on plain Parquet.
