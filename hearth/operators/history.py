@@ -14,16 +14,16 @@ from pyspark.sql import functions as F
 
 from hearth.operators.layout import materialize, sliced_lag
 from hearth.operators.listings import latest_observation
-from hearth.sinks.merge import merge_by_key, rebuild_buckets, touched_rows
+from hearth.sinks.merge import DEFAULT_BUCKETS, merge_by_key, rebuild_buckets, touched_rows
 
 OBS_KEY = ["listing_id", "crawl_id", "url", "fetched_at", "pos"]
 BY_LISTING = ["listing_id"]
 
 
-def _merge_log(log_path: str, obs: DataFrame, cols: list[str]) -> DataFrame:
+def _merge_log(log_path: str, obs: DataFrame, cols: list[str], buckets: int) -> DataFrame:
     rows = materialize(obs.select(*OBS_KEY, *cols))
-    merge_by_key(log_path, rows, OBS_KEY, [F.col("pos")], bucket_on=BY_LISTING)
-    return touched_rows(log_path, rows, BY_LISTING)
+    merge_by_key(log_path, rows, OBS_KEY, [F.col("pos")], buckets=buckets, bucket_on=BY_LISTING)
+    return touched_rows(log_path, rows, BY_LISTING, buckets=buckets)
 
 
 def history_from_observations(obs: DataFrame) -> DataFrame:
@@ -46,11 +46,12 @@ def history_from_observations(obs: DataFrame) -> DataFrame:
                          F.lead("fetched_at").over(versions).alias("valid_to"))
 
 
-def merge_history(target: str, obs: DataFrame) -> DataFrame:
+def merge_history(target: str, obs: DataFrame, buckets: int = DEFAULT_BUCKETS) -> DataFrame:
     """Merge observations into the history table under ``target``
     (``observations/`` log and ``versions/`` table); returns the versions."""
-    touched = _merge_log(f"{target}/observations", obs, ["price_usd", "status"])
-    return rebuild_buckets(f"{target}/versions", history_from_observations(touched), BY_LISTING)
+    touched = _merge_log(f"{target}/observations", obs, ["price_usd", "status"], buckets)
+    return rebuild_buckets(f"{target}/versions", history_from_observations(touched), BY_LISTING,
+                           buckets=buckets)
 
 
 def current_from_observations(obs: DataFrame) -> DataFrame:
@@ -64,8 +65,10 @@ def current_from_observations(obs: DataFrame) -> DataFrame:
         "listing_id", "payload", "crawl_id", "url", "first_seen", "last_seen", "n_seen")
 
 
-def merge_current_listings(target: str, obs: DataFrame) -> DataFrame:
+def merge_current_listings(target: str, obs: DataFrame,
+                           buckets: int = DEFAULT_BUCKETS) -> DataFrame:
     """Merge observations (with ``payload``) into the current-listings table
     under ``target`` (``observations/`` log and ``current/`` table)."""
-    touched = _merge_log(f"{target}/observations", obs, ["payload"])
-    return rebuild_buckets(f"{target}/current", current_from_observations(touched), BY_LISTING)
+    touched = _merge_log(f"{target}/observations", obs, ["payload"], buckets)
+    return rebuild_buckets(f"{target}/current", current_from_observations(touched), BY_LISTING,
+                           buckets=buckets)

@@ -33,7 +33,7 @@ from hearth.operators.sampling import stratified_sample
 from hearth.plans.collect import collect_seed_listings
 from hearth.session import fresh_dir
 from hearth.sinks import files as S
-from hearth.sinks.merge import merge_by_key
+from hearth.sinks.merge import DEFAULT_BUCKETS, merge_by_key
 from hearth.sources import archive as A
 from hearth.sources import tables as T
 from hearth.sources.fetch import Transport, fetch_pages, http_transport
@@ -281,29 +281,32 @@ def resume_crawl(spark: SparkSession, data_dir: str) -> DataFrame:
 
 # ---------------------------------------------------------------- tables kept by merging
 
-def archive_upsert(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
+def archive_upsert(spark: SparkSession, data_dir: str, target: str | None = None,
+                   buckets: int = DEFAULT_BUCKETS) -> DataFrame:
     """Merge stored responses into the page archive at ``target`` keyed by
     crawl and URL, keeping the latest response."""
     path = target or fresh_dir(spark, "page_archive")
     rows = T.read_search_pages(spark, data_dir)
     return merge_by_key(path, rows, ["crawl_id", "url"],
                         [F.col("fetched_at").desc(), F.col("http_status"),
-                         F.col("html").asc_nulls_last()])
+                         F.col("html").asc_nulls_last()], buckets=buckets)
 
 
-def listings_upsert(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
+def listings_upsert(spark: SparkSession, data_dir: str, target: str | None = None,
+                    buckets: int = DEFAULT_BUCKETS) -> DataFrame:
     """Merge the archive's listings into the current-listings table at
     ``target`` (latest observation per listing id)."""
     path = target or fresh_dir(spark, "current_listings")
     obs = archive_observations(spark, data_dir, keep=["payload"])
-    return merge_current_listings(path, obs)
+    return merge_current_listings(path, obs, buckets=buckets)
 
 
-def listing_history(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
+def listing_history(spark: SparkSession, data_dir: str, target: str | None = None,
+                    buckets: int = DEFAULT_BUCKETS) -> DataFrame:
     """Merge the archive's observations into the listing history at
     ``target``: one row per unbroken price-and-status version."""
     path = target or fresh_dir(spark, "listing_history")
-    return merge_history(path, archive_observations(spark, data_dir))
+    return merge_history(path, archive_observations(spark, data_dir), buckets=buckets)
 
 
 # ---------------------------------------------------------------- listing analytics
