@@ -29,7 +29,9 @@ def spread(df: DataFrame, min_partitions: int | None = None) -> DataFrame:
 
     A large table stored as many files already has enough splits and is left
     alone; a table held in one big row group would otherwise run CPU-heavy
-    extraction in a single task.
+    extraction in a single task. Use it on freshly read tables only: after a
+    shuffle the partition count is the shuffle's, and asking for it would run
+    the shuffle stages early.
     """
     target = min_partitions or df.sparkSession.sparkContext.defaultParallelism
     if df.rdd.getNumPartitions() < target:

@@ -194,7 +194,7 @@ def collect_listings(spark: SparkSession, data_dir: str, out_dir: str | None = N
     out = out_dir or fresh_dir(spark, "collect_listings")
     f = frontier(spark, data_dir).select(*A.FRONTIER_COLUMNS)
     looked = A.lookup_pages(f, T.read_search_pages(spark, data_dir))
-    extracted = X.extract_pages(spread(looked))
+    extracted = X.extract_pages(looked)
     extracted.select(*A.FRONTIER_COLUMNS, "route", "reason", "items", "n_items") \
         .write.mode("overwrite").parquet(f"{out}/_pages")
     pages = spark.read.parquet(f"{out}/_pages")
@@ -269,7 +269,7 @@ def fetch_until_empty(spark: SparkSession, data_dir: str) -> DataFrame:
     """Paginate each crawl's market entry until a page yields nothing, using
     the stored archive as the source of pages."""
     f = frontier(spark, data_dir).select(*A.FRONTIER_COLUMNS)
-    looked = X.extract_pages(spread(A.lookup_pages(f, T.read_search_pages(spark, data_dir))))
+    looked = X.extract_pages(A.lookup_pages(f, T.read_search_pages(spark, data_dir)))
     return FR.paginate_until_empty(looked)
 
 
@@ -561,6 +561,6 @@ def crawl_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
     crawl_runs = T.read_crawl_runs(spark, data_dir)
     f = frontier(spark, data_dir).select(*A.FRONTIER_COLUMNS)
     pages = T.read_search_pages(spark, data_dir)
-    looked = X.extract_pages(spread(A.lookup_pages(f, pages)))
+    looked = X.extract_pages(A.lookup_pages(f, pages))
     per_crawl = looked.groupBy("crawl_id").agg(F.sum("n_items").alias("listings"))
     return FL.crawl_coverage(crawl_runs, f, T.read_fetch_log(spark, data_dir), pages, per_crawl)
