@@ -1,0 +1,26 @@
+"""Bounded slices of text batches, for functions that run in Python workers."""
+
+from __future__ import annotations
+
+import sys
+from collections.abc import Iterator, Sequence
+
+from pyspark import cloudpickle
+
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
+# Characters handled at once: bounds a worker's memory whatever the batch size.
+SLICE_CHARS = 2_000_000
+
+
+def slices(texts: Sequence[str], limit: int = SLICE_CHARS) -> Iterator[slice]:
+    """Consecutive slices of ``texts`` of at most ``limit`` characters each; a
+    longer text is a slice of its own."""
+    start = size = 0
+    for i, text in enumerate(texts):
+        if i > start and size + len(text) > limit:
+            yield slice(start, i)
+            start, size = i, 0
+        size += len(text)
+    if start < len(texts):
+        yield slice(start, len(texts))
