@@ -27,7 +27,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_type
 
-from hearth.llm.batches import slices
+from hearth.llm.tasks import slices
 
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 

@@ -21,6 +21,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from hearth.llm import lstm
+from hearth.llm.tasks import Shared, extended
 
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
@@ -312,7 +313,7 @@ def extract(pages: DataFrame, model: BlockLabeller) -> DataFrame:
     A page that is null, empty or has no main text gets an empty text. Repeated rows
     get the same text each; a column named ``text`` is replaced.
     """
-    shared = pages.sparkSession.sparkContext.broadcast(model)
+    shared = Shared(pages.sparkSession.sparkContext, model)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -324,7 +325,7 @@ def extract(pages: DataFrame, model: BlockLabeller) -> DataFrame:
                     | {"text": pa.array(texts, pa.string())})
 
     pages = pages.drop("text")
-    return pages.mapInArrow(run, pages.drop("html").schema.add("text", "string"))
+    return pages.mapInArrow(run, extended(pages.drop("html").schema, "text string"))
 
 
 def page_texts(pages: DataFrame) -> DataFrame:

@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from hearth.llm import chains
-from hearth.llm.batches import slices
+from hearth.llm.tasks import Shared, extended, slices
 from hearth.llm.training import sample_per_label
 
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
@@ -95,7 +95,7 @@ def identify(docs: DataFrame, model: chains.WordChains) -> DataFrame:
     the same answer each, an empty table gives an empty result, and columns of
     ``docs`` named like the two new ones are replaced. Only the text is read.
     """
-    shared = docs.sparkSession.sparkContext.broadcast(model)
+    shared = Shared(docs.sparkSession.sparkContext, model)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -106,8 +106,7 @@ def identify(docs: DataFrame, model: chains.WordChains) -> DataFrame:
                        "score": pa.array(scores, pa.float64())})
 
     docs = docs.drop("lang_pred", "score")
-    fields = docs.schema.add("lang_pred", "string").add("score", "double")
-    return docs.mapInArrow(run, fields)
+    return docs.mapInArrow(run, extended(docs.schema, "lang_pred string, score double"))
 
 
 def trained_identify(docs: DataFrame, labelled: DataFrame) -> DataFrame:

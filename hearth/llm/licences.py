@@ -17,6 +17,8 @@ from pyspark import cloudpickle
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from hearth.llm.tasks import extended
+
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 # Sentences of licence texts and notices, by identifier.
@@ -163,8 +165,8 @@ def scan(docs: DataFrame) -> DataFrame:
                                              | {"licences": pa.array(found, kind)})
 
     docs = docs.drop("licences")
-    return docs.mapInArrow(run, docs.schema.add(
-        "licences", "array<struct<licence:string,start:int,end:int>>"))
+    return docs.mapInArrow(run, extended(
+        docs.schema, "licences array<struct<licence:string,start:int,end:int>>"))
 
 
 def document_licences(docs: DataFrame) -> DataFrame:

@@ -21,7 +21,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from hearth.llm import lstm
-from hearth.llm.batches import slices
+from hearth.llm.tasks import Shared, extended, slices
 from hearth.llm.chains import forward_backward
 from hearth.llm.training import LONGEST_EXAMPLE
 
@@ -324,7 +324,7 @@ def detect(docs: DataFrame, model: CharacterTagger) -> DataFrame:
     Null and empty texts have none. Repeated rows get the same spans each, and
     columns of ``docs`` named like the new ones are replaced.
     """
-    shared = docs.sparkSession.sparkContext.broadcast(model)
+    shared = Shared(docs.sparkSession.sparkContext, model)
     kind = pa.list_(pa.struct([("kind", pa.string()), ("start", pa.int32()), ("end", pa.int32())]))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -338,8 +338,8 @@ def detect(docs: DataFrame, model: CharacterTagger) -> DataFrame:
                    "all_spans": pa.array(columns[1], kind)})
 
     docs = docs.drop("regular_spans", "all_spans")
-    return docs.mapInArrow(run, docs.schema.add("regular_spans", SPAN_TYPE)
-                           .add("all_spans", SPAN_TYPE))
+    return docs.mapInArrow(run, extended(
+        docs.schema, f"regular_spans {SPAN_TYPE}, all_spans {SPAN_TYPE}"))
 
 
 def fit(docs: DataFrame, texts: int = 6000) -> CharacterTagger:
@@ -360,7 +360,9 @@ def document_spans(docs: DataFrame) -> DataFrame:
         return F.array_join(F.transform(spans, lambda s: F.concat_ws(
             ":", s["kind"], s["start"].cast("string"), s["end"].cast("string"))), ",")
 
-    counts = [F.size(F.filter("regular_spans", lambda s, k=k: s["kind"] == k)).cast("long")
-              .alias(f"n_{k}") for k in KINDS]
+    def number(kind: str):
+        return F.size(F.filter("regular_spans", lambda s: s["kind"] == kind)).cast("long")
+
+    counts = [number(k).alias(f"n_{k}") for k in KINDS]
     return found.select("doc_id", *counts, F.sha2(joined("regular_spans"), 256)
                         .alias("base_sha256"), joined("all_spans").alias("spans"))

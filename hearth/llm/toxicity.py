@@ -21,7 +21,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from hearth.llm import chains
-from hearth.llm.batches import slices
+from hearth.llm.tasks import Shared, extended, slices
 from hearth.llm.training import held_out, sample_per_label
 
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
@@ -78,10 +78,10 @@ def features(marginals: np.ndarray, ends: np.ndarray) -> np.ndarray:
 
 
 def _regress(x: np.ndarray, y: np.ndarray) -> np.ndarray:
-    """Ridge-regularised logistic regression by Newton steps, classes weighted
-    equally."""
+    """Ridge-regularised logistic regression by Newton steps. Clean texts weigh three
+    times as much as toxic ones, so a text without evidence is clean."""
     w = np.zeros(x.shape[1])
-    share = np.where(y == 1, 0.5 / max(1, (y == 1).sum()), 0.5 / max(1, (y == 0).sum()))
+    share = np.where(y == 1, 0.25 / max(1, (y == 1).sum()), 0.75 / max(1, (y == 0).sum()))
     for _ in range(30):
         p = 1 / (1 + np.exp(-np.clip(x @ w, -30, 30)))
         slope = x.T @ (share * (y - p)) - 1e-3 * w
@@ -167,7 +167,7 @@ def score(docs: DataFrame, model: ToxicityModel) -> DataFrame:
     the same answer each, an empty table gives an empty result, and columns of
     ``docs`` named like the new ones are replaced. Only the text is read.
     """
-    shared = docs.sparkSession.sparkContext.broadcast(model)
+    shared = Shared(docs.sparkSession.sparkContext, model)
     span_type = pa.list_(pa.struct([("start", pa.int32()), ("end", pa.int32())]))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -180,8 +180,9 @@ def score(docs: DataFrame, model: ToxicityModel) -> DataFrame:
                 "toxic_spans": pa.array(spans, span_type)})
 
     docs = docs.drop("score", "predicted", "toxic_spans")
-    return docs.mapInArrow(run, docs.schema.add("score", "double").add("predicted", "int")
-                           .add("toxic_spans", "array<struct<start:int,end:int>>"))
+    return docs.mapInArrow(run, extended(
+        docs.schema,
+        "score double, predicted int, toxic_spans array<struct<start:int,end:int>>"))
 
 
 def document_toxicity(docs: DataFrame, labels: DataFrame) -> DataFrame:
