@@ -182,15 +182,17 @@ class WordChains:
 
 
 def train(chains: list[tuple[list[str], list[int]]], labels: list[str], *, buckets: int = 1 << 16,
-          epochs: int = 4, chains_per_step: int = 1500, rate: float = 1.0,
+          epochs: int = 2, chains_per_step: int = 500, least_steps: int = 150, rate: float = 1.0,
           decay: float = 1e-7, seed: int = 7) -> WordChains:
-    """Fit a model to labelled chains by Adagrad on the conditional likelihood."""
+    """Fit a model to labelled chains by Adagrad on the conditional likelihood: in
+    ``epochs`` passes, or more until ``least_steps`` steps are made."""
     rng = np.random.default_rng(seed)
     weights = np.zeros((buckets, len(labels)))
     moves = np.zeros((len(labels), len(labels)))
     seen_w, seen_m = np.full_like(weights, 1e-8), np.full_like(moves, 1e-8)
     chains = [c for c in chains if c[0]]
-    for _ in range(epochs):
+    passes = max(epochs, -(-least_steps * chains_per_step // max(1, len(chains))))
+    for _ in range(min(passes, 10 * epochs) if chains else 0):
         order = rng.permutation(len(chains))
         for at in range(0, len(order), chains_per_step):
             batch = [chains[i] for i in order[at:at + chains_per_step]]
