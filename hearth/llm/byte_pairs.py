@@ -36,10 +36,13 @@ PATTERN = (r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+"
            r"|\s+(?!\S)|\s+")
 
 # Characters per block: the unit that is put together in one piece.
-BLOCK_CHARS = 4_000_000
+BLOCK_CHARS = 10_000_000
 
 TEXTS, WORDS = 0, 1
 
+# Stands between words; no text can hold it.
+BETWEEN = "\ud800"
+
 
 def read_ranks(path: str) -> dict[bytes, int]:
     """Token bytes and their ranks from a rank file: base64 and number per line."""
@@ -64,6 +67,17 @@ def _numbers(planes: bytes) -> np.ndarray:
     return np.frombuffer(planes, np.uint8).reshape(4, -1).T.copy().view("<u4")[:, 0]
 
 
+def _short(numbers: np.ndarray) -> tuple[bytes, bytes]:
+    """Mostly small numbers: a byte each, and the rest of those that need more."""
+    return np.minimum(numbers, 255).astype(np.uint8).tobytes(), _planes(numbers[numbers >= 255])
+
+
+def _long(packed: tuple[bytes, bytes]) -> np.ndarray:
+    numbers = np.frombuffer(packed[0], np.uint8).astype(np.int64)
+    numbers[numbers == 255] = _numbers(packed[1])
+    return numbers
+
+
 def _split(parts: int):
     """Texts to blocks: one row with the texts as positions in the block's word
     list, and rows with the words, one for each part they are dealt to."""
@@ -81,7 +95,7 @@ def _split(parts: int):
                                    sum(map(len, own)))
                 part = np.array([xxhash.xxh3_64_intdigest(w.encode()) % parts for w in number],
                                 np.int64)
-                body = pickle.dumps((ids[span], [len(w) for w in own], len(number), _planes(flat)))
+                body = pickle.dumps((ids[span], [len(w) for w in own], len(number), _short(flat)))
                 # The same texts make the same block, should this task run again.
                 block = xxhash.xxh3_128_digest(
                     body + xxhash.xxh3_128_digest("\0".join(number).encode()))
@@ -90,7 +104,8 @@ def _split(parts: int):
                 words = np.array(list(number), object)
                 for p in np.unique(part).tolist():
                     at = np.flatnonzero(part == p)
-                    rows.append((p, WORDS, _pack((_planes(at), words[at].tolist()))))
+                    rows.append((p, WORDS, _pack((_planes(np.diff(at, prepend=0)), BETWEEN.join(
+                        words[at].tolist()).encode("utf-8", "surrogatepass")))))
                 yield pa.RecordBatch.from_pydict({
                     "part": pa.array([r[0] for r in rows], pa.int32()),
                     "block": pa.array([block] * len(rows), pa.binary()),
@@ -111,6 +126,7 @@ def _encode(ranks) -> object:
                                   batch.column("body").to_pylist()):
                 if kind == WORDS:
                     at, words = _unpack(body)
+                    words = words.decode("utf-8", "surrogatepass").split(BETWEEN)
                     for word in words:
                         if word not in known:
                             known[word] = array("I", coder.encode_ordinary(word)).tobytes()
@@ -133,7 +149,7 @@ def _assemble(ranks, schema: pa.Schema):
         for kind, body in zip(kinds, bodies):
             if kind == WORDS:
                 at, sizes, ids = map(_numbers, _unpack(body))
-                coded.update(zip(at.tolist(), np.split(ids, np.cumsum(sizes)[:-1])))
+                coded.update(zip(np.cumsum(at).tolist(), np.split(ids, np.cumsum(sizes)[:-1])))
         words = [coded[i].tobytes() for i in range(len(coded))]
         plain = [b"".join(map(table.__getitem__, coded[i].tolist())) for i in range(len(coded))]
         out = []
@@ -143,7 +159,7 @@ def _assemble(ranks, schema: pa.Schema):
                 if expected != len(coded):
                     raise RuntimeError("a block's words are incomplete; its input changed "
                                        "between two readings")
-                places, start = _numbers(flat).tolist(), 0
+                places, start = _long(flat).tolist(), 0
                 for doc, size in zip(docs, sizes):
                     own = places[start:start + size]
                     start += size
