@@ -188,8 +188,11 @@ def score(docs: DataFrame, model: ToxicityModel) -> DataFrame:
 def document_toxicity(docs: DataFrame, labels: DataFrame) -> DataFrame:
     """``doc_id, held_out, score, predicted, toxic_spans`` of every row of
     ``docs``, learned from the labelled rows that are not held out."""
-    wanted = labels.where(~held_out() & F.col("toxic").isNotNull()).select("doc_id", "toxic")
-    model = fit(docs.where(~held_out()).select("doc_id", "text").join(wanted, "doc_id"))
+    # Labels are picked before the texts are looked up, so only picked texts move.
+    wanted = sample_per_label(labels.where(~held_out() & F.col("toxic").isin(0, 1)), "toxic",
+                              TEXTS_PER_LABEL).select("doc_id", "toxic")
+    model = fit(docs.where(~held_out()).select("doc_id", "text")
+                .join(F.broadcast(wanted), "doc_id"))
     found = score(docs.select("doc_id", "text"), model)
     return found.select("doc_id", held_out().alias("held_out"), "score", "predicted",
                         "toxic_spans")

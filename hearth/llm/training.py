@@ -23,8 +23,9 @@ def sample_per_label(rows: DataFrame, label: str, per_label: int, key: str = "do
     The label counts come from all rows; the picking is a row-wise filter, so no
     label's rows meet in one task.
     """
-    rows = rows.where(F.col(label).isNotNull() & F.col("text").isNotNull()
-                      & (F.length("text") <= LONGEST_EXAMPLE))
+    rows = rows.where(F.col(label).isNotNull())
+    if "text" in rows.columns:
+        rows = rows.where(F.length("text") <= LONGEST_EXAMPLE)
     counts = {r[0]: r[1] for r in rows.groupBy(label).count().collect()}
     share = F.lit(0.0)
     for value, count in counts.items():
