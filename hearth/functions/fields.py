@@ -68,6 +68,17 @@ LISTING_MEMBERS = [
 ]
 
 
+# Text before an undefined or infinite number, which stands outside all strings.
+BEFORE_ODD_NUMBER = r"""((?:"(?:[^"\\]++|\\.)*+"|[^"NI-]++|-(?!Inf))*+)-?(?:NaN|Infinity)"""
+
+
+def standard_json(payload: Column) -> Column:
+    """``payload`` with ``NaN``, ``Infinity`` and ``-Infinity``, which listings may hold
+    but standard JSON lacks, as null."""
+    cleaned = F.regexp_replace(payload, r"\G" + BEFORE_ODD_NUMBER, "$1null")
+    return F.when(payload.rlike("NaN|Infinity"), cleaned).otherwise(payload)
+
+
 def with_listing_fields(df: DataFrame, payload: str = "payload") -> DataFrame:
     """``df`` with the typed listing columns, read from its JSON ``payload``.
 
@@ -75,7 +86,7 @@ def with_listing_fields(df: DataFrame, payload: str = "payload") -> DataFrame:
     the optimizer keeps the two projections apart because each looked-up
     value is used more than once.
     """
-    doc = F.try_parse_json(F.col(payload))
+    doc = F.try_parse_json(standard_json(F.col(payload)))
     nodes = df.select("*", *[F.variant_get(doc, path, "variant").alias(f"_m_{name}")
                              for name, path, _ in LISTING_MEMBERS])
     return nodes.select(*df.columns,

@@ -8,7 +8,7 @@ code generation, with no Python round trip.
 Known limits against a full HTML parser: only a ``<script>`` can carry the
 embedded JSON; a nested element of the card's tag ends a card early; an
 unclosed card is not a card; comments, scripts and styles inside a card are
-dropped from its outer HTML; ``>`` inside an attribute value is not handled.
+dropped from its outer HTML.
 """
 
 from __future__ import annotations
@@ -20,20 +20,30 @@ from pyspark.sql import functions as F
 
 # Comments and raw-text elements (script, style), in document order. Markup
 # inside them is never a selector match.
-BLOCK_PATTERN = r"(?is)<!--.*?-->|<(script|style)\b[^>]*>.*?</\1\s*>"
+# The rest of a start tag: quoted values are units, so they may hold ``>``.
+TAG_REST = r"""(?:[^>"']++|"[^"]*+"|'[^']*+')*+>"""
+BLOCK_PATTERN = r"(?is)<!--.*?-->|<(script|style)\b" + TAG_REST + r".*?</\1\s*>"
+
+# One attribute with its value, if any.
+ATTRIBUTE = r"""[\s/]++[^\s=>"'/]++(?:\s*+=\s*+(?:"[^"]*+"|'[^']*+'|[^\s"'>]++))?+"""
 
 
 def _quote(text: str) -> str:
     return re.escape(text)
 
 
+def start_tag(tag: str, attr: str, value: str) -> str:
+    """Matches the start tag of ``tag`` elements whose ``attr`` is exactly ``value``."""
+    text = _quote(value)
+    return (f"(?i:<{_quote(tag)})(?:{ATTRIBUTE})*?" + r"[\s/]++(?i:" + _quote(attr)
+            + rf""")\s*+=\s*+(?:"{text}"|'{text}'|{text}(?=[\s>]))""" + TAG_REST)
+
+
 def script_pattern(element_id: str) -> str:
     """Matches one whole ``<script ... id=ELEMENT_ID ...>TEXT</script>`` block;
-    group 2 is the text. Tag and attribute names match in any case, the value
+    group 1 is the text. Tag and attribute names match in any case, the value
     exactly, in double, single or no quotes."""
-    return (r"(?s)^(?i:<script)\s(?:[^>]*\s)?(?i:id)\s*=\s*([\"']?)"
-            + _quote(element_id)
-            + r"\1(?:\s[^>]*)?>(.*)</[^>]*>$")
+    return r"(?s)^" + start_tag("script", "id", element_id) + r"(.*)</[^>]*>$"
 
 
 def element_pattern(tag: str, attr: str | None, value: str | None) -> str:
@@ -42,9 +52,8 @@ def element_pattern(tag: str, attr: str | None, value: str | None) -> str:
     start = f"(?i:<{_quote(tag)})"
     end = f"(?i:</{_quote(tag)})" + r"\s*>"
     if attr is None:
-        return r"(?s)" + start + r"(?:\s[^>]*)?>.*?" + end
-    return (r"(?s)" + start + r"\s(?:[^>]*\s)?(?i:" + _quote(attr) + r")\s*=\s*([\"']?)"
-            + _quote(value or "") + r"\1(?:\s[^>]*)?>.*?" + end)
+        return r"(?s)" + start + r"(?=[\s/>])" + TAG_REST + ".*?" + end
+    return r"(?s)" + start_tag(tag, attr, value or "") + ".*?" + end
 
 
 def embedded_json_text(html: Column, element_id: str = "__NEXT_DATA__") -> Column:
@@ -52,7 +61,7 @@ def embedded_json_text(html: Column, element_id: str = "__NEXT_DATA__") -> Colum
     comments; returned unchanged. Null when there is none or html is null."""
     blocks = F.regexp_extract_all(html, F.lit(BLOCK_PATTERN), 0)
     pattern = script_pattern(element_id)
-    texts = F.transform(blocks, lambda b: F.regexp_extract(b, pattern, 2))
+    texts = F.transform(blocks, lambda b: F.regexp_extract(b, pattern, 1))
     return F.get(F.filter(texts, lambda t: t != ""), 0)
 
 

@@ -19,6 +19,7 @@ Rules, for key ``K`` (case-sensitive):
 from __future__ import annotations
 
 import json
+import re
 import sys
 from collections.abc import Iterator
 from typing import Any
@@ -57,9 +58,62 @@ def parse_document(text: str | None) -> tuple[str, Any]:
     """
     if text is None:
         return NO_JSON, None
+    sys.set_int_max_str_digits(0)
     try:
         return OK, json.loads(text)
-    except (ValueError, RecursionError):
+    except RecursionError:
+        return _parse_deep(text)
+    except ValueError:
+        return BAD_JSON, None
+
+
+def _parse_deep(text: str) -> tuple[str, Any]:
+    """``parse_document`` for nesting beyond the built-in parser's depth: the same
+    grammar, with open containers on a list of its own."""
+    decoder = json.JSONDecoder()
+    space = re.compile(r"[ \t\n\r]*")
+    root: list[Any] = []
+    open_: list[tuple[Any, Any]] = [(root, None)]
+    at = space.match(text).end()
+    try:
+        while True:
+            holder, key = open_[-1]
+            char = text[at]
+            if char in "[{":
+                value: Any = [] if char == "[" else {}
+                end = space.match(text, at + 1).end()
+                closed = text[end] == ("]" if char == "[" else "}")
+                at = end + closed
+            else:
+                value, at = decoder.raw_decode(text, at)
+                closed = True
+            if isinstance(holder, dict):
+                holder[key] = value
+            else:
+                holder.append(value)
+            if not closed:
+                open_.append((value, None))
+            at = space.match(text, at).end()
+            while closed:
+                holder = open_[-1][0]
+                if holder is root:
+                    return (OK, root[0]) if at == len(text) else (BAD_JSON, None)
+                if text[at] == ",":
+                    at, closed = space.match(text, at + 1).end(), False
+                elif text[at] == ("]" if isinstance(holder, list) else "}"):
+                    open_.pop()
+                    at = space.match(text, at + 1).end()
+                else:
+                    return BAD_JSON, None
+            holder = open_[-1][0]
+            if isinstance(holder, dict):
+                name, at = decoder.raw_decode(text, at)
+                at = space.match(text, at).end()
+                if not isinstance(name, str) or text[at] != ":":
+                    return BAD_JSON, None
+                open_[-1] = (holder, name)
+                at = space.match(text, at + 1).end()
+    except (ValueError, IndexError):
         return BAD_JSON, None
 
 
@@ -118,7 +172,11 @@ def format_path(parts: tuple) -> str:
 def compact_json(value: Any) -> str:
     """Compact JSON text keeping key order. Text holding a lone surrogate
     keeps it escaped, since Arrow strings must be valid UTF-8."""
-    text = json.dumps(value, ensure_ascii=False, separators=(",", ":"))
+    sys.set_int_max_str_digits(0)
+    try:
+        text = json.dumps(value, ensure_ascii=False, separators=(",", ":"))
+    except RecursionError:
+        text = _dump_deep(value)
     try:
         text.encode("utf-8")
     except UnicodeEncodeError:
@@ -126,6 +184,27 @@ def compact_json(value: Any) -> str:
     return text
 
 
+def _dump_deep(value: Any) -> str:
+    """Compact JSON of a value nested beyond the built-in writer's depth."""
+    out: list[str] = []
+    todo: list[Any] = [(value,)]
+    while todo:
+        item = todo.pop()
+        if isinstance(item, str):
+            out.append(item)
+            continue
+        node = item[0]
+        if isinstance(node, dict) and node:
+            parts = [p for k, v in node.items() for p in (",", json.dumps(k) + ":", (v,))]
+            todo += ["}", *reversed(parts[1:]), "{"]
+        elif isinstance(node, list) and node:
+            parts = [p for v in node for p in (",", (v,))]
+            todo += ["]", *reversed(parts[1:]), "["]
+        else:
+            out.append(json.dumps(node))
+    return "".join(out)
+
+
 def search_text(text: str | None, key: str = RESULTS_KEY) -> tuple[str, list[str], str | None]:
     """``(reason, items, path)`` for one embedded JSON text."""
     status, document = parse_document(text)

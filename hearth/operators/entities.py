@@ -8,9 +8,6 @@ from pyspark.sql import functions as F
 from hearth.operators.layout import materialize
 from hearth.session import ensure_checkpoint_dir
 
-# Upper bound on star rounds; the count needed grows with log(diameter).
-MAX_ROUNDS = 100
-
 
 def _canonical(edges: DataFrame) -> DataFrame:
     return edges.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")) \
@@ -32,14 +29,14 @@ def connected_components(edges: DataFrame, nodes: DataFrame) -> DataFrame:
     Alternating large-star / small-star rounds (Kiveris et al., "Connected
     Components in MapReduce and Beyond", 2014): each round is a few
     aggregations and joins keyed by node, and the number of rounds grows with
-    the logarithm of the component diameter. Every aggregation is
+    the logarithm of the component diameter; they end when nothing changes. Every aggregation is
     partial, so a hub node with a third of all edges does not gather them
     in one task. Lineage is cut with ``checkpoint()`` under the shared folder.
     """
     spark = edges.sparkSession
     ensure_checkpoint_dir(spark)
     current = _canonical(edges).checkpoint()
-    for _ in range(MAX_ROUNDS):
+    while True:
         # Large star: each node links its larger neighbours to the smallest
         # of its neighbours and itself.
         both = current.unionByName(current.select(F.col("b").alias("a"), F.col("a").alias("b")))

@@ -64,7 +64,7 @@ def request_gaps(log: DataFrame) -> DataFrame:
                         ["requested_at", "url", "elapsed_ms"])
     prev = F.col("_prev")
     idle = (F.unix_micros("requested_at") - F.unix_micros(prev["requested_at"])
-            - prev["elapsed_ms"] * F.lit(1000)) / F.lit(1_000_000.0)
+            - prev["elapsed_ms"].cast("bigint") * F.lit(1000)) / F.lit(1_000_000.0)
     return (paired.withColumn("prev_url", prev["url"]).withColumn("idle_s", idle)
             .drop("_prev"))
 
@@ -83,14 +83,15 @@ def pacing_violations(log: DataFrame, crawl_runs: DataFrame) -> DataFrame:
 
 def host_pacing_report(log: DataFrame, crawl_runs: DataFrame) -> DataFrame:
     """Per host and UTC day: first requests, gaps measured, mean idle gap in
-    seconds and the share of gaps below the crawl's requested delay."""
+    seconds and the share of gaps below the crawl's requested delay (both null
+    without a gap)."""
     gaps = request_gaps(log).join(crawl_runs.select("crawl_id", "delay_s"), "crawl_id", "left")
     return (gaps.groupBy("host", utc_date(F.col("requested_at")).alias("day"))
             .agg(F.count(F.lit(1)).alias("requests"),
                  F.count("idle_s").alias("gaps"),
                  F.avg("idle_s").alias("mean_idle_s"),
-                 (F.count(F.when(F.col("idle_s") < F.col("delay_s"), 1))
-                  / F.count("idle_s")).alias("short_gap_share")))
+                 F.try_divide(F.count(F.when(F.col("idle_s") < F.col("delay_s"), 1)),
+                              F.count("idle_s")).alias("short_gap_share")))
 
 
 def market_fetch_health(log: DataFrame) -> DataFrame:
@@ -124,7 +125,7 @@ def late_log_rows(log: DataFrame, threshold_s: float = 3600.0) -> DataFrame:
     subtracted in whole microseconds before converting to seconds, so a lag
     of exactly the threshold is not late."""
     lag = (F.unix_micros("logged_at") - F.unix_micros("requested_at")
-           - F.col("elapsed_ms") * F.lit(1000)) / F.lit(1_000_000.0)
+           - F.col("elapsed_ms").cast("bigint") * F.lit(1000)) / F.lit(1_000_000.0)
     return (dedupe_fetch_log(log)
             .select("crawl_id", "url", "attempt", "requested_at", "logged_at",
                     lag.alias("lag_s"))

@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from hearth import schemas
+from hearth.functions.fields import standard_json
 from hearth.functions.timeparts import utc_date
 from hearth.functions.urls import url_host, url_page_num, url_slug
 from hearth.operators.extract import ROUTE_CARDS, ROUTE_JSON
@@ -96,7 +97,7 @@ def payload_key_profile(listings: DataFrame) -> DataFrame:
     and that count's share of the host's object payloads."""
     objects = (listings.where(F.col("route") == ROUTE_JSON)
                .select(url_host(F.col("url")).alias("host"),
-                       F.json_object_keys("payload").alias("keys"))
+                       F.json_object_keys(standard_json(F.col("payload"))).alias("keys"))
                .where(F.col("keys").isNotNull()))
     totals = objects.groupBy("host").agg(F.count(F.lit(1)).alias("objects"))
     per_key = (objects.select("host", F.explode(F.array_distinct("keys")).alias("field"))

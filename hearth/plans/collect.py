@@ -48,9 +48,8 @@ def collect_seed_listings(seeds: DataFrame, max_page: int, base_url: str,
     with no page yields nothing."""
     frontier = seed_frontier(seeds, max_page, base_url)
     if pages is not None:
-        # The frontier holds max_page URLs per seed: small enough to list.
-        wanted = [r["url"] for r in frontier.select("url").distinct().collect()]
-        found = frontier.join(archive_source(pages, wanted), "url", "inner")
+        wanted = pages.join(frontier.select("url").distinct(), "url", "left_semi")
+        found = frontier.join(archive_source(wanted), "url", "inner")
     elif transport is not None:
         requests = frontier.select(F.col("seed_idx").cast("long").alias("crawl_id"),
                                    F.lit(0).alias("seed_ord"), "seed_idx", "page_num", "url",

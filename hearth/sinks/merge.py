@@ -22,6 +22,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.utils import AnalysisException
 
+from hearth.operators.layout import materialize
 from hearth.session import shared_dir
 
 BUCKET = "_bucket"
@@ -54,6 +55,20 @@ def bucket_of(keys: Iterable[str], buckets: int) -> Column:
     return F.pmod(F.xxhash64(*[F.col(k) for k in keys]), F.lit(buckets)).cast("int")
 
 
+def _check_buckets(spark: SparkSession, path: str, buckets: int) -> None:
+    """Refuse another bucket count than the one that the table was made with, which
+    would put a key's rows into two buckets. A new table notes its count in the name
+    of an empty file."""
+    fs, hpath = _fs_path(spark, path)
+    fs.mkdirs(hpath)
+    notes = [f.getPath().getName() for f in fs.listStatus(hpath)
+             if f.getPath().getName().startswith("_buckets-")]
+    if not notes:
+        fs.createNewFile(_fs_path(spark, f"{path}/_buckets-{buckets}")[1])
+    elif notes != [f"_buckets-{buckets}"]:
+        raise ValueError(f"{path} has {notes[0].removeprefix('_buckets-')} buckets, not {buckets}")
+
+
 def merge_by_key(target: str, updates: DataFrame, keys: Iterable[str],
                  prefer: Iterable[Column] | None = None, buckets: int = DEFAULT_BUCKETS,
                  bucket_on: Iterable[str] | None = None) -> DataFrame:
@@ -67,9 +82,11 @@ def merge_by_key(target: str, updates: DataFrame, keys: Iterable[str],
     order = list(prefer) if prefer is not None else [F.col("_is_new").desc()]
     new = updates.withColumn(BUCKET, bucket_of(list(bucket_on or key_cols), buckets))
     existing = _read_existing(spark, target)
+    _check_buckets(spark, target, buckets)
     if existing is None:
         both = new.withColumn("_is_new", F.lit(1))
     else:
+        new = materialize(new)  # read for its buckets and for its rows
         touched = F.broadcast(new.select(BUCKET).distinct())  # at most `buckets` rows
         old = existing.join(touched, BUCKET, "left_semi").select(*new.columns)
         both = new.withColumn("_is_new", F.lit(1)).unionByName(
@@ -103,6 +120,7 @@ def rebuild_buckets(target: str, rows: DataFrame, keys: Iterable[str],
     (rows are a complete recomputation of those buckets, computed without
     reading ``target``). Returns the table."""
     spark = rows.sparkSession
+    _check_buckets(spark, target, buckets)
     _overwrite_buckets(rows.withColumn(BUCKET, bucket_of(list(keys), buckets)), target)
     return spark.read.parquet(target).drop(BUCKET)
 

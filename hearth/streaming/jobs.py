@@ -7,10 +7,8 @@ row lost or doubled. The ``run_*`` helpers drain everything available
 (``availableNow``) and return the resulting table; a long-running deployment
 starts the same query with a processing-time trigger instead.
 
-Repeated rows are removed with streaming deduplication on the row key. With
-``watermark`` unset, deduplication state is kept for every key (in RocksDB,
-so on disk) and any arrival order is exact; setting it (for example
-``"3 days"``) bounds state, dropping rows older than the watermark.
+Repeated rows are removed with streaming deduplication on the row key. Its state
+keeps every key (in RocksDB, so on disk), which makes any arrival order exact.
 
 Tables that change per key (reports, current listings, first sightings) are
 kept by idempotent keyed merges from ``foreachBatch``, so a replayed batch
@@ -43,9 +41,7 @@ def read_stream(spark: SparkSession, source_dir: str, schema: T.StructType,
             .parquet(source_dir))
 
 
-def _dedupe(df: DataFrame, keys: list[str], event_time: str, watermark: str | None) -> DataFrame:
-    if watermark:
-        return df.withWatermark(event_time, watermark).dropDuplicatesWithinWatermark(keys)
+def _distinct(df: DataFrame, keys: list[str]) -> DataFrame:
     return df.dropDuplicates(keys)
 
 
@@ -57,11 +53,11 @@ def _drain(writer, checkpoint: str) -> None:
 
 
 def run_extract_listings(spark: SparkSession, source_dir: str, out_dir: str,
-                         files_per_batch: int = 1, watermark: str | None = None) -> DataFrame:
+                         files_per_batch: int = 1) -> DataFrame:
     """Extract listings from stored pages as they arrive and append them to
     ``<out_dir>/listings``; a repeat of a page arriving later adds nothing."""
-    pages = _dedupe(read_stream(spark, source_dir, schemas.SEARCH_PAGES, files_per_batch),
-                    schemas.PAGE_KEY, "fetched_at", watermark)
+    pages = _distinct(read_stream(spark, source_dir, schemas.SEARCH_PAGES, files_per_batch),
+                      schemas.PAGE_KEY)
     listings = X.flatten_listings(X.extract_pages(pages)).select(*LISTING_COLS)
     _drain(listings.writeStream.format("parquet").outputMode("append")
            .option("path", f"{out_dir}/listings"), f"{out_dir}/_checkpoint")
@@ -69,12 +65,12 @@ def run_extract_listings(spark: SparkSession, source_dir: str, out_dir: str,
 
 
 def run_extraction_report(spark: SparkSession, source_dir: str, out_dir: str,
-                          files_per_batch: int = 1, watermark: str | None = None) -> DataFrame:
+                          files_per_batch: int = 1) -> DataFrame:
     """Keep ``<out_dir>/report`` (pages and listings per crawl, route and
     reason over distinct pages) up to date as pages arrive. Late pages of any
     age are counted."""
-    pages = _dedupe(read_stream(spark, source_dir, schemas.SEARCH_PAGES, files_per_batch),
-                    schemas.PAGE_KEY, "fetched_at", watermark)
+    pages = _distinct(read_stream(spark, source_dir, schemas.SEARCH_PAGES, files_per_batch),
+                      schemas.PAGE_KEY)
     counts = (X.extract_pages(pages).groupBy("crawl_id", "route", "reason")
               .agg(F.count(F.lit(1)).alias("pages"),
                    F.sum("n_items").cast("bigint").alias("listings")))
@@ -89,22 +85,22 @@ def run_extraction_report(spark: SparkSession, source_dir: str, out_dir: str,
 
 
 def run_dedupe_fetch_log(spark: SparkSession, source_dir: str, out_dir: str,
-                         files_per_batch: int = 1, watermark: str | None = None) -> DataFrame:
+                         files_per_batch: int = 1) -> DataFrame:
     """Append each distinct request-log row once to ``<out_dir>/clean_log``;
     a copy arriving later is dropped."""
-    log = _dedupe(read_stream(spark, source_dir, schemas.FETCH_LOG, files_per_batch),
-                  schemas.FETCH_LOG.names, "logged_at", watermark)
+    log = _distinct(read_stream(spark, source_dir, schemas.FETCH_LOG, files_per_batch),
+                      schemas.FETCH_LOG.names)
     _drain(log.writeStream.format("parquet").outputMode("append")
            .option("path", f"{out_dir}/clean_log"), f"{out_dir}/_checkpoint")
     return spark.read.parquet(f"{out_dir}/clean_log")
 
 
 def run_host_hourly_status(spark: SparkSession, source_dir: str, out_dir: str,
-                           files_per_batch: int = 1, watermark: str | None = None) -> DataFrame:
+                           files_per_batch: int = 1) -> DataFrame:
     """Attempts per host, UTC hour and outcome over distinct log rows, kept in
     ``<out_dir>/hourly``. Rows logged days late still count."""
-    log = _dedupe(read_stream(spark, source_dir, schemas.FETCH_LOG, files_per_batch),
-                  schemas.FETCH_LOG.names, "logged_at", watermark)
+    log = _distinct(read_stream(spark, source_dir, schemas.FETCH_LOG, files_per_batch),
+                      schemas.FETCH_LOG.names)
     counts = (log.groupBy("host", utc_hour(F.col("requested_at")).alias("window_start"),
                           FL.outcome(F.col("http_status"), F.col("error")).alias("outcome"))
               .agg(F.count(F.lit(1)).alias("attempts")))
@@ -119,12 +115,12 @@ def run_host_hourly_status(spark: SparkSession, source_dir: str, out_dir: str,
 
 
 def run_crawl_progress(spark: SparkSession, source_dir: str, out_dir: str,
-                       files_per_batch: int = 1, watermark: str | None = None) -> DataFrame:
+                       files_per_batch: int = 1) -> DataFrame:
     """Per-URL request progress kept in ``<out_dir>/url_progress``; returns the
     per-crawl view: attempts, URLs attempted, URLs with a 200, first and last
     request."""
-    log = _dedupe(read_stream(spark, source_dir, schemas.FETCH_LOG, files_per_batch),
-                  schemas.FETCH_LOG.names, "logged_at", watermark)
+    log = _distinct(read_stream(spark, source_dir, schemas.FETCH_LOG, files_per_batch),
+                      schemas.FETCH_LOG.names)
     per_url = (log.groupBy("crawl_id", "url")
                .agg(F.count(F.lit(1)).alias("attempts"),
                     F.max((F.col("http_status") == 200).cast("int")).alias("ok"),

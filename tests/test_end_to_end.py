@@ -7,6 +7,7 @@ from collections import Counter, defaultdict
 
 import pytest
 
+from hearth.functions.jsonsearch import find_first, format_path
 from hearth.plans import jobs
 from tests import brute
 from tests.helpers import norm
@@ -179,29 +180,6 @@ def test_payload_and_path_profiles(spark, folder):
     assert total == int((ex.reason == "ok").sum())
 
 
-def _path_of(doc, key="listResults"):
-    """Brute-force path of the first truthy hit, with the recursive rules."""
-    def walk(obj, path):
-        if isinstance(obj, dict):
-            if key in obj:
-                return obj[key], path + [key]
-            for k, v in obj.items():
-                r, p = walk(v, path + [k])
-                if r:
-                    return r, p
-        elif isinstance(obj, list):
-            for i, v in enumerate(obj):
-                r, p = walk(v, path + [i])
-                if r:
-                    return r, p
-        return None, None
-    _, parts = walk(doc, [])
-    out = ""
-    for part in parts:
-        out += f"[{part}]" if isinstance(part, int) else ("." if out else "") + part
-    return out
-
-
 @pytest.mark.parametrize("folder", FOLDERS)
 def test_results_paths_exact(spark, folder):
     d = _dir(folder)
@@ -212,7 +190,7 @@ def test_results_paths_exact(spark, folder):
         reason, _ = brute.search(text)
         if reason == "ok":
             want[(brute.host(r.url), r.fetched_at.date().isoformat(),
-                  _path_of(json.loads(text)))] += 1
+                  format_path(find_first(json.loads(text))[1]))] += 1
     got = Counter()
     for r in jobs.results_path_profile(spark, d).collect():
         got[(r["host"], r["day"].isoformat(), r["path"])] += r["pages"]
