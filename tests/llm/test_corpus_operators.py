@@ -4,7 +4,6 @@ rows made up for the tests: nulls, empty and long texts, repeated rows, extra co
 from __future__ import annotations
 
 import hashlib
-import os
 import random
 import re
 
@@ -50,9 +49,7 @@ def test_exact_groups_match_brute_force(spark):
         expected |= {(d, keep, len(own), d == keep, hashlib.sha256(body.encode()).hexdigest())
                      for d, _ in own}
     assert found == expected
-    kept = exact_dups.without_copies(table(spark, rows))
-    assert sorted(r.doc_id or 0 for r in kept.collect()) == [0, 3, 5, 4, 6, 12, 13] or \
-        kept.count() == len(groups)
+    assert exact_dups.without_copies(table(spark, rows)).count() == len(groups)
     assert exact_dups.exact_groups(table(spark, [])).count() == 0
 
 
@@ -222,4 +219,3 @@ def test_page_blocks():
     <article><h1>A &amp; B</h1><p>One<br>two <b>three</b><p>Four</article><!-- <p>no</p> -->"""
     assert [b.text for b in html_text.blocks(page)] == ["Menu", "A & B", "One two three", "Four"]
     assert html_text.blocks(None) == html_text.blocks("") == []
-    assert os.environ["TOKENIZER_DIR"]
