@@ -13,7 +13,7 @@ import base64
 import pickle
 import sys
 from array import array
-from collections import Counter
+from collections import defaultdict
 from collections.abc import Iterator
 
 import numpy as np
@@ -88,20 +88,28 @@ def _split(parts: int):
             ids, texts = (batch.column(c).to_pylist() for c in ("doc_id", "text"))
             texts = [t or "" for t in texts]
             for span in slices(texts, BLOCK_CHARS):
-                own = [cut.findall(t) for t in texts[span]]
-                counts = Counter(w for words in own for w in words)
-                number = {w: i for i, (w, _) in enumerate(counts.most_common())}
-                flat = np.fromiter((number[w] for words in own for w in words), np.int64,
-                                   sum(map(len, own)))
-                part = np.array([xxhash.xxh3_64_intdigest(w.encode()) % parts for w in number],
+                # Words are numbered as they come, text by text, so a block's tokens
+                # are never all in memory; then anew, the most frequent first.
+                seen: defaultdict[str, int] = defaultdict()
+                seen.default_factory = seen.__len__
+                own = []
+                for t in texts[span]:
+                    tokens = cut.findall(t)
+                    own.append(np.fromiter(map(seen.__getitem__, tokens), np.uint32, len(tokens)))
+                flat = np.concatenate(own)
+                order = np.argsort(-np.bincount(flat, minlength=len(seen)), kind="stable")
+                rank = np.empty(len(seen), np.uint32)
+                rank[order] = np.arange(len(seen))
+                flat = rank[flat]
+                words = np.array(list(seen), object)[order]
+                part = np.array([xxhash.xxh3_64_intdigest(w.encode()) % parts for w in words],
                                 np.int64)
-                body = pickle.dumps((ids[span], [len(w) for w in own], len(number), _short(flat)))
+                body = pickle.dumps((ids[span], [len(w) for w in own], len(words), _short(flat)))
                 # The same texts make the same block, should this task run again.
                 block = xxhash.xxh3_128_digest(
-                    body + xxhash.xxh3_128_digest("\0".join(number).encode()))
+                    body + xxhash.xxh3_128_digest("\0".join(words).encode()))
                 rows = [(xxhash.xxh3_64_intdigest(block) % parts, TEXTS,
                          zstandard.compress(body, 3))]
-                words = np.array(list(number), object)
                 for p in np.unique(part).tolist():
                     at = np.flatnonzero(part == p)
                     rows.append((p, WORDS, _pack((_planes(np.diff(at, prepend=0)), BETWEEN.join(
@@ -159,9 +167,9 @@ def _assemble(ranks, schema: pa.Schema):
                 if expected != len(coded):
                     raise RuntimeError("a block's words are incomplete; its input changed "
                                        "between two readings")
-                places, start = _long(flat).tolist(), 0
+                places, start = _long(flat), 0
                 for doc, size in zip(docs, sizes):
-                    own = places[start:start + size]
+                    own = places[start:start + size].tolist()
                     start += size
                     ids = b"".join(map(words.__getitem__, own))
                     out.append((doc, len(ids) // 4, ids, b"".join(map(plain.__getitem__, own))))
