@@ -5,7 +5,8 @@ merge reads only the buckets its updates touch, keeps one row per key by a
 deterministic preference and swaps the touched buckets in with a dynamic
 partition overwrite; because it reads the buckets it replaces, the merged
 rows go through a staging folder first (a first merge into a new table writes
-directly). Re-running a merge with the same rows, or any subset, leaves the
+directly). Should a merge stop while it swaps buckets, the next one swaps the
+staged rows in again before it reads the table, so none is lost. Re-running a merge with the same rows, or any subset, leaves the
 table unchanged, so a replayed streaming micro-batch or a retried job is
 harmless.
 
@@ -23,11 +24,14 @@ from pyspark.sql import functions as F
 from pyspark.sql.utils import AnalysisException
 
 from hearth.operators.layout import materialize
-from hearth.session import shared_dir
 
 BUCKET = "_bucket"
 DEFAULT_BUCKETS = 64
 
+# Inside a table's folder, names with a leading underscore are hidden from readers.
+STAGED = "_staged-"
+SWAPPED = "_swapped"
+
 
 def _fs_path(spark: SparkSession, path: str):
     jvm = spark.sparkContext._jvm
@@ -69,6 +73,19 @@ def _check_buckets(spark: SparkSession, path: str, buckets: int) -> None:
         raise ValueError(f"{path} has {notes[0].removeprefix('_buckets-')} buckets, not {buckets}")
 
 
+def _finish_stopped_merge(spark: SparkSession, path: str) -> None:
+    """Swap in the staged rows of a merge that stopped on its way, and note it in
+    their folder. Rows that were not staged completely never touched the table."""
+    fs, hpath = _fs_path(spark, path)
+    for entry in fs.listStatus(hpath) if fs.exists(hpath) else []:
+        staged = entry.getPath().toString()
+        if entry.getPath().getName().startswith(STAGED):
+            done = _fs_path(spark, f"{staged}/{SWAPPED}")[1]
+            if fs.exists(_fs_path(spark, f"{staged}/_SUCCESS")[1]) and not fs.exists(done):
+                _overwrite_buckets(spark.read.parquet(staged), path)
+                fs.createNewFile(done)
+
+
 def merge_by_key(target: str, updates: DataFrame, keys: Iterable[str],
                  prefer: Iterable[Column] | None = None, buckets: int = DEFAULT_BUCKETS,
                  bucket_on: Iterable[str] | None = None) -> DataFrame:
@@ -81,6 +98,7 @@ def merge_by_key(target: str, updates: DataFrame, keys: Iterable[str],
     key_cols = list(keys)
     order = list(prefer) if prefer is not None else [F.col("_is_new").desc()]
     new = updates.withColumn(BUCKET, bucket_of(list(bucket_on or key_cols), buckets))
+    _finish_stopped_merge(spark, target)
     existing = _read_existing(spark, target)
     _check_buckets(spark, target, buckets)
     if existing is None:
@@ -98,7 +116,7 @@ def merge_by_key(target: str, updates: DataFrame, keys: Iterable[str],
         _overwrite_buckets(merged, target)
     else:
         # The merge reads the buckets it replaces, so it goes through staging.
-        staging = f"{shared_dir(spark)}/merge-staging-{uuid.uuid4().hex[:12]}"
+        staging = f"{target}/{STAGED}{uuid.uuid4().hex[:12]}"
         merged.write.mode("overwrite").parquet(staging)
         _overwrite_buckets(spark.read.parquet(staging), target)
         _delete(spark, staging)
