@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Iterable
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from hearth.functions.urls import location_slug, page_url
@@ -84,9 +84,9 @@ def paginate_until_empty(pages: DataFrame) -> DataFrame:
     yielding nothing: per ``crawl_id, seed_ord``, pages up to and including
     the first with ``n_items == 0``. Input: extracted frontier pages (a
     frontier row without a page yields nothing)."""
-    stops = (pages.where(F.col("n_items") == 0)
-             .groupBy("crawl_id", "seed_ord").agg(F.min("page_num").alias("_stop")))
-    return (pages.join(stops, ["crawl_id", "seed_ord"], "left")
+    stop = F.min(F.when(F.col("n_items") == 0, F.col("page_num"))).over(
+        Window.partitionBy("crawl_id", "seed_ord"))
+    return (pages.withColumn("_stop", stop)
             .where(F.col("_stop").isNull() | (F.col("page_num") <= F.col("_stop")))
             .select("crawl_id", "seed_ord", "seed_idx", "page_num", "url",
                     F.col("n_items").cast("int").alias("n_items")))

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from hearth import schemas
@@ -18,17 +18,14 @@ def latest_page_per_url(pages: DataFrame) -> DataFrame:
     """The most recent successful stored page of every URL across crawls, with
     ``n_fetches``, the number of distinct successful rows of the URL.
 
-    One window per URL (a URL's rows are bounded by crawls and retries): one
-    shuffle and one sort of the bodies.
+    Fetches are counted without bodies, so that older bodies can be discarded
+    before the shuffle.
     """
     ok = ok_pages(pages).select("url", "crawl_id", "fetched_at", "html")
-    newest = Window.partitionBy("url").orderBy(F.col("fetched_at").desc(),
-                                               F.col("crawl_id").desc())
-    fetches = F.size(F.collect_set(F.struct("crawl_id", "fetched_at"))
-                     .over(Window.partitionBy("url")))
-    return (ok.select("*", F.row_number().over(newest).alias("_n"),
-                      fetches.cast("bigint").alias("n_fetches"))
-            .where(F.col("_n") == 1)
+    latest = first_per_key(ok, ["url"], [F.col("fetched_at").desc(), F.col("crawl_id").desc()])
+    fetches = (ok.select("url", "crawl_id", "fetched_at").distinct()
+               .groupBy("url").agg(F.count(F.lit(1)).alias("n_fetches")))
+    return (latest.hint("merge").join(fetches, "url")
             .select("url", "crawl_id", "fetched_at", "html", "n_fetches"))
 
 
@@ -36,7 +33,7 @@ def latest_per_crawl_url(pages: DataFrame) -> DataFrame:
     """The stored row with the latest ``fetched_at`` per crawl and URL,
     whatever its status or body. The result is hash-partitioned and sorted
     by ``(crawl_id, url)``, so a merge join on that key reuses both."""
-    newest = [F.col("fetched_at").desc(), F.col("http_status"), F.col("html").asc_nulls_last()]
+    newest = [F.col("fetched_at").desc(), F.col("http_status")]  # ties are identical copies
     return first_per_key(pages.select("crawl_id", "url", "fetched_at", "http_status", "html"),
                          ["crawl_id", "url"], newest)
 

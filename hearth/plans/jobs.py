@@ -28,7 +28,7 @@ from hearth.operators import reports as R
 from hearth.operators.cards import card_fields
 from hearth.operators.entities import listing_entity_groups as entity_groups
 from hearth.operators.history import merge_current_listings, merge_history
-from hearth.operators.layout import spread
+from hearth.operators.layout import materialize, spread
 from hearth.operators.sampling import stratified_sample
 from hearth.plans.collect import collect_seed_listings
 from hearth.session import fresh_dir
@@ -193,14 +193,10 @@ def collect_listings(spark: SparkSession, data_dir: str, out_dir: str | None = N
     per-page outcome report (``outcomes/``) and log the total count."""
     out = out_dir or fresh_dir(spark, "collect_listings")
     f = frontier(spark, data_dir).select(*A.FRONTIER_COLUMNS)
-    looked = A.lookup_pages(f, T.read_search_pages(spark, data_dir))
-    extracted = X.extract_pages(looked)
-    extracted.select(*A.FRONTIER_COLUMNS, "route", "reason", "items", "n_items") \
+    A.lookup_results(f, extracted_pages(spark, data_dir)) \
         .write.mode("overwrite").parquet(f"{out}/_pages")
     pages = spark.read.parquet(f"{out}/_pages")
-    (pages.groupBy("crawl_id", "route", "reason")
-     .agg(F.count(F.lit(1)).alias("pages"), F.sum("n_items").cast("bigint").alias("listings"))
-     .write.mode("overwrite").parquet(f"{out}/outcomes"))
+    pages.drop("items").write.mode("overwrite").parquet(f"{out}/outcomes")
     listings = X.flatten_listings(pages).select(
         "crawl_id", "seed_ord", "seed_idx", "page_num", "url", "route", "reason", "pos", "payload")
     total = S.write_listings(listings, f"{out}/listings", fmt=S.JSONL)
@@ -269,14 +265,30 @@ def fetch_until_empty(spark: SparkSession, data_dir: str) -> DataFrame:
     """Paginate each crawl's market entry until a page yields nothing, using
     the stored archive as the source of pages."""
     f = frontier(spark, data_dir).select(*A.FRONTIER_COLUMNS)
-    looked = X.extract_pages(A.lookup_pages(f, T.read_search_pages(spark, data_dir)))
-    return FR.paginate_until_empty(looked)
-
-
-def resume_crawl(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Frontier rows still to fetch after a stop, with their attempt history."""
-    return FL.resume_crawl(frontier(spark, data_dir), T.read_search_pages(spark, data_dir),
-                           T.read_fetch_log(spark, data_dir))
+    return FR.paginate_until_empty(
+        A.lookup_results(f, extracted_pages(spark, data_dir).drop("items")))
+
+
+def resume_crawl(spark: SparkSession, data_dir: str, archive: str,
+                 transport: Transport | None = None, sleep=time.sleep) -> DataFrame:
+    """Fetch what a stopped crawl still lacks; returns the frontier rows that were
+    to be fetched, with their attempt history.
+
+    Responses and failures are appended to the page table at ``archive``, which
+    counts as stored pages next time: once every page is there, no rows remain."""
+    stored = T.read_search_pages(spark, data_dir)
+    stored.limit(0).withColumn("fetch_error", F.lit(None).cast("string")) \
+        .write.mode("ignore").parquet(archive)
+    pages = stored.unionByName(spark.read.parquet(archive).select(*stored.columns))
+    todo = materialize(FL.resume_crawl(frontier(spark, data_dir), pages,
+                                       T.read_fetch_log(spark, data_dir)))
+    delays = T.read_crawl_runs(spark, data_dir).groupBy("crawl_id").agg(
+        F.max("delay_s").alias("delay_s"))
+    requests = (todo.select(*A.FRONTIER_COLUMNS).dropDuplicates(["crawl_id", "url"])
+                .join(delays, "crawl_id", "left"))
+    fetch_pages(requests, transport or http_transport(), delay_col="delay_s", sleep=sleep) \
+        .select(*stored.columns, "fetch_error").write.mode("append").parquet(archive)
+    return todo
 
 
 # ---------------------------------------------------------------- tables kept by merging
@@ -288,8 +300,7 @@ def archive_upsert(spark: SparkSession, data_dir: str, target: str | None = None
     path = target or fresh_dir(spark, "page_archive")
     rows = T.read_search_pages(spark, data_dir)
     return merge_by_key(path, rows, ["crawl_id", "url"],
-                        [F.col("fetched_at").desc(), F.col("http_status"),
-                         F.col("html").asc_nulls_last()], buckets=buckets)
+                        [F.col("fetched_at").desc(), F.col("http_status")], buckets=buckets)
 
 
 def listings_upsert(spark: SparkSession, data_dir: str, target: str | None = None,
@@ -453,7 +464,8 @@ def validate_pages(spark: SparkSession, data_dir: str, out_dir: str | None = Non
     log the count per issue, and return the quarantine."""
     out = out_dir or fresh_dir(spark, "validate_pages")
     checked = R.validate_pages(X.extract_pages(stored_pages(spark, data_dir), keep_html=True))
-    checked.write.mode("overwrite").parquet(f"{out}/_checked")
+    checked.select(*schemas.SEARCH_PAGES.names, "issue") \
+        .write.mode("overwrite").parquet(f"{out}/_checked")
     stored = spark.read.parquet(f"{out}/_checked")
     stored.where(F.col("issue").isNull()).select(*schemas.SEARCH_PAGES.names) \
         .write.mode("overwrite").parquet(f"{out}/clean")
@@ -561,6 +573,6 @@ def crawl_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
     crawl_runs = T.read_crawl_runs(spark, data_dir)
     f = frontier(spark, data_dir).select(*A.FRONTIER_COLUMNS)
     pages = T.read_search_pages(spark, data_dir)
-    looked = X.extract_pages(A.lookup_pages(f, pages))
+    looked = A.lookup_results(f, extracted_pages(spark, data_dir).drop("items"))
     per_crawl = looked.groupBy("crawl_id").agg(F.sum("n_items").alias("listings"))
     return FL.crawl_coverage(crawl_runs, f, T.read_fetch_log(spark, data_dir), pages, per_crawl)

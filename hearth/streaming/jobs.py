@@ -45,6 +45,12 @@ def _distinct(df: DataFrame, keys: list[str]) -> DataFrame:
     return df.dropDuplicates(keys)
 
 
+def _distinct_extracted(spark: SparkSession, source_dir: str, files_per_batch: int) -> DataFrame:
+    """Arriving pages extracted, repeats dropped afterwards: bodies are not shuffled."""
+    pages = read_stream(spark, source_dir, schemas.SEARCH_PAGES, files_per_batch)
+    return _distinct(X.extract_pages(pages), schemas.PAGE_KEY)
+
+
 def _drain(writer, checkpoint: str) -> None:
     query = writer.option("checkpointLocation", checkpoint).trigger(availableNow=True).start()
     query.awaitTermination()
@@ -56,9 +62,8 @@ def run_extract_listings(spark: SparkSession, source_dir: str, out_dir: str,
                          files_per_batch: int = 1) -> DataFrame:
     """Extract listings from stored pages as they arrive and append them to
     ``<out_dir>/listings``; a repeat of a page arriving later adds nothing."""
-    pages = _distinct(read_stream(spark, source_dir, schemas.SEARCH_PAGES, files_per_batch),
-                      schemas.PAGE_KEY)
-    listings = X.flatten_listings(X.extract_pages(pages)).select(*LISTING_COLS)
+    pages = _distinct_extracted(spark, source_dir, files_per_batch)
+    listings = X.flatten_listings(pages).select(*LISTING_COLS)
     _drain(listings.writeStream.format("parquet").outputMode("append")
            .option("path", f"{out_dir}/listings"), f"{out_dir}/_checkpoint")
     return spark.read.parquet(f"{out_dir}/listings")
@@ -69,9 +74,8 @@ def run_extraction_report(spark: SparkSession, source_dir: str, out_dir: str,
     """Keep ``<out_dir>/report`` (pages and listings per crawl, route and
     reason over distinct pages) up to date as pages arrive. Late pages of any
     age are counted."""
-    pages = _distinct(read_stream(spark, source_dir, schemas.SEARCH_PAGES, files_per_batch),
-                      schemas.PAGE_KEY)
-    counts = (X.extract_pages(pages).groupBy("crawl_id", "route", "reason")
+    pages = _distinct_extracted(spark, source_dir, files_per_batch)
+    counts = (pages.groupBy("crawl_id", "route", "reason")
               .agg(F.count(F.lit(1)).alias("pages"),
                    F.sum("n_items").cast("bigint").alias("listings")))
     target = f"{out_dir}/report"

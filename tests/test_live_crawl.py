@@ -37,3 +37,17 @@ def test_live_crawl_fetches_stores_and_extracts(spark, sf0001, scratch):
     runs = {r["crawl_id"]: r["n"] for r in frontier.groupBy("crawl_id").count()
             .withColumnRenamed("count", "n").collect()}
     assert waits.value == sum(n - 1 for n in runs.values())
+
+
+def test_resume_fetches_what_is_missing_once(spark, sf0001, scratch):
+    def answer(_request):  # a made-up site that answers every request
+        return Response(200, "<html></html>", dt.datetime(2026, 7, 1, tzinfo=dt.timezone.utc))
+
+    archive = f"{scratch}/resumed"
+    todo = jobs.resume_crawl(spark, sf0001, archive, transport=answer, sleep=lambda s: None)
+    asked = {(r["crawl_id"], r["url"]) for r in todo.collect()}
+    stored = [(r["crawl_id"], r["url"]) for r in spark.read.parquet(archive).collect()]
+    assert asked and sorted(stored) == sorted(asked)
+    again = jobs.resume_crawl(spark, sf0001, archive, transport=answer, sleep=lambda s: None)
+    assert again.count() == 0
+    assert spark.read.parquet(archive).count() == len(asked)

@@ -6,8 +6,19 @@ import pytest
 
 from hearth.plans import jobs, jobs_sql
 from hearth.streaming import jobs as stream_jobs
+from hearth.session import fresh_dir
 from tests.helpers import diff, duck_rows, spark_rows
 
+
+def _no_answer(_request):
+    raise TimeoutError("no answer")
+
+
+def _resume_unanswered(spark, data_dir):
+    return jobs.resume_crawl(spark, data_dir, fresh_dir(spark, "resumed"),
+                             transport=_no_answer, sleep=lambda s: None)
+
+
 CASES = [
     ("load_markets", jobs.load_markets, jobs_sql.LOAD_MARKETS),
     ("pick_seeds", jobs.pick_seeds, jobs_sql.PICK_SEEDS),
@@ -29,7 +40,7 @@ CASES = [
     ("latest_page_per_url", jobs.latest_page_per_url, jobs_sql.LATEST_PAGE_PER_URL),
     ("duplicate_content_pages", jobs.duplicate_content_pages, jobs_sql.DUPLICATE_CONTENT_PAGES),
     ("archive_upsert", jobs.archive_upsert, jobs_sql.ARCHIVE_UPSERT),
-    ("resume_crawl", jobs.resume_crawl, jobs_sql.RESUME_CRAWL),
+    ("resume_crawl", _resume_unanswered, jobs_sql.RESUME_CRAWL),
 ]
 
 
@@ -56,7 +67,6 @@ STREAM_CASES = [
 
 @pytest.mark.parametrize("name,run,sql", STREAM_CASES, ids=[c[0] for c in STREAM_CASES])
 def test_stream_matches_reference_sql(spark, odd, name, run, sql):
-    from hearth.session import fresh_dir
     from hearth.sources.tables import read_fetch_log
     landing = fresh_dir(spark, "landing")
     read_fetch_log(spark, odd).repartition(5).write.parquet(landing)
