@@ -269,13 +269,14 @@ def fetch_until_empty(spark: SparkSession, data_dir: str) -> DataFrame:
         A.lookup_results(f, extracted_pages(spark, data_dir).drop("items")))
 
 
-def resume_crawl(spark: SparkSession, data_dir: str, archive: str,
+def resume_crawl(spark: SparkSession, data_dir: str, archive: str | None = None,
                  transport: Transport | None = None, sleep=time.sleep) -> DataFrame:
     """Fetch what a stopped crawl still lacks; returns the frontier rows that were
     to be fetched, with their attempt history.
 
     Responses and failures are appended to the page table at ``archive``, which
     counts as stored pages next time: once every page is there, no rows remain."""
+    archive = archive or fresh_dir(spark, "resumed_pages")
     stored = T.read_search_pages(spark, data_dir)
     stored.limit(0).withColumn("fetch_error", F.lit(None).cast("string")) \
         .write.mode("ignore").parquet(archive)
