@@ -21,11 +21,10 @@ from pyspark.sql import functions as F
 
 from hearth.operators.layout import materialize, small_side
 
-# Documents per block of a source's random order, on average.
-BLOCK_DOCS = 5000
-
-# Halvings of the exponent's range.
-BISECTIONS = 30
+# The exponent's range is cut into this many parts by one pass over the sources,
+# which is five halvings at once, and this often.
+PARTS = 32
+PASSES = 6
 
 
 def tokens(text: Column) -> Column:
@@ -46,20 +45,19 @@ def source_totals(sized: DataFrame) -> DataFrame:
     return totals.withColumn("share", F.col("tokens") / F.lit(float(max(whole, 1))))
 
 
-def entropy(shares: DataFrame, exponent: float) -> float:
-    """Entropy (nats) of the mix that ``exponent`` gives."""
-    raised = F.pow("share", F.lit(exponent))
-    total, weighted = shares.where("share > 0").agg(
-        F.sum(raised), F.sum(raised * F.log("share"))).first()
-    return math.log(total) - exponent * weighted / total if total else 0.0
-
-
-def most_repeated(shares: DataFrame, exponent: float, budget: float) -> float:
-    """How often the most repeated source is read for ``budget`` tokens."""
-    raised = F.pow("share", F.lit(exponent))
-    total, most = shares.where("share > 0").agg(
-        F.sum(raised), F.max(raised / F.col("tokens"))).first()
-    return budget * most / total if total else 0.0
+def mixes(shares: DataFrame, low: float, step: float, parts: int) -> list[tuple[float, float]]:
+    """For each of ``parts`` exponents, ``step`` apart from ``low`` on, the entropy
+    (nats) of its mix and how often the most repeated source is read per token of
+    budget. One pass over ``shares``."""
+    raised = F.pow("share", "exponent")
+    found = (shares.where("share > 0")
+             .withColumn("part", F.explode(F.sequence(F.lit(0), F.lit(parts - 1))))
+             .withColumn("exponent", F.lit(low) + F.col("part") * F.lit(step))
+             .groupBy("part", "exponent")
+             .agg(F.sum(raised).alias("total"), F.sum(raised * F.log("share")).alias("weighted"),
+                  F.max(raised / F.col("tokens")).alias("most")))
+    return [(math.log(r.total) - r.exponent * r.weighted / r.total, r.most / r.total)
+            for r in sorted(found.collect())]
 
 
 def find_exponent(shares: DataFrame, budget: float, *, target_entropy: float | None = None,
@@ -67,18 +65,17 @@ def find_exponent(shares: DataFrame, budget: float, *, target_entropy: float | N
     """The smallest exponent in 0..1 that keeps the entropy at or under
     ``target_entropy`` and repeats no source more than ``most_epochs`` times.
     1, the natural shares, where even that is too much."""
-    def flat_enough(exponent: float) -> bool:
-        return ((target_entropy is None or entropy(shares, exponent) <= target_entropy)
-                and (most_epochs is None
-                     or most_repeated(shares, exponent, budget) <= most_epochs))
-
-    low, high = 0.0, 1.0
-    if flat_enough(low):
-        return low
-    for _ in range(BISECTIONS):
-        middle = (low + high) / 2
-        low, high = (low, middle) if flat_enough(middle) else (middle, high)
-    return high
+    low, width = 0.0, 1.0
+    for _ in range(PASSES):
+        step = width / PARTS
+        fits = [(target_entropy is None or entropy <= target_entropy)
+                and (most_epochs is None or budget * repeats <= most_epochs)
+                for entropy, repeats in mixes(shares, low, step, PARTS)]
+        first = fits.index(True) if True in fits else len(fits)
+        if first == 0:
+            return low
+        low, width = low + (first - 1) * step, step
+    return low + width
 
 
 def mix(docs: DataFrame, *, budget: int | None = None, target_entropy: float | None = None,
@@ -110,7 +107,9 @@ def mix(docs: DataFrame, *, budget: int | None = None, target_entropy: float | N
         .withColumn("epochs", F.floor(F.col("quota") / F.col("tokens"))) \
         .withColumn("rest", F.col("quota") - F.col("epochs") * F.col("tokens"))
 
-    blocks = max(1, math.ceil((largest or 1) / BLOCK_DOCS))
+    # As many blocks as documents in one, so that neither order, of a source's
+    # blocks or of a block's documents, grows as fast as the source.
+    blocks = math.ceil(math.sqrt(largest or 1))
     width = (1 << 62) // blocks + 1
     block = F.floor(F.col("place") / F.lit(width)).cast("int")
     narrow = narrow.withColumn("block", block)
