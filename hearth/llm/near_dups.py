@@ -9,12 +9,15 @@ their (weighted) Jaccard similarity, and a signature costs one look at each shin
 
 Coordinates are joined in bands. Texts that share a band are compared with that
 bucket's leaders, by their whole shingle sets; confirmed links make the classes.
+Buckets that still hold several classes are looked at again, under finer keys and
+other leaders, until a look finds no further link.
 """
 
 from __future__ import annotations
 
 import sys
 from collections.abc import Iterator
+from itertools import count
 
 import numpy as np
 import pyarrow as pa
@@ -158,14 +161,51 @@ def candidates(texts: DataFrame) -> DataFrame:
                     F.greatest("doc_id", "leader").alias("b")).distinct())
 
 
+def open_candidates(texts: DataFrame, similarity: float, look: int) -> DataFrame:
+    """Pairs ``a < b`` of different classes to compare, for ``texts`` with a
+    ``class_id``.
+
+    Only buckets with several classes count. A text's keys are the pairs of such
+    buckets that it is in: alike texts share dozens of them, texts that have just
+    a passage in common few. Each key has leaders of its own, drawn anew in every
+    ``look``, and texts whose sizes rule out the similarity are not paired."""
+    keyed = texts.select("doc_id", "class_id", "n_shingles", F.explode("bands").alias("band"))
+    mixed = (keyed.groupBy("band")
+             .agg(F.min("class_id").alias("low"), F.max("class_id").alias("high"))
+             .where(F.col("low") != F.col("high")).select("band"))
+    both = F.transform(F.col("own"), lambda x, i: F.transform(
+        F.slice(F.col("own"), i + 2, F.size("own")), lambda y: F.xxhash64(x, y)))
+    fine = materialize(
+        keyed.join(mixed, "band").groupBy("doc_id", "class_id", "n_shingles")
+        .agg(F.sort_array(F.collect_set("band")).alias("own"))
+        .select("doc_id", "class_id", "n_shingles", F.explode(F.flatten(both)).alias("key")))
+    order = F.struct(F.xxhash64("doc_id", "key", F.lit(look)).alias("turn"), "doc_id",
+                     "class_id", "n_shingles")
+    leaders = (fine.groupBy("key")
+               .agg(F.min(order).alias("first"), F.max(order).alias("last"),
+                    F.min("class_id").alias("low"), F.max("class_id").alias("high"))
+               .where(F.col("low") != F.col("high"))
+               .select("key", F.array("first", "last").alias("leaders")))
+    sizes = F.least("n_shingles", "leader.n_shingles") \
+        >= F.lit(similarity) * F.greatest("n_shingles", "leader.n_shingles") - 1e-9
+    return (fine.join(leaders, "key").withColumn("leader", F.explode("leaders"))
+            .where((F.col("class_id") != F.col("leader.class_id")) & sizes)
+            .select(F.least("doc_id", "leader.doc_id").alias("a"),
+                    F.greatest("doc_id", "leader.doc_id").alias("b")).distinct())
+
+
 def similar(pairs: DataFrame, docs: DataFrame, similarity: float) -> DataFrame:
     """The ``pairs`` whose whole shingle sets are at least ``similarity`` alike."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         words = _WordHashes()
         for batch in batches:
             alike = []
-            for one, other in zip(batch.column("text_a"), batch.column("text_b")):
-                x, y = (shingles(t.as_py(), words)[0] for t in (one, other))
+            last, y = None, None
+            for one, b, other in zip(batch.column("text_a"), batch.column("b"),
+                                     batch.column("text_b")):
+                x = shingles(one.as_py(), words)[0]
+                if b != last:  # rows arrive ordered by b after a sort-merge join
+                    last, y = b, shingles(other.as_py(), words)[0]
                 both = len(np.intersect1d(x, y, assume_unique=True))
                 alike.append(both >= similarity * (len(x) + len(y) - both) - 1e-9)
             yield batch.select(["a", "b"]).filter(pa.array(alike, pa.bool_()))
@@ -179,6 +219,18 @@ def similar(pairs: DataFrame, docs: DataFrame, similarity: float) -> DataFrame:
     return both.mapInArrow(run, pairs.select("a", "b").schema)
 
 
+def _joined(classes: DataFrame, links: DataFrame) -> DataFrame:
+    """``classes`` after those that ``links`` connect have become one."""
+    own = classes.select("doc_id", "class_id")
+    edges = (links.join(own.toDF("a", "class_a"), "a").join(own.toDF("b", "class_b"), "b")
+             .select(F.col("class_a").alias("a"), F.col("class_b").alias("b")))
+    nodes = edges.select(F.explode(F.array("a", "b")).alias("node"))
+    merged = connected_components(edges, nodes)
+    return (classes.join(merged, F.col("class_id") == F.col("node"), "left")
+            .withColumn("class_id", F.coalesce("component", "class_id"))
+            .select(*classes.columns))
+
+
 def near_duplicates(docs: DataFrame, similarity: float = SIMILARITY) -> DataFrame:
     """``doc_id, class_id, class_size, kept`` for each row of ``docs`` (``doc_id,
     text``; other columns are ignored).
@@ -192,11 +244,19 @@ def near_duplicates(docs: DataFrame, similarity: float = SIMILARITY) -> DataFram
     usable = rows.where(F.col("doc_id").isNotNull() & (F.col("n_shingles") > 0))
     # Texts with the same shingles are one text from here on.
     sets = materialize(usable.groupBy("set_print").agg(
-        F.min(F.struct("doc_id", "bands")).alias("one")).select("set_print", "one.*"))
+        F.min(F.struct("doc_id", "bands", "n_shingles")).alias("one"))
+        .select("set_print", "one.*"))
     links = similar(materialize(candidates(sets)), docs, similarity)
     groups = connected_components(links, sets.select(F.col("doc_id").alias("node")))
     classes = materialize(sets.join(groups, F.col("doc_id") == F.col("node"))
-                          .select("set_print", F.col("component").alias("class_id")))
+                          .select(*sets.columns, F.col("component").alias("class_id")))
+    for look in count():
+        links = materialize(similar(
+            materialize(open_candidates(classes, similarity, look)), docs, similarity))
+        if links.isEmpty():
+            break
+        classes = materialize(_joined(classes, links))
+    classes = classes.select("set_print", "class_id")
     own = F.when(F.col("doc_id").isNotNull() & (F.col("n_shingles") > 0), F.col("set_print"))
     found = materialize(rows.select("doc_id", own.alias("set_print"))
                         .join(classes, "set_print", "left")

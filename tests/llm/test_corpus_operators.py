@@ -124,6 +124,28 @@ def test_nearest_match_brute_force(spark):
     assert sorted(map(tuple, found)) == sorted(expected)
 
 
+def test_near_copies_in_buckets_led_by_others(spark):
+    """Pairs of near copies among many texts that share a long passage with them:
+    classes equal those of comparing every text with every other."""
+    shared = text(1, 60).split()
+    rows = []
+    for i in range(150):
+        own = text(1000 + i, 30).split()
+        rows += [(2 * i, " ".join(shared + own)), (2 * i + 1, " ".join(shared + own[:-2]))]
+    words = near_dups._WordHashes()
+    sets = {i: set(near_dups.shingles(t, words)[0].tolist()) for i, t in rows}
+    want = {i: i for i in sets}
+    for i in sets:
+        for j in range(i):
+            if len(sets[i] & sets[j]) >= 0.8 * len(sets[i] | sets[j]) and want[i] != want[j]:
+                low, high = sorted((want[i], want[j]))
+                want = {k: low if v == high else v for k, v in want.items()}
+    assert len(set(want.values())) > 100
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    found = {r.doc_id: r.class_id for r in near_dups.near_duplicates(docs).collect()}
+    assert found == want
+
+
 def test_mix_keeps_quotas_and_limits(spark):
     rows = [(i, f"s{min(i % 10, 3)}", text(i, 20 + i % 7)) for i in range(900)]
     docs = spark.createDataFrame(rows + [(None, None, None), (901, "empty", "")],
@@ -142,7 +164,7 @@ def test_mix_keeps_quotas_and_limits(spark):
     shares = mixing.source_totals(docs.select("source", mixing.tokens(F.col("text")).alias("_size")))
     for goal in (1.0, 1.2):
         exponent = mixing.find_exponent(shares, total, target_entropy=goal)
-        assert abs(mixing.entropy(shares, exponent) - goal) < 1e-5 or exponent == 1.0
+        assert abs(mixing.mixes(shares, exponent, 0.0, 1)[0][0] - goal) < 1e-5 or exponent == 1.0
     assert mixing.mix(docs.limit(0)).count() == 0
 
 
