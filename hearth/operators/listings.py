@@ -282,3 +282,29 @@ def empty_markets(frontier: DataFrame, extracted: DataFrame) -> DataFrame:
             .join(stored, "slug", "left")
             .select("slug", "n_crawls",
                     F.coalesce("pages_stored", F.lit(0)).cast("bigint").alias("pages_stored")))
+
+
+def daily_market_inventory(obs: DataFrame) -> DataFrame:
+    """Per market and UTC day: listings on offer (seen that day, or both before and
+    after it), those seen for the last time, and the median of their latest prices.
+
+    Prices are carried from one observed day of a listing to the next, so a window
+    holds one listing's days, never a market's listings."""
+    latest = F.min(F.when(F.col("price_usd").isNotNull(), F.struct(
+        -F.unix_micros("fetched_at"), "url", "pos", "crawl_id", "price_usd")))
+    days = (obs.withColumn("day", utc_date("fetched_at")).groupBy("slug", "listing_id", "day")
+            .agg(latest["price_usd"].alias("price_usd")))
+    own = Window.partitionBy("slug", "listing_id").orderBy("day")
+    spans = (days.withColumn("next", F.lead("day").over(own))
+             .withColumn("price_usd", F.last("price_usd", ignorenulls=True).over(own)))
+    until = F.coalesce(F.date_sub("next", 1), F.col("day"))
+    counts = (spans.select("slug", "price_usd", F.col("next").isNull().alias("last"),
+                           F.explode(F.sequence("day", until)).alias("day"))
+              .groupBy("slug", "day")
+              .agg(F.count(F.lit(1)).alias("n_active"), F.count_if("last").alias("n_last_seen"),
+                   F.percentile("price_usd", F.lit(0.5)).alias("median_price")))
+    calendar = (days.groupBy("slug").agg(F.min("day").alias("low"), F.max("day").alias("high"))
+                .select("slug", F.explode(F.sequence("low", "high")).alias("day")))
+    return (calendar.join(counts, ["slug", "day"], "left")
+            .select("slug", "day", F.coalesce("n_active", F.lit(0)).alias("n_active"),
+                    F.coalesce("n_last_seen", F.lit(0)).alias("n_last_seen"), "median_price"))

@@ -50,3 +50,19 @@ def validate_crawl_runs(crawl_runs: DataFrame, markets: DataFrame) -> DataFrame:
     repeated = crawl_runs.where(F.size(F.array_distinct(values)) < F.size(values)) \
         .select("crawl_id", F.lit("repeated_seed").alias("issue"))
     return no_pages.unionByName(no_seeds).unionByName(unknown.distinct()).unionByName(repeated)
+
+
+def validate_listings(candidates: DataFrame) -> DataFrame:
+    """Adds ``issues`` to typed listing rows of either route: ``no_id``,
+    ``no_address`` (a part is missing or blank) and ``repeated`` (the same page
+    shows the listing further up). A listing without issues has an empty array."""
+    blank = F.lit(False)
+    for part in ("street", "city", "state", "zip"):
+        blank = blank | F.coalesce(~F.col(part).rlike(r"(?U)\S"), F.lit(True))
+    seen = F.row_number().over(
+        Window.partitionBy("crawl_id", "url", "fetched_at", "listing_id").orderBy("pos"))
+    found = F.array(F.when(F.col("listing_id").isNull(), "no_id"),
+                    F.when(blank, "no_address"),
+                    F.when(F.col("listing_id").isNotNull() & (F.col("_seen") > 1), "repeated"))
+    return (candidates.withColumn("_seen", seen).withColumn("issues", F.array_compact(found))
+            .drop("_seen"))

@@ -339,6 +339,11 @@ def card_listing_fields(spark: SparkSession, data_dir: str) -> DataFrame:
     return card_fields(archive_listings(spark, data_dir))
 
 
+def daily_market_inventory(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per market and day, how many listings are on offer and at what median price."""
+    return L.daily_market_inventory(archive_observations(spark, data_dir))
+
+
 def distinct_listings_per_crawl(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per crawl and market: listing rows, distinct listing ids and repeats - how much a crawl
     saw the same listing twice."""
