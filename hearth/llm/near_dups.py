@@ -9,15 +9,14 @@ their (weighted) Jaccard similarity, and a signature costs one look at each shin
 
 Coordinates are joined in bands. Texts that share a band are compared with that
 bucket's leaders, by their whole shingle sets; confirmed links make the classes.
-Buckets that still hold several classes are looked at again, under finer keys and
-other leaders, until a look finds no further link.
+Texts in buckets that hold several classes are then joined exactly: two similar texts
+share one of their rarest shingles, whatever else is in their buckets.
 """
 
 from __future__ import annotations
 
 import sys
 from collections.abc import Iterator
-from itertools import count
 
 import numpy as np
 import pyarrow as pa
@@ -26,6 +25,7 @@ from pyspark import cloudpickle
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from hearth.llm.tasks import Shared
 from hearth.operators.entities import connected_components
 from hearth.operators.layout import materialize, small_side
 
@@ -40,6 +40,12 @@ ROWS = 5
 COORDINATES = BANDS * ROWS
 
 REMEMBERED_WORDS = 500_000
+REMEMBERED_SHINGLES = 2_000_000
+
+# Texts whose shingles are counted to tell common from rare ones, and how many of the
+# commonest are kept. Both only affect speed: any order of shingles gives all links.
+COUNTED_TEXTS = 20_000
+COMMON_SHINGLES = 1_000_000
 
 _A = np.uint64(0x9E3779B97F4A7C15)
 _B = np.uint64(0xC2B2AE3D27D4EB4F)
@@ -161,51 +167,123 @@ def candidates(texts: DataFrame) -> DataFrame:
                     F.greatest("doc_id", "leader").alias("b")).distinct())
 
 
-def open_candidates(texts: DataFrame, similarity: float, look: int) -> DataFrame:
-    """Pairs ``a < b`` of different classes to compare, for ``texts`` with a
-    ``class_id``.
-
-    Only buckets with several classes count. A text's keys are the pairs of such
-    buckets that it is in: alike texts share dozens of them, texts that have just
-    a passage in common few. Each key has leaders of its own, drawn anew in every
-    ``look``, and texts whose sizes rule out the similarity are not paired."""
-    keyed = texts.select("doc_id", "class_id", "n_shingles", F.explode("bands").alias("band"))
+def _common_shingles(texts: DataFrame) -> tuple[np.ndarray, np.ndarray]:
+    """Shingles that several of a sample of ``texts`` hold, sorted, and in how many."""
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        words = _WordHashes()
+        for batch in batches:
+            found = [shingles(t.as_py(), words)[0] for t in batch.column("text")]
+            if found:
+                yield pa.RecordBatch.from_pydict(
+                    {"shingle": pa.array(np.concatenate(found).view(np.int64))})
+
+    found = (texts.mapInArrow(run, "shingle long").groupBy("shingle").count()
+             .where(F.col("count") > 1).orderBy(F.desc("count"), "shingle")
+             .limit(COMMON_SHINGLES).toArrow())
+    shingle = found.column("shingle").to_numpy().view(np.uint64)
+    order = np.argsort(shingle)
+    return shingle[order], found.column("count").to_numpy()[order]
+
+
+def rarest_first(found: np.ndarray, common: tuple[np.ndarray, np.ndarray]) -> np.ndarray:
+    """The shingles of a text in an order that is the same for all texts."""
+    known, held = common
+    if not len(known):
+        return found
+    at = np.minimum(np.searchsorted(known, found), len(known) - 1)
+    return found[np.lexsort((found, np.where(known[at] == found, held[at], 0)))]
+
+
+def rare_shingles(texts: DataFrame, docs: DataFrame, similarity: float) -> DataFrame:
+    """``doc_id, n, shingle, behind``: the rarest shingles of the ``texts`` (with a
+    ``class_id``) in buckets with several classes, and how many of the text's ``n``
+    shingles are left from there on.
+
+    Texts of x and y shingles that are s alike have at least s / (1 + s) * (x + y) in
+    common. With all shingles in one order, the first common one has the others behind
+    it in both texts, so it is among the first (1 - s) of either. Rare shingles come
+    first, which keeps the groups of texts under one shingle small."""
+    keyed = texts.select("doc_id", "class_id", F.explode("bands").alias("band"))
     mixed = (keyed.groupBy("band")
              .agg(F.min("class_id").alias("low"), F.max("class_id").alias("high"))
              .where(F.col("low") != F.col("high")).select("band"))
-    both = F.transform(F.col("own"), lambda x, i: F.transform(
-        F.slice(F.col("own"), i + 2, F.size("own")), lambda y: F.xxhash64(x, y)))
-    fine = materialize(
-        keyed.join(mixed, "band").groupBy("doc_id", "class_id", "n_shingles")
-        .agg(F.sort_array(F.collect_set("band")).alias("own"))
-        .select("doc_id", "class_id", "n_shingles", F.explode(F.flatten(both)).alias("key")))
-    order = F.struct(F.xxhash64("doc_id", "key", F.lit(look)).alias("turn"), "doc_id",
-                     "class_id", "n_shingles")
-    leaders = (fine.groupBy("key")
-               .agg(F.min(order).alias("first"), F.max(order).alias("last"),
-                    F.min("class_id").alias("low"), F.max("class_id").alias("high"))
-               .where(F.col("low") != F.col("high"))
-               .select("key", F.array("first", "last").alias("leaders")))
-    sizes = F.least("n_shingles", "leader.n_shingles") \
-        >= F.lit(similarity) * F.greatest("n_shingles", "leader.n_shingles") - 1e-9
-    return (fine.join(leaders, "key").withColumn("leader", F.explode("leaders"))
-            .where((F.col("class_id") != F.col("leader.class_id")) & sizes)
-            .select(F.least("doc_id", "leader.doc_id").alias("a"),
-                    F.greatest("doc_id", "leader.doc_id").alias("b")).distinct())
+    left = materialize(keyed.join(mixed, "band")
+                       .select("doc_id").distinct())
+    bodies = docs.select("doc_id", "text")
+    sample = left.orderBy(F.xxhash64("doc_id"), "doc_id").limit(COUNTED_TEXTS)
+    common = Shared(docs.sparkSession.sparkContext, _common_shingles(
+        bodies.join(F.broadcast(sample), "doc_id", "left_semi")))
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        words = _WordHashes()
+        for batch in batches:
+            firsts, sizes = [np.zeros(0, np.uint64)], []
+            for text in batch.column("text"):
+                found = rarest_first(shingles(text.as_py(), words)[0], common.value)
+                sizes.append(len(found))
+                firsts.append(found[:len(found) - int(np.ceil(similarity * len(found) - 1e-9)) + 1])
+            many = np.array([len(f) for f in firsts[1:]], np.int64)
+            row = np.repeat(np.arange(len(many)), many)
+            n = np.array(sizes, np.int64)[row]
+            place = np.arange(len(row)) - np.repeat(np.cumsum(many) - many, many)
+            yield pa.RecordBatch.from_pydict({
+                "doc_id": batch.column("doc_id").take(pa.array(row)),
+                "n": pa.array(n), "shingle": pa.array(np.concatenate(firsts).view(np.int64)),
+                "behind": pa.array(n - place)})
+
+    kind = docs.schema["doc_id"].dataType.simpleString()
+    return bodies.join(small_side(left), "doc_id", "left_semi").mapInArrow(
+        run, f"doc_id {kind}, n long, shingle long, behind long")
+
+
+def remaining_candidates(rare: DataFrame, classes: DataFrame, similarity: float) -> DataFrame:
+    """All pairs ``a < b`` of different classes that can reach ``similarity``, by their
+    ``rare`` shingles: enough of these are common, and enough others follow."""
+    rare = rare.join(classes.select("doc_id", "class_id"), "doc_id")
+    # Most texts under a shingle can be of one class; they only meet the others.
+    main = (rare.groupBy("shingle", "class_id").count().groupBy("shingle")
+            .agg(F.max(F.struct("count", "class_id")).alias("most"),
+                 F.count(F.lit(1)).alias("classes"))
+            .where(F.col("classes") > 1).select("shingle", F.col("most.class_id").alias("main")))
+    rare = materialize(rare.join(main, "shingle"))
+    least = F.lit(similarity / (1 + similarity)) * (F.col("x.n") + F.col("y.n")) - 1e-6
+    others = F.ceil(F.lit(similarity) * F.greatest("x.n", "y.n") - 1e-9) - 1
+    return (rare.where(F.col("class_id") != F.col("main")).alias("x")
+            .join(rare.alias("y"), (F.col("x.shingle") == F.col("y.shingle"))
+                  & (F.col("x.class_id") != F.col("y.class_id"))
+                  & ((F.col("y.class_id") == F.col("y.main"))
+                     | (F.col("x.doc_id") < F.col("y.doc_id")))
+                  & (F.least("x.n", "y.n") >= least))
+            .groupBy(F.least("x.doc_id", "y.doc_id").alias("a"),
+                     F.greatest("x.doc_id", "y.doc_id").alias("b"))
+            .agg(F.count(F.lit(1)).alias("common"), F.max(least - others).alias("needed"),
+                 F.max(F.least("x.behind", "y.behind") - least).alias("spare"))
+            .where((F.col("common") >= F.col("needed")) & (F.col("spare") >= 0))
+            .select("a", "b"))
 
 
 def similar(pairs: DataFrame, docs: DataFrame, similarity: float) -> DataFrame:
     """The ``pairs`` whose whole shingle sets are at least ``similarity`` alike."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         words = _WordHashes()
+        sets: dict[object, np.ndarray] = {}  # of texts seen lately, which often come again
+        held = 0
+
+        def whole_set(doc_id: object, text: pa.Scalar) -> np.ndarray:
+            nonlocal held
+            if doc_id not in sets:
+                if held > REMEMBERED_SHINGLES:
+                    sets.clear()
+                    held = 0
+                sets[doc_id] = shingles(text.as_py(), words)[0]
+                held += len(sets[doc_id])
+            return sets[doc_id]
+
         for batch in batches:
             alike = []
-            last, y = None, None
-            for one, b, other in zip(batch.column("text_a"), batch.column("b"),
-                                     batch.column("text_b")):
-                x = shingles(one.as_py(), words)[0]
-                if b != last:  # rows arrive ordered by b after a sort-merge join
-                    last, y = b, shingles(other.as_py(), words)[0]
+            for a, one, b, other in zip(batch.column("a").to_pylist(), batch.column("text_a"),
+                                        batch.column("b").to_pylist(), batch.column("text_b")):
+                x, y = whole_set(a, one), whole_set(b, other)
                 both = len(np.intersect1d(x, y, assume_unique=True))
                 alike.append(both >= similarity * (len(x) + len(y) - both) - 1e-9)
             yield batch.select(["a", "b"]).filter(pa.array(alike, pa.bool_()))
@@ -250,12 +328,10 @@ def near_duplicates(docs: DataFrame, similarity: float = SIMILARITY) -> DataFram
     groups = connected_components(links, sets.select(F.col("doc_id").alias("node")))
     classes = materialize(sets.join(groups, F.col("doc_id") == F.col("node"))
                           .select(*sets.columns, F.col("component").alias("class_id")))
-    for look in count():
-        links = materialize(similar(
-            materialize(open_candidates(classes, similarity, look)), docs, similarity))
-        if links.isEmpty():
-            break
-        classes = materialize(_joined(classes, links))
+    # Leaders join most of a crowd at little cost; this finds all that they leave.
+    rare = materialize(rare_shingles(classes, docs, similarity))
+    links = similar(materialize(remaining_candidates(rare, classes, similarity)), docs, similarity)
+    classes = _joined(classes, materialize(links))
     classes = classes.select("set_print", "class_id")
     own = F.when(F.col("doc_id").isNotNull() & (F.col("n_shingles") > 0), F.col("set_print"))
     found = materialize(rows.select("doc_id", own.alias("set_print"))

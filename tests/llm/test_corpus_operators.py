@@ -146,6 +146,29 @@ def test_near_copies_in_buckets_led_by_others(spark):
     assert found == want
 
 
+def test_near_copies_in_one_crowded_bucket_only(spark):
+    """Near copies whose only common bucket is led by other texts."""
+    rows = [(i, text(2000 + i, 40)) for i in range(40)]
+    rows += [(100 + i, t + " more") for i, t in rows[10:30]]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    classes = near_dups.sketch(docs).select(
+        "doc_id", "n_shingles", F.col("doc_id").alias("class_id"),
+        F.array(F.lit(1).cast("long"), F.col("doc_id") + 10).alias("bands"))
+    rare = near_dups.rare_shingles(classes, docs, 0.8)
+    found = near_dups.similar(near_dups.remaining_candidates(rare, classes, 0.8), docs, 0.8)
+    assert {tuple(r) for r in found.collect()} == {(i, 100 + i) for i in range(10, 30)}
+
+
+def test_near_copies_that_no_leader_shows(spark, monkeypatch):
+    """Classes are whole even if no bucket's leaders are like the texts behind them."""
+    whole = near_dups.candidates
+    monkeypatch.setattr(near_dups, "candidates", lambda texts: whole(texts).limit(0))
+    rows = [(i, text(i // 2, 50) + " more" * (i % 2)) for i in range(60)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    found = {r.doc_id: r.class_id for r in near_dups.near_duplicates(docs).collect()}
+    assert found == {i: i - i % 2 for i, _ in rows}
+
+
 def test_mix_keeps_quotas_and_limits(spark):
     rows = [(i, f"s{min(i % 10, 3)}", text(i, 20 + i % 7)) for i in range(900)]
     docs = spark.createDataFrame(rows + [(None, None, None), (901, "empty", "")],
