@@ -1,9 +1,10 @@
 """Licence recognition by sentences and rules.
 
-Sentences of known licence texts and notices have identifiers. A text's sentences
-are normalised (lower case, words only) and looked up; the identifiers found, in
-order, are then matched against rules that spell each licence as a sequence of
-sentences. Longer rules come first, so a full licence isn't reported as its notice.
+Sentences of known licence texts and notices have identifiers. They are found by
+their words, whatever case, signs and line breaks stand between, from the start of a
+sentence or line to the end of one; the identifiers found, in order, are then matched
+against rules that spell each licence as a sequence of sentences. Longer rules come
+first, so a full licence isn't reported as its notice.
 """
 
 from __future__ import annotations
@@ -57,13 +58,9 @@ SENTENCES = {
     "gpl3-later": "you can redistribute it and/or modify it under the terms of the GNU General "
                   "Public License as published by the Free Software Foundation, either version 3 "
                   "of the License, or (at your option) any later version.",
-    "gpl-free-old": "This program is free software;",
     "gpl2-later": "you can redistribute it and/or modify it under the terms of the GNU General "
                   "Public License as published by the Free Software Foundation; either version 2 "
                   "of the License, or (at your option) any later version.",
-    "gpl2-terms": "you can redistribute it and/or modify it under the terms of the GNU General "
-                  "Public License as published by the Free Software Foundation;",
-    "gpl2-version": "either version 2 of the License, or (at your option) any later version.",
     "mpl-subject": "This Source Code Form is subject to the terms of the Mozilla Public License, "
                    "v. 2.0.",
     "unlicense": "This is free and unencumbered software released into the public domain.",
@@ -86,8 +83,7 @@ RULES = (
     ("BSD-2-Clause", ("bsd-grant", "bsd-source", "bsd-binary")),
     ("Apache-2.0", ("apache-header", "apache-use", "apache-copy")),
     ("GPL-3.0-or-later", ("gpl-free", "gpl3-later")),
-    ("GPL-2.0-or-later", ("gpl-free-old", "gpl2-terms", "gpl2-version")),
-    ("GPL-2.0-or-later", ("gpl-free-old", "gpl2-later")),
+    ("GPL-2.0-or-later", ("gpl-free", "gpl2-later")),
     ("MIT", ("mit-released",)), ("MIT", ("mit-licensed",)), ("MIT", ("mit-project",)),
     ("ISC", ("isc-grant",)), ("Apache-2.0", ("apache-line",)), ("Apache-2.0", ("apache-header",)),
     ("GPL-3.0-only", ("gpl3-line",)), ("GPL-2.0-only", ("gpl2-line",)),
@@ -97,37 +93,43 @@ RULES = (
     ("CC-BY-NC-SA-4.0", ("cc-by-nc-sa",)), ("CC-BY-NC-ND-4.0", ("cc-by-nc-nd",)),
 )
 
-SENTENCE = re.compile(r"\S(?:[^.!?:;]|[.!?:;](?!\s))*+[.!?:;]?")
 WORDS = re.compile(r"[^\W_]+")
 
+# Longer sentences come first, as some begin with a shorter one.
+NAMES = sorted(SENTENCES, key=lambda name: -len(WORDS.findall(SENTENCES[name])))
+KNOWN = re.compile(
+    r"(?<![^\W_])(?:" + "|".join("(" + r"[\W_]++".join(WORDS.findall(SENTENCES[name])) + ")"
+                                for name in NAMES)
+    + r")(?![^\W_])(?:[^\w\n]|_)*?(?:[.!?:;](?=\s|\Z)|(?=\n|\Z))", re.I)
 
-def normal(sentence: str) -> str:
-    """The words of a sentence in lower case."""
-    return " ".join(WORDS.findall(sentence.lower()))
+# Every known sentence has one of these in it; texts without them are not searched.
+HINTS = ("licens", "software", "copyright", "redistribut")
 
 
-KNOWN = {normal(s): name for name, s in SENTENCES.items()}
-LONGEST = 2 * max(map(len, SENTENCES.values()))
+def _begins(text: str, at: int) -> bool:
+    """Whether a sentence or a line begins at ``at``, signs before it aside."""
+    while at:
+        at -= 1
+        if text[at] == "\n" or text[at] in ".!?:;" and text[at + 1].isspace():
+            return True
+        if text[at].isalnum():
+            return False
+    return True
 
 
 def sentence_ids(text: str) -> list[tuple[str, int, int]]:
-    """The known sentences of a text: identifier, start and end. A sentence may
-    follow a heading without a stop, so it is also looked for from each line start;
-    what is longer than any known sentence is not."""
+    """The known sentences of a text: identifier, start and end. A sentence may follow
+    a heading without a stop, and end with its line instead of a stop."""
+    low = text.lower()
+    if not any(hint in low for hint in HINTS):
+        return []
     out = []
-    for match in SENTENCE.finditer(text):
-        start, end = match.span()
-        while True:
-            if end - start <= LONGEST:
-                name = KNOWN.get(normal(text[start:end]))
-                if name:
-                    out.append((name, start, end))
-                    break
-            line = text.find("\n", max(start, end - LONGEST), end)
-            if line < 0:
-                break
-            start = line + 1
-    # A line may also end without a stop, before the next sentence.
+    match = KNOWN.search(text)
+    while match:
+        begins = _begins(text, match.start())
+        if begins:
+            out.append((NAMES[match.lastindex - 1], *match.span()))
+        match = KNOWN.search(text, match.end() if begins else match.start() + 1)
     return out
 
 

@@ -240,6 +240,19 @@ def test_licence_rules():
     assert licences.licences("We licensed a song.") == licences.licences(None) == []
 
 
+@pytest.mark.parametrize("licence, rule", licences.RULES)
+def test_every_licence_rule_finds_its_own_text(licence, rule):
+    own = " ".join(licences.SENTENCES[name] for name in rule)
+    assert licences.licences(own) == [(licence, 0, len(own))]
+    assert licences.licences(f"# A tool\n# {own}\nimport os") == [(licence, 11, 11 + len(own))]
+    assert all(any(h in s.lower() for h in licences.HINTS) for s in licences.SENTENCES.values())
+
+
+def test_gpl_notices_with_either_sign():
+    old = licences.SENTENCES["gpl-free"][:-1] + "; " + licences.SENTENCES["gpl2-later"]
+    assert [x[0] for x in licences.licences(old)] == ["GPL-2.0-or-later"]
+
+
 def test_personal_data_patterns_match_their_definition():
     patterns = (("email", r"[A-Za-z0-9._%+-]+@[A-Za-z0-9-]+(\.[A-Za-z0-9-]+)+"),
                 ("ip", r"[0-9]+(\.[0-9]+)(\.[0-9]+)(\.[0-9]+)"),
