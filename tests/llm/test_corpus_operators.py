@@ -253,6 +253,14 @@ def test_gpl_notices_with_either_sign():
     assert [x[0] for x in licences.licences(old)] == ["GPL-2.0-or-later"]
 
 
+def test_licence_line_without_a_stop():
+    line = "Licensed under the Apache License, Version 2.0"
+    for more in ("\nimport os", "\r\n\r\nimport os. Then more", "", ".\nimport os"):
+        found = licences.licences(f"A tool\n{line}{more}")
+        assert [x[:2] for x in found] == [("Apache-2.0", 7)], more
+    assert licences.licences(line + " is what others use.") == []
+
+
 def test_personal_data_patterns_match_their_definition():
     patterns = (("email", r"[A-Za-z0-9._%+-]+@[A-Za-z0-9-]+(\.[A-Za-z0-9-]+)+"),
                 ("ip", r"[0-9]+(\.[0-9]+)(\.[0-9]+)(\.[0-9]+)"),
