@@ -31,13 +31,18 @@ NAMES = re.compile(r"""\b(?:class|id|role)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s"'>
 NAME_WORD = re.compile(r"[A-Z]?[a-z]+|[A-Z]+")
 WORD = re.compile(r"\w+")
 
-# Elements whose content is never text of the page.
-HIDDEN = {"script", "style", "noscript", "template", "head", "title", "svg", "iframe", "select",
-          "button", "textarea", "object", "canvas", "math"}
+# Elements whose content is never text of the page. A head is not among them: its end tag
+# may be left out, and all that can stand in it is hidden or empty.
+HIDDEN = {"script", "style", "noscript", "template", "title", "svg", "iframe", "select", "button",
+          "textarea", "object", "canvas", "annotation", "annotation-xml"}
 # Elements that run within a line of text; all others begin a new block.
 INLINE = {"a", "abbr", "acronym", "b", "bdi", "bdo", "big", "br", "cite", "code", "data", "del",
           "dfn", "em", "font", "i", "img", "ins", "kbd", "label", "mark", "q", "s", "samp", "small",
-          "span", "strike", "strong", "sub", "sup", "time", "tt", "u", "var", "wbr"}
+          "span", "strike", "strong", "sub", "sup", "time", "tt", "u", "var", "wbr",
+          "math", "semantics", "mrow", "mi", "mn", "mo", "ms", "mtext", "mspace", "mstyle",
+          "mpadded", "mphantom", "merror", "menclose", "maction", "mfrac", "msqrt", "mroot",
+          "msub", "msup", "msubsup", "munder", "mover", "munderover", "mmultiscripts",
+          "mprescripts", "mtable", "mtr", "mtd"}
 VOID = {"area", "base", "br", "col", "embed", "hr", "img", "input", "link", "meta", "param",
         "source", "track", "wbr"}
 
@@ -125,7 +130,7 @@ def blocks(page: str | None) -> list[Block]:
                     break
         if name == "a":
             in_link = 1
-        if name not in VOID and not tag[3].endswith("/"):
+        if name not in VOID and name != "head" and not tag[3].endswith("/"):
             names = " ".join(a or b or c for a, b, c in NAMES.findall(tag[3])) if tag[3] else ""
             stack.append((name, *(w.lower() for w in NAME_WORD.findall(names))))
     if not hidden and at < len(page):

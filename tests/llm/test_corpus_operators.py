@@ -285,3 +285,17 @@ def test_page_blocks():
     <article><h1>A &amp; B</h1><p>One<br>two <b>three</b><p>Four</article><!-- <p>no</p> -->"""
     assert [b.text for b in html_text.blocks(page)] == ["Menu", "A & B", "One two three", "Four"]
     assert html_text.blocks(None) == html_text.blocks("") == []
+
+
+def test_page_blocks_after_a_head_without_end_tag():
+    head = "<html><head><meta charset=utf-8><title>T</title><script>'<p>no'</script>"
+    whole = html_text.blocks(head + "</head><body><article><p>One</article>")
+    assert [b.text for b in whole] == ["One"]
+    assert html_text.blocks(head + "<body><article><p>One</article>") == whole
+    assert [b.text for b in html_text.blocks(head + "<article><p>One</article>")] == ["One"]
+
+
+def test_page_blocks_keep_formulas():
+    page = """<p>So <math><semantics><mrow><mi>x</mi><mo>=</mo><mn>2</mn></mrow>
+    <annotation encoding="application/x-tex">x=2</annotation></semantics></math> holds.</p>"""
+    assert " ".join(b.text for b in html_text.blocks(page)) == "So x=2 holds."
