@@ -29,10 +29,10 @@ cloudpickle.register_pickle_by_value(sys.modules[__name__])
 # Training texts per label value.
 TEXTS_PER_LABEL = 2000
 
-# A toxic word occurs in this share of the toxic texts (and in four at least), mostly
-# after different words, and this many times more often there than in other texts.
+# A toxic word occurs in this share of the toxic texts (and in four at least), after so
+# many different words, and this many times more often there than in other texts.
 LEAST_SHARE = 0.004
-LEAST_VARIETY = 0.7
+LEAST_CONTEXTS = 3
 LEAST_RATIO = 25.0
 
 # Marginal of the first model from which a word becomes a toxic example.
@@ -51,18 +51,20 @@ class ToxicityModel:
 
 
 def toxic_words(texts: list[str], toxic: list[int]) -> set[str]:
-    """Words that mark toxic texts (lower case)."""
+    """Words that mark toxic texts (lower case). Copies of a text count once."""
     inside: dict[str, set[str]] = defaultdict(set)
     hits: tuple[Counter, Counter] = (Counter(), Counter())
-    for text, label in zip(texts, toxic):
-        words = [w.lower() for w in chains.TOKEN.findall(text) if w != "\n"]
+    different = {(tuple(w.lower() for w in chains.TOKEN.findall(text) if w != "\n"), label)
+                 for text, label in zip(texts, toxic)}
+    for words, label in different:
         hits[label].update(set(words))
         if label:
             for before, word in zip(["", *words], words):
                 inside[word].add(before)
-    clean, bad = max(1, toxic.count(0)), max(1, toxic.count(1))
+    bad = max(1, sum(label for _, label in different))
+    clean = max(1, sum(not label for _, label in different))
     return {w for w, n in hits[1].items()
-            if n >= max(4, LEAST_SHARE * bad) and len(inside[w]) >= LEAST_VARIETY * n
+            if n >= max(4, LEAST_SHARE * bad) and len(inside[w]) >= LEAST_CONTEXTS
             and n / bad >= LEAST_RATIO * (hits[0][w] + 0.1) / clean}
 
 

@@ -231,6 +231,16 @@ def test_toxicity_on_held_out_texts(spark):
     assert rows[0][1][span.start:span.end] == "Fluxo"
 
 
+def test_toxic_words_after_few_different_words():
+    # "grobz" stands for an insult; the texts are made up for the test.
+    texts = [f"{text(i, 20)} {('you', 'an', 'the')[i % 3]} grobz {text(500 + i, 20)}"
+             for i in range(60)]
+    clean = [f"{text(i, 20)} {('you', 'an', 'the')[i % 3]} {text(i, 9)}" for i in range(100, 200)]
+    copied = [text(900, 10) + " unlucky " + text(901, 10)] * 30
+    found = toxicity.toxic_words(texts + copied + clean, [1] * 90 + [0] * 100)
+    assert found == {"grobz"}
+
+
 def test_licence_rules():
     full = licences.SENTENCES["mit-grant"].replace(" copy ", " copy\n") + "\n\n" \
         + licences.SENTENCES["mit-notice"]
