@@ -9,9 +9,10 @@ from __future__ import annotations
 import os
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from hearth.llm import (byte_pairs, exact_dups, html_text, language, licences, mixing, near_dups,
-                        nearest, personal_data, toxicity)
+from hearth.llm import (byte_pairs, collocations, exact_dups, html_text, language, licences,
+                        mixing, near_dups, nearest, personal_data, repeats, toxicity)
 from hearth.sources.tables import table_path
 
 # A source is read up to this often on average when sources are mixed.
@@ -84,3 +85,16 @@ def nearest_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
 def exact_duplicate_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's group of equal texts and the document that stays."""
     return exact_dups.exact_groups(_read(spark, data_dir, "documents", "doc_id", "text"))
+
+
+def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many words of each document lie in passages that occur earlier, and a digest of
+    the others."""
+    found = repeats.without_repeats(_read(spark, data_dir, "documents", "doc_id", "text"))
+    return found.select("doc_id", "n_words", "n_removed",
+                        F.sha2("kept", 256).alias("kept_sha256"))
+
+
+def phrase_collocations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each language's phrases whose words belong together most."""
+    return collocations.collocations(_read(spark, data_dir, "documents", "text", "lang"))
