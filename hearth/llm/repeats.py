@@ -230,7 +230,8 @@ def repeated_windows(docs: DataFrame, sketch: Sketch) -> DataFrame:
                                + place[runs].astype(np.uint64) * _B)
                 yield pa.RecordBatch.from_pydict({
                     "one": pa.array(np.concatenate([one[first], own_key]).view(np.int64)),
-                    "two": pa.array(np.concatenate([two[first], ~own_key]).view(np.int64)),
+                    "two": pa.array((np.concatenate([two[first], ~own_key]) >> np.uint64(32))
+                                    .astype(np.uint32).view(np.int32)),
                     "doc_id": ids.take(pa.array(owner[at])),
                     "print": prints.take(pa.array(owner[at])),
                     "start": pa.array(place[at].astype(np.int32)),
@@ -239,7 +240,7 @@ def repeated_windows(docs: DataFrame, sketch: Sketch) -> DataFrame:
 
     kind = docs.schema["doc_id"].dataType.simpleString()
     starts = docs.mapInArrow(
-        run, f"one long, two long, doc_id {kind}, print long, start int, length int")
+        run, f"one long, two int, doc_id {kind}, print long, start int, length int")
     earliest = Window.partitionBy("one", "two").orderBy(F.col("doc_id").asc_nulls_last(),
                                                         "print", "start")
     return (starts.withColumn("place", F.rank().over(earliest))
