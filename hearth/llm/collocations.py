@@ -43,7 +43,8 @@ UNDETERMINED = "und"
 
 # Shards: at least so many, and no more words in one than this on average.
 LEAST_SHARDS = 25
-SHARD_WORDS = 8_000_000
+SHARD_WORDS = 4_000_000
+HASHED_WORDS = 100_000  # at once
 
 CANDIDATE_BITS = 1 << 27
 BITS_PER_BUCKET = 1 << 15  # of Spark's bitmap functions
@@ -63,29 +64,34 @@ class Shard:
     stands between pieces."""
 
     def __init__(self, batches: Iterator[pa.RecordBatch]):
-        self.vocabulary: dict[bytes, int] = {b"\n": -1}
-        rows = defaultdict(list)
+        langs, coded = [], [_coded([])]
         for batch in batches:
+            own_langs = batch.column("lang").to_pylist()
             texts = batch.column("text").to_pylist()
-            langs = batch.column("lang").to_pylist()
             for part in slices(texts):
-                for lang in set(langs[part]):
-                    rows[lang].append(self._numbers(
-                        [t for t, own in zip(texts[part], langs[part]) if own == lang]))
-        self.rows = {lang: np.concatenate(own) for lang, own in rows.items()}
-        del self.vocabulary[b"\n"]
-        self.words = pa.array(self.vocabulary, pa.binary())
-        self.hashes = pd.util.hash_array(self.words.to_numpy(zero_copy_only=False),
-                                         categorize=False)
-
-    def _numbers(self, texts: list[str]) -> np.ndarray:
-        spaced = b"\n".join(t.encode() for t in texts).translate(_PLAIN).replace(b"\n", b" \n ")
-        found = pc.split_pattern(pa.array([spaced + b" \n"], pa.large_binary()), b" ").flatten()
-        coded = found.filter(pc.greater(pc.binary_length(found), 0)).dictionary_encode()
-        known = self.vocabulary
-        # The separator is in the table already, so the next word's number is one less.
-        numbers = [known.setdefault(w, len(known) - 1) for w in coded.dictionary.to_pylist()]
-        return np.array(numbers, np.int32)[coded.indices.to_numpy()]
+                for lang in set(own_langs[part]):
+                    langs.append(lang)
+                    coded.append(_coded([t for t, own in zip(texts[part], own_langs[part])
+                                         if own == lang]))
+        # One table of words for all; the first holds the separator alone, as number 0.
+        first, *coded = pa.chunked_array(coded).unify_dictionaries().chunks
+        self.words = first.dictionary
+        self.hashes = np.concatenate([
+            pd.util.hash_array(self.words[i:i + HASHED_WORDS].to_numpy(zero_copy_only=False),
+                               categorize=False)
+            for i in range(0, len(self.words), HASHED_WORDS)])
+        self.rows = {}
+        for lang in set(langs):
+            row = np.concatenate([c.indices.to_numpy() for c, own in zip(coded, langs)
+                                  if own == lang])
+            self.rows[lang] = np.where(row == 0, np.int32(-1), row)
+
+
+def _coded(texts: list[str]) -> pa.DictionaryArray:
+    """The words of ``texts`` one after the other, with line ends for the separators."""
+    spaced = b"\n".join(t.encode() for t in texts).translate(_PLAIN).replace(b"\n", b" \n ")
+    found = pc.split_pattern(pa.array([spaced + b" \n"], pa.binary()), b" ").flatten()
+    return found.filter(pc.greater(pc.binary_length(found), 0)).dictionary_encode()
 
 
 def mine(row: np.ndarray, word_hashes: np.ndarray, most_words: int,
@@ -94,8 +100,8 @@ def mine(row: np.ndarray, word_hashes: np.ndarray, most_words: int,
     """For each length: the length, where each kept phrase occurs first, its count and its
     hash. ``keep`` picks phrases by count and hash; longer phrases are only formed of
     kept ones."""
-    at = np.flatnonzero(row >= 0)
-    phrase = np.full(len(row) + 1, -1, np.int64)  # number of the kept phrase that starts here
+    at = np.flatnonzero(row >= 0).astype(np.int32)
+    phrase = np.full(len(row) + 1, -1, np.int32)  # number of the kept phrase that starts here
     phrase[at] = row[at]
     hashes = np.zeros(0, np.uint64)
     for length in range(1, most_words + 1):
@@ -103,17 +109,18 @@ def mine(row: np.ndarray, word_hashes: np.ndarray, most_words: int,
             number, distinct = pd.factorize(phrase[at])
         else:
             at = at[phrase[at + 1] >= 0]
-            number, distinct = pd.factorize(phrase[at] * len(hashes) + phrase[at + 1])
+            number, distinct = pd.factorize(phrase[at] * np.int64(len(hashes)) + phrase[at + 1])
         if not len(at):
             return
+        number = number.astype(np.int32)
         count = np.bincount(number)
-        first = np.empty(len(distinct), np.int64)
+        first = np.empty(len(distinct), np.int32)
         first[number[::-1]] = at[::-1]
         last_word = word_hashes[row[first + length - 1]]
         own = last_word if length == 1 else hashes[phrase[first]] * _B + last_word
         own = (own ^ (own >> np.uint64(31))) * _A
         kept = keep(count, own)
-        renumbered = np.where(kept, np.cumsum(kept) - 1, -1)
+        renumbered = np.where(kept, np.cumsum(kept) - 1, -1).astype(np.int32)
         phrase[:] = -1
         phrase[at] = renumbered[number]
         at = at[phrase[at] >= 0]
