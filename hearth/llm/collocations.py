@@ -1,20 +1,20 @@
 """Collocations: phrases whose words belong together, mined shard by shard.
 
-A phrase that occurs ``support`` times in a language has, in at least one shard, its share
-of that number: the shard's share of the language's words. So two passes find every
-frequent phrase with its exact count:
+A phrase that occurs ``support`` times must occur often enough in some shard: ``support``
+divided by the number of shards. So two passes find every frequent phrase with its count:
 
-1. Each shard is mined completely at its proportionally lower support, from single words
-   up; a phrase is only looked at when both phrases one word shorter are frequent there.
-   What any shard finds is a candidate.
-2. Each shard counts all candidates, and the counts are summed.
+1. Each shard is mined completely at that lower support, from single words up; a phrase is
+   only looked at when both phrases one word shorter are frequent there. The shard reports
+   what it finds with its counts. A phrase is a candidate if the reports, and the most that
+   the other shards can have kept to themselves, reach ``support`` together.
+2. Each shard counts the candidates that it did not report, which makes the sums whole.
 
-Candidates travel to the second pass as one bit each in a bitmap of fixed size. Phrases
-that meet a candidate's bit by chance are counted too and fall to the final support.
+The local support is at most ``MOST_LOCAL``, because shards that keep less to themselves
+leave fewer candidates. Candidates travel to the second pass as one bit each in a bitmap of
+fixed size; phrases that meet such a bit by chance fall to the final support.
 
-A shard is as large as a task's memory allows, since many small shards have a low local
-support and many candidates. Once there are more than ``support`` shards every phrase is a
-candidate: results stay the same, but the second pass then moves each shard's phrases.
+A shard is as large as a task's memory allows. With ``support`` shards or more the local
+support is one: every phrase is then reported once per shard, and one pass is enough.
 """
 
 from __future__ import annotations
@@ -45,6 +45,7 @@ UNDETERMINED = "und"
 LEAST_SHARDS = 25
 SHARD_WORDS = 4_000_000
 HASHED_WORDS = 100_000  # at once
+MOST_LOCAL = 2
 
 CANDIDATE_BITS = 1 << 27
 BITS_PER_BUCKET = 1 << 15  # of Spark's bitmap functions
@@ -94,6 +95,12 @@ def _coded(texts: list[str]) -> pa.DictionaryArray:
     return found.filter(pc.greater(pc.binary_length(found), 0)).dictionary_encode()
 
 
+def _extended(phrase: np.ndarray, word: np.ndarray) -> np.ndarray:
+    """Hashes of phrases with one word more."""
+    own = phrase * _B + word
+    return (own ^ (own >> np.uint64(31))) * _A
+
+
 def mine(row: np.ndarray, word_hashes: np.ndarray, most_words: int,
          keep: Callable[[np.ndarray, np.ndarray], np.ndarray]
          ) -> Iterator[tuple[int, np.ndarray, np.ndarray, np.ndarray]]:
@@ -117,8 +124,7 @@ def mine(row: np.ndarray, word_hashes: np.ndarray, most_words: int,
         first = np.empty(len(distinct), np.int32)
         first[number[::-1]] = at[::-1]
         last_word = word_hashes[row[first + length - 1]]
-        own = last_word if length == 1 else hashes[phrase[first]] * _B + last_word
-        own = (own ^ (own >> np.uint64(31))) * _A
+        own = _extended(np.uint64(0) if length == 1 else hashes[phrase[first]], last_word)
         kept = keep(count, own)
         renumbered = np.where(kept, np.cumsum(kept) - 1, -1).astype(np.int32)
         phrase[:] = -1
@@ -132,19 +138,43 @@ def _bit(hashes: np.ndarray) -> np.ndarray:
     return ((hashes >> np.uint64(20)) % np.uint64(CANDIDATE_BITS)).astype(np.int64)
 
 
-def _candidates(texts: DataFrame, totals: dict[str, int], support: int, most_words: int
-                ) -> np.ndarray:
-    """The bitmap of phrases that are frequent in at least one shard."""
+def _reports(texts: DataFrame, most_words: int, keep: Callable, report: Callable) -> DataFrame:
+    """``lang, phrase, words, count``: each shard's phrases that ``report`` picks by count
+    among those that ``keep`` goes on with."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         shard = Shard(batches)
         for lang, row in shard.rows.items():
-            own = np.count_nonzero(row >= 0)
-            least = -(-support * own // totals[lang]) if own else 1
-            for _, _, _, hashes in mine(row, shard.hashes, most_words,
-                                        lambda count, _, least=least: count >= least):
+            for length, first, count, _ in mine(row, shard.hashes, most_words, keep):
+                own = report(count)
+                words = [shard.words.take(pa.array(row[first[own] + i])).cast(pa.string())
+                         for i in range(length)]
+                yield pa.RecordBatch.from_pydict({
+                    "lang": pa.array([lang] * len(words[0]), pa.string()),
+                    "phrase": pc.binary_join_element_wise(*words, " "),
+                    "words": pa.array(np.full(len(words[0]), length, np.int32)),
+                    "count": pa.array(count[own].astype(np.int64))})
+
+    return texts.mapInArrow(run, "lang string, phrase string, words int, count long")
+
+
+def _bitmap(candidates: DataFrame) -> np.ndarray:
+    """One bit for each candidate, set where the hash of its words points to."""
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            if len(batch):
+                parts = pc.split_pattern(batch.column("phrase").cast(pa.binary()), b" ")
+                coded = parts.flatten().dictionary_encode()
+                known = pd.util.hash_array(coded.dictionary.to_numpy(zero_copy_only=False),
+                                           categorize=False)[coded.indices.to_numpy()]
+                start = parts.offsets.to_numpy()[:-1] - parts.offsets[0].as_py()
+                length = pc.list_value_length(parts).to_numpy()
+                hashes = np.zeros(len(batch), np.uint64)
+                for i in range(length.max()):
+                    on = length > i
+                    hashes[on] = _extended(hashes[on], known[start[on] + i])
                 yield pa.RecordBatch.from_pydict({"bit": pa.array(_bit(hashes) + 1)})
 
-    buckets = (texts.mapInArrow(run, "bit long")
+    buckets = (candidates.select("phrase").mapInArrow(run, "bit long")
                .groupBy(F.bitmap_bucket_number("bit").alias("bucket"))
                .agg(F.bitmap_construct_agg(F.bitmap_bit_position("bit")).alias("bits"))
                .toArrow())
@@ -164,31 +194,26 @@ def frequent_phrases(docs: DataFrame, support: int = SUPPORT, most_words: int =
         F.sum(F.regexp_count("text", F.lit(WORD)))).collect()}
     shards = max(LEAST_SHARDS, -(-sum(totals.values()) // SHARD_WORDS))
     texts = texts.coalesce(shards)
-    bitmap = Shared(docs.sparkSession.sparkContext,
-                    _candidates(texts, totals, support, most_words))
-
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        shard = Shard(batches)
-        bits = bitmap.value
+    least = min(MOST_LOCAL, 1 + (support - 1) // shards)
+
+    phrase = ["lang", "phrase", "words"]
+    hidden = (shards - F.count(F.lit(1))) * (least - 1)
+    found = (_reports(texts, most_words, lambda count, _: count >= least,
+                      lambda count: count >= least)
+             .groupBy(*phrase).agg(F.sum("count").alias("count"), hidden.alias("hidden"))
+             .where(F.col("count") + F.col("hidden") >= support).drop("hidden"))
+    if least > 1:
+        found = materialize(found)
+        bitmap = Shared(docs.sparkSession.sparkContext, _bitmap(found))
 
         def candidate(_: np.ndarray, hashes: np.ndarray) -> np.ndarray:
             bit = _bit(hashes)
-            return (bits[bit >> 3] >> (bit & 7).astype(np.uint8) & 1).astype(bool)
-
-        for lang, row in shard.rows.items():
-            for length, first, count, _ in mine(row, shard.hashes, most_words, candidate):
-                words = [shard.words.take(pa.array(row[first + i])).cast(pa.string())
-                         for i in range(length)]
-                yield pa.RecordBatch.from_pydict({
-                    "lang": pa.array([lang] * len(first), pa.string()),
-                    "phrase": pc.binary_join_element_wise(*words, " "),
-                    "words": pa.array(np.full(len(first), length, np.int32)),
-                    "count": pa.array(count.astype(np.int64))})
+            return (bitmap.value[bit >> 3] >> (bit & 7).astype(np.uint8) & 1).astype(bool)
 
-    counted = (texts.mapInArrow(run, "lang string, phrase string, words int, count long")
-               .groupBy("lang", "phrase", "words").agg(F.sum("count").alias("count"))
-               .where(F.col("count") >= support))
-    return counted, totals
+        rest = _reports(texts, most_words, candidate, lambda count: count < least)
+        found = (found.unionByName(rest).groupBy(*phrase).agg(F.sum("count").alias("count"))
+                 .where(F.col("count") >= support))
+    return found, totals
 
 
 def score() -> Column:

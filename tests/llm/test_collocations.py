@@ -6,6 +6,7 @@ import random
 import re
 from collections import Counter, defaultdict
 
+import pytest
 from pyspark.sql import functions as F
 
 from hearth.llm import collocations
@@ -38,7 +39,9 @@ def brute(rows, support, most_words=5, first=2000):
     return sorted(found)
 
 
-def test_collocations_match_brute_force(spark):
+@pytest.mark.parametrize("shards", [2, 5, 25])
+def test_collocations_match_brute_force(spark, monkeypatch, shards):
+    monkeypatch.setattr(collocations, "LEAST_SHARDS", shards)
     rng = random.Random(6)
     small = "the of and a to Zürich été x-y don't 北京 \x1c".split(" ")
     rows = [(None, "en"), ("", None), ("... !", "en"), ("The\tOF the. of THE\x0bof", "en"),
