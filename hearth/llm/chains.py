@@ -31,7 +31,7 @@ CHAIN_WORDS = 256
 NGRAM = 5
 
 # Words whose emissions a worker remembers between batches.
-REMEMBERED_WORDS = 400_000
+REMEMBERED_WORDS = 200_000
 
 _MIX = np.uint64(0x9E3779B97F4A7C15)
 _PRIME = np.uint64(0x100000001B3)

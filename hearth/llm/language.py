@@ -82,7 +82,8 @@ def predict(model: chains.WordChains, texts: list[str | None]) -> tuple[list[str
         words = expected.sum(1)
         best = expected.argmax(1)
         for i, b in enumerate(best):
-            known = words[i] > 1e-6
+            # Number signs like "²" count as words above, but aren't letters.
+            known = words[i] > 1e-6 and any(map(str.isalpha, filled[part.start + i]))
             names.append(model.labels[b] if known else UNDETERMINED)
             scores.append(float(min(1.0, expected[i, b] / words[i])) if known else 0.0)
     return names, scores

@@ -39,7 +39,7 @@ BANDS = 26
 ROWS = 5
 COORDINATES = BANDS * ROWS
 
-REMEMBERED_WORDS = 500_000
+REMEMBERED_WORDS = 150_000
 REMEMBERED_SHINGLES = 2_000_000
 
 # Texts whose shingles are counted to tell common from rare ones, and how many of the
@@ -238,28 +238,34 @@ def rare_shingles(texts: DataFrame, docs: DataFrame, similarity: float) -> DataF
 
 def remaining_candidates(rare: DataFrame, classes: DataFrame, similarity: float) -> DataFrame:
     """All pairs ``a < b`` of different classes that can reach ``similarity``, by their
-    ``rare`` shingles: enough of these are common, and enough others follow."""
-    rare = rare.join(classes.select("doc_id", "class_id"), "doc_id")
+    ``rare`` shingles.
+
+    All shingles that two texts have in common lie behind the first common one, so enough
+    must follow it in both. The text with fewer shingles therefore needs only those that
+    ``2 * s / (1 + s)`` of its shingles follow, which leaves out most of a passage that
+    many texts share."""
+    rare = rare.join(classes.select("doc_id", "class_id"), "doc_id") \
+        .withColumn("early", F.col("behind") >= 2 * similarity / (1 + similarity) * F.col("n") - 1e-6)
     # Most texts under a shingle can be of one class; they only meet the others.
-    main = (rare.groupBy("shingle", "class_id").count().groupBy("shingle")
-            .agg(F.max(F.struct("count", "class_id")).alias("most"),
-                 F.count(F.lit(1)).alias("classes"))
-            .where(F.col("classes") > 1).select("shingle", F.col("most.class_id").alias("main")))
+    main = (rare.groupBy("shingle", "class_id").agg(F.count(F.lit(1)).alias("count"),
+                                                    F.max("early").alias("early"))
+            .groupBy("shingle").agg(F.max(F.struct("count", "class_id")).alias("most"),
+                                    F.count(F.lit(1)).alias("classes"), F.max("early").alias("any"))
+            .where((F.col("classes") > 1) & F.col("any"))
+            .select("shingle", F.col("most.class_id").alias("main")))
     rare = materialize(rare.join(main, "shingle"))
     least = F.lit(similarity / (1 + similarity)) * (F.col("x.n") + F.col("y.n")) - 1e-6
-    others = F.ceil(F.lit(similarity) * F.greatest("x.n", "y.n") - 1e-9) - 1
+    shorter = F.when(F.col("x.n") < F.col("y.n"), F.col("x.early")) \
+        .when(F.col("x.n") > F.col("y.n"), F.col("y.early")) \
+        .otherwise(F.col("x.early") & F.col("y.early"))
     return (rare.where(F.col("class_id") != F.col("main")).alias("x")
             .join(rare.alias("y"), (F.col("x.shingle") == F.col("y.shingle"))
                   & (F.col("x.class_id") != F.col("y.class_id"))
                   & ((F.col("y.class_id") == F.col("y.main"))
                      | (F.col("x.doc_id") < F.col("y.doc_id")))
-                  & (F.least("x.n", "y.n") >= least))
-            .groupBy(F.least("x.doc_id", "y.doc_id").alias("a"),
-                     F.greatest("x.doc_id", "y.doc_id").alias("b"))
-            .agg(F.count(F.lit(1)).alias("common"), F.max(least - others).alias("needed"),
-                 F.max(F.least("x.behind", "y.behind") - least).alias("spare"))
-            .where((F.col("common") >= F.col("needed")) & (F.col("spare") >= 0))
-            .select("a", "b"))
+                  & shorter & (F.least("x.behind", "y.behind") >= least))
+            .select(F.least("x.doc_id", "y.doc_id").alias("a"),
+                    F.greatest("x.doc_id", "y.doc_id").alias("b")).distinct())
 
 
 def similar(pairs: DataFrame, docs: DataFrame, similarity: float) -> DataFrame:

@@ -309,3 +309,22 @@ def test_page_blocks_keep_formulas():
     page = """<p>So <math><semantics><mrow><mi>x</mi><mo>=</mo><mn>2</mn></mrow>
     <annotation encoding="application/x-tex">x=2</annotation></semantics></math> holds.</p>"""
     assert " ".join(b.text for b in html_text.blocks(page)) == "So x=2 holds."
+
+
+def test_a_shared_passage_makes_few_pairs_to_compare(spark):
+    """400 texts share two thirds of their words, and 20 of them have a near copy: the
+    join on rare shingles finds these without pairing all others."""
+    shared = text(1, 60).split()
+    bodies = [" ".join(shared + text(3000 + i, 30).split()) for i in range(400)]
+    bodies += [b.rsplit(" ", 2)[0] for b in bodies[:20]]
+    docs = spark.createDataFrame(list(enumerate(bodies)), "doc_id long, text string")
+    classes = near_dups.sketch(docs).select("doc_id", "bands", F.col("doc_id").alias("class_id"))
+    rare = near_dups.rare_shingles(classes, docs, 0.8)
+    pairs = {tuple(r) for r in near_dups.remaining_candidates(rare, classes, 0.8).collect()}
+    assert {(i, 400 + i) for i in range(20)} <= pairs
+    assert len(pairs) < 100
+
+
+def test_number_signs_are_not_letters(spark):
+    model = chains.train([(["the", "cat"], [0, 0]), (["le", "chat"], [1, 1])], ["en", "fr"])
+    assert language.predict(model, ["½ ²", None, "the ²"])[0] == ["und", "und", "en"]
