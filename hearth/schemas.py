@@ -47,11 +47,20 @@ FETCH_LOG = T.StructType([
     T.StructField("elapsed_ms", T.IntegerType()),
 ])
 
+SITE_RESPONSES = T.StructType([
+    T.StructField("crawl_id", T.LongType()),
+    T.StructField("url", T.StringType()),
+    T.StructField("http_status", T.IntegerType()),
+    T.StructField("error", T.StringType()),
+    T.StructField("html", T.StringType()),
+])
+
 TABLES = {
     "markets": MARKETS,
     "crawl_runs": CRAWL_RUNS,
     "search_pages": SEARCH_PAGES,
     "fetch_log": FETCH_LOG,
+    "site_responses": SITE_RESPONSES,
 }
 
 # Key of a stored page: rows equal on it are identical copies.

@@ -39,6 +39,12 @@ def _fs_path(spark: SparkSession, path: str):
     return hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), hpath
 
 
+def path_exists(spark: SparkSession, pattern: str) -> bool:
+    """Whether anything matches ``pattern``, a path that may hold wildcards."""
+    fs, hpath = _fs_path(spark, pattern)
+    return bool(fs.globStatus(hpath))
+
+
 def _read_existing(spark: SparkSession, path: str) -> DataFrame | None:
     fs, hpath = _fs_path(spark, path)
     if not fs.exists(hpath):

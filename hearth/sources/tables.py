@@ -44,7 +44,7 @@ def table_path(data_dir: str, name: str) -> str:
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """Read one of the crawl tables (``markets``, ``crawl_runs``,
-    ``search_pages``, ``fetch_log``) from ``data_dir``."""
+    ``search_pages``, ``fetch_log``, ``site_responses``) from ``data_dir``."""
     return read_checked(spark, table_path(data_dir, name), schemas.TABLES[name], name)
 
 
@@ -62,3 +62,7 @@ def read_search_pages(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def read_fetch_log(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "fetch_log")
+
+
+def read_site_responses(spark: SparkSession, data_dir: str) -> DataFrame:
+    return read_table(spark, data_dir, "site_responses")
