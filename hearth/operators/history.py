@@ -28,22 +28,24 @@ def _merge_log(log_path: str, obs: DataFrame, cols: list[str], buckets: int) ->
 
 def history_from_observations(obs: DataFrame) -> DataFrame:
     """One row per unbroken (price_usd, status) version of each listing:
-    ``valid_from`` where it starts, ``valid_to`` where the next starts (null
-    for the current version). Null equals null; repeats never start one.
+    ``valid_from``, ``url``, ``pos`` and ``crawl_id`` of the observation where it
+    starts, ``valid_to`` where the next starts (null for the current version). Null
+    equals null; repeats never start one. A version replaced at the same instant stays.
 
     Observations are compared with their predecessor in hour slices
     (:func:`sliced_lag`); only version starts - few per listing - are then
     ordered per listing to link each to the next."""
-    paired = sliced_lag(obs, ["listing_id"], "fetched_at", ["url", "pos"],
+    paired = sliced_lag(obs, ["listing_id"], "fetched_at", ["url", "pos", "crawl_id"],
                         ["price_usd", "status"])
     prev = F.col("_prev")
     starts = paired.where(prev.isNull()
                           | ~F.col("price_usd").eqNullSafe(prev["price_usd"])
                           | ~F.col("status").eqNullSafe(prev["status"]))
-    versions = Window.partitionBy("listing_id").orderBy("fetched_at", "url", "pos")
+    versions = Window.partitionBy("listing_id").orderBy("fetched_at", "url", "pos", "crawl_id")
     return starts.select("listing_id", "price_usd", "status",
                          F.col("fetched_at").alias("valid_from"),
-                         F.lead("fetched_at").over(versions).alias("valid_to"))
+                         F.lead("fetched_at").over(versions).alias("valid_to"),
+                         "url", "pos", "crawl_id")
 
 
 def merge_history(target: str, obs: DataFrame, buckets: int = DEFAULT_BUCKETS) -> DataFrame:

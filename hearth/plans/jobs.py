@@ -18,11 +18,13 @@ from pyspark.sql import functions as F
 
 from hearth import schemas
 from hearth.functions.urls import url_host
+from hearth.operators import comparables as CO
 from hearth.operators import extract as X
 from hearth.operators import fetchlog as FL
 from hearth.operators import frontier as FR
 from hearth.operators import listings as L
 from hearth.operators import pages as P
+from hearth.operators import pricing as PR
 from hearth.operators import quality as Q
 from hearth.operators import reports as R
 from hearth.operators.cards import card_fields
@@ -483,6 +485,28 @@ def validate_pages(spark: SparkSession, data_dir: str, out_dir: str | None = Non
     return spark.read.parquet(f"{out}/quarantine")
 
 
+def validate_listings(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Check the listings of both routes before they are loaded: those without an id or an
+    address, or shown further up on their page, are set apart with their issues.
+
+    Both parts have one schema and are written in one pass, to ``listings/part=clean`` and
+    ``listings/part=quarantine``. The counts per issue are logged. Returns the quarantine."""
+    out = out_dir or fresh_dir(spark, "validate_listings")
+    archive_listings(spark, data_dir).select(*LISTING_COLS) \
+        .write.mode("overwrite").parquet(f"{out}/_extracted")
+    found = spark.read.parquet(f"{out}/_extracted")  # typed twice, extracted once
+    candidates = L.listing_fields(found).withColumn("route", F.lit(X.ROUTE_JSON)).unionByName(
+        card_fields(found).withColumn("route", F.lit(X.ROUTE_CARDS)), allowMissingColumns=True)
+    part = F.when(F.size("issues") == 0, "clean").otherwise("quarantine")
+    Q.validate_listings(candidates).withColumn("part", part) \
+        .write.mode("overwrite").partitionBy("part").parquet(f"{out}/listings")
+    quarantine = spark.read.parquet(f"{out}/listings").where(F.col("part") == "quarantine")
+    issues = quarantine.select(F.explode("issues").alias("issue")).groupBy("issue").count()
+    for row in issues.collect():  # one row per kind of issue
+        log.info("validate_listings: %s = %d", row["issue"], row["count"])
+    return quarantine.select(*schemas.ITEM_KEY, "route", "listing_id", "issues")
+
+
 def validate_markets(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Quarantine seed rows with missing, untrimmed or repeated values; write
     the accepted list (``accepted/``) and the quarantine (``quarantine/``)."""
@@ -582,3 +606,27 @@ def crawl_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
     looked = A.lookup_results(f, extracted_pages(spark, data_dir).drop("items"))
     per_crawl = looked.groupBy("crawl_id").agg(F.sum("n_items").alias("listings"))
     return FL.crawl_coverage(crawl_runs, f, T.read_fetch_log(spark, data_dir), pages, per_crawl)
+
+
+# ---------------------------------------------------------------- judging prices
+
+def comparable_listings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For each listing the nearest similar ones and their asking prices."""
+    return CO.comparable_listings(archive_observations(spark, data_dir))
+
+
+def price_estimates(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Each listing's price as other listings' prices and fields tell it. Stores the model
+    (``model/``, ``market_levels/``) and its error beside that of the market medians
+    (``errors/``)."""
+    out = out_dir or fresh_dir(spark, "price_estimates")
+    listings = materialize(PR.priced_listings(archive_observations(spark, data_dir)))
+    for table, name in zip(PR.fit(listings), ("model", "market_levels")):
+        table.write.mode("overwrite").parquet(f"{out}/{name}")
+    PR.estimate(listings, spark.read.parquet(f"{out}/model"),
+                spark.read.parquet(f"{out}/market_levels")) \
+        .write.mode("overwrite").parquet(f"{out}/estimates")
+    estimates = spark.read.parquet(f"{out}/estimates")
+    PR.estimate_errors(estimates).write.mode("overwrite").parquet(f"{out}/errors")
+    log.info("price_estimates: %s", spark.read.parquet(f"{out}/errors").first())
+    return estimates

@@ -246,18 +246,19 @@ def test_days_on_market(spark, case):
 def test_listing_history_versions(spark, case, scratch):
     d, obs, _ = case
     rows = []
-    for lid, g in obs.sort_values(["fetched_at", "url", "pos"]).groupby("listing_id"):
+    for lid, g in obs.sort_values(["fetched_at", "url", "pos", "crawl_id"]).groupby("listing_id"):
         versions, prev = [], None
         for r in g.itertuples():
             cur = (None if pd.isna(r.price_usd) else r.price_usd, r.status)
             if prev is None or cur != prev:
-                versions.append([lid, r.price_usd, r.status, r.fetched_at])
+                versions.append([lid, r.price_usd, r.status, r.fetched_at, r.url, r.pos, r.crawl_id])
             prev = cur
         for i, v in enumerate(versions):
             rows.append((*v, versions[i + 1][3] if i + 1 < len(versions) else None))
     want = Rows(tuple(norm(x) for x in r) for r in rows)
     got = _spark(jobs.listing_history(spark, d, target=f"{scratch}/h"),
-                 ["listing_id", "price_usd", "status", "valid_from", "valid_to"])
+                 ["listing_id", "price_usd", "status", "valid_from", "url", "pos", "crawl_id",
+                  "valid_to"])
     assert got == want
 
 
