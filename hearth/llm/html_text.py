@@ -22,10 +22,14 @@ from pyspark.sql import functions as F
 
 from hearth.llm import lstm
 from hearth.llm.tasks import Shared, extended
+from hearth.llm.training import sample_texts
 
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
-TOKEN = re.compile(r"""<!--.*?(?:-->|\Z)|<(/?)([a-zA-Z][^\s/>]*)((?:[^>"']|"[^"]*"|'[^']*')*+)>"""
+# A comment or a tag. A quote opens a value only after an equals sign; a stray one is part of
+# the tag.
+TOKEN = re.compile(r"""<!--(?:-?>|.*?(?:--!?>|\Z))|<(/?)([a-zA-Z][^\s/>]*)"""
+                   r"""((?:[^>=]++|=(?:\s*+(?:"[^"]*+"|'[^']*+'|[^\s>"'][^\s>]*+))?+)*+)>"""
                    r"""|<[!?/][^>]*>""", re.S)
 NAMES = re.compile(r"""\b(?:class|id|role)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s"'>]+))""", re.I)
 NAME_WORD = re.compile(r"[A-Z]?[a-z]+|[A-Z]+")
@@ -34,7 +38,9 @@ WORD = re.compile(r"\w+")
 # Elements whose content is never text of the page. A head is not among them: its end tag
 # may be left out, and all that can stand in it is hidden or empty.
 HIDDEN = {"script", "style", "noscript", "template", "title", "svg", "iframe", "select", "button",
-          "textarea", "object", "canvas", "annotation", "annotation-xml"}
+          "textarea", "object", "canvas", "annotation", "annotation-xml", "noembed", "noframes"}
+# Those whose content is plain text up to their end tag, whatever it looks like.
+RAW_TEXT = {"script", "style", "title", "textarea", "iframe", "noembed", "noframes"}
 # Elements that run within a line of text; all others begin a new block.
 INLINE = {"a", "abbr", "acronym", "b", "bdi", "bdo", "big", "br", "cite", "code", "data", "del",
           "dfn", "em", "font", "i", "img", "ins", "kbd", "label", "mark", "q", "s", "samp", "small",
@@ -50,8 +56,9 @@ PATH_BUCKETS = 2048
 WORD_BUCKETS = 1024
 UNITS = 16
 
-# Pages that the model learns from.
+# Pages that the model learns from, and their largest number of characters.
 TRAINING_PAGES = 300
+LONGEST_PAGE = 100_000
 
 # Names that page authors give to parts beside the main text, and to the main text.
 ASIDE_NAMES = """nav menu navbar breadcrumb header banner masthead topbar footer bottom copyright
@@ -62,6 +69,23 @@ comment comments reply replies respond disqus discussion pagination pager toolba
 MAIN_NAMES = """article content main post entry story text body article-body post-content
 entry-content main-content page-content""".split()
 
+# Pages to learn from beside those of the table, which may mark none. Made up.
+BUILT_IN_PAGES = ["""<body><nav><a href=/>Home</a> <a href=/a>News</a> <a href=/b>Sport</a></nav>
+<article><h1>Ferry line reopens</h1><p>After two winters of repairs the ferry across the sound runs
+again. The first boat left at dawn with forty passengers.<p>The harbour office expects twice as many
+by summer, when the school on the far shore opens.</article>
+<aside><h3>Most read</h3><ul><li><a href=/c>Bridge tolls rise</a><li><a href=/d>Storm warning</a></ul>
+</aside><footer>Copyright. All rights reserved. <a href=/t>Terms</a></footer></body>""",
+                  """<body><header>Kitchen notes</header><div class=cookie>We use cookies.</div>
+<main><h2>Bean soup</h2><p>Soak the beans overnight.</p><ul><li>500 g of beans<li>two onions</ul>
+<p>Boil them slowly for two hours, then add salt, oil and a little vinegar to taste.</p>
+<div class=comments><p>Lovely recipe, thanks!</p><p>Mine needed three hours.</p></div></main>
+<form>Subscribe to our newsletter</form><footer>Contact Privacy</footer></body>""",
+                  """<body><div class=banner>Sale: half price today only</div>
+<article><p>The committee met on Tuesday to discuss the budget.</p><blockquote>We can't spend what we
+don't have, said the treasurer.</blockquote><p>A vote is due next month.</p></article>
+<div class=related>You may also like</div><div class=share>Share this page</div></body>"""]
+
 
 @dataclass
 class Block:
@@ -92,12 +116,15 @@ def blocks(page: str | None) -> list[Block]:
         parts.clear()
         links = 0
 
-    for tag in TOKEN.finditer(page):
+    while tag := TOKEN.search(page, at):
         if not hidden and tag.start() > at:
             parts.append(page[at:tag.start()])
             links += (tag.start() - at) * bool(in_link)
         at = tag.end()
         name = (tag[2] or "").lower()
+        if name in RAW_TEXT and not tag[1]:
+            end = re.compile(rf"</{name}(?=[\s/>])", re.I).search(page, at)
+            at = end.start() if end else len(page)
         if not name or hidden and not (tag[1] and name == hidden):
             continue
         if tag[1]:
@@ -113,7 +140,7 @@ def blocks(page: str | None) -> list[Block]:
                     del stack[i:]
                     break
             continue
-        if name in HIDDEN and not tag[3].endswith("/"):
+        if name in HIDDEN and (name in RAW_TEXT or not tag[3].endswith("/")):
             close()
             hidden = name
             continue
@@ -268,7 +295,7 @@ def _rearranged(page: list[Block], main: list[bool], rng: np.random.Generator
 
 
 def train(pages: list[str], epochs: int = 12, seed: int = 3) -> BlockLabeller:
-    """Learn from pages that mark their main text."""
+    """Learn from ``pages`` that mark their main text, and from the built-in ones."""
     rng = np.random.default_rng(seed)
     width = 8 * UNITS
 
@@ -278,10 +305,12 @@ def train(pages: list[str], epochs: int = 12, seed: int = 3) -> BlockLabeller:
     model = BlockLabeller({"features": start(PATH_BUCKETS + WORD_BUCKETS, width),
                            "dense": start(4, width), "ahead": start(UNITS, 4 * UNITS),
                            "back": start(UNITS, 4 * UNITS), "out": start(2 * UNITS + 1)})
-    read = [(b, m) for b in map(blocks, pages) if b and (m := _marked(b))]
+    read = [(b, m) for b in map(blocks, [*pages, *BUILT_IN_PAGES])
+            if b and (m := _marked(b))]
     adam = lstm.Adam(model.weights, 0.01)
-    for _ in range(epochs if read else 0):
-        order = rng.permutation(len(read))
+    for _ in range(epochs):
+        # Few pages are read several times, each time rearranged in another way.
+        order = np.resize(rng.permutation(len(read)), max(len(read), TRAINING_PAGES))
         for at in range(0, len(order), 30):
             batch = [(read[i][0], [float(m) for m in read[i][1]]) if rng.random() < 0.3
                      else _rearranged(*read[i], rng) for i in order[at:at + 30]]
@@ -336,9 +365,7 @@ def extract(pages: DataFrame, model: BlockLabeller) -> DataFrame:
 def page_texts(pages: DataFrame) -> DataFrame:
     """``page_id, url, text, n_chars`` of every page, by a model that learns from
     ``TRAINING_PAGES`` of them that mark their main text."""
-    marked = pages.where(F.lower("html").rlike("<(article|main)[\\s>]")
-                         & (F.length("html") < 100_000))
-    sample = marked.select("html", F.xxhash64("html").alias("turn")) \
-        .orderBy("turn", "html").limit(TRAINING_PAGES).collect()
-    found = extract(pages.select("page_id", "url", "html"), train([r.html for r in sample]))
+    marked = pages.where(F.lower("html").rlike("<(article|main)[\\s>]"))
+    sample = sample_texts(marked, "html", TRAINING_PAGES, LONGEST_PAGE)
+    found = extract(pages.select("page_id", "url", "html"), train(sample))
     return found.withColumn("n_chars", F.length("text").cast("long"))

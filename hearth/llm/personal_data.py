@@ -23,7 +23,7 @@ from pyspark.sql import functions as F
 from hearth.llm import lstm
 from hearth.llm.tasks import Shared, extended, slices
 from hearth.llm.chains import forward_backward
-from hearth.llm.training import LONGEST_EXAMPLE
+from hearth.llm.training import sample_texts
 
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
@@ -343,12 +343,10 @@ def detect(docs: DataFrame, model: CharacterTagger) -> DataFrame:
 
 
 def fit(docs: DataFrame, texts: int = 6000) -> CharacterTagger:
-    """Learn from about ``texts`` texts of ``docs`` that hold a digit or an @, with
+    """Learn from ``texts`` different texts of ``docs`` that hold a digit or an @, with
     the regular spans as labels; the texts are at most 20,000 characters long."""
-    rows = docs.where((F.length("text") <= LONGEST_EXAMPLE) & F.col("text").rlike("@|[0-9]{4}")) \
-        .select("text", F.xxhash64("text").alias("turn"))
-    sample = rows.orderBy("turn", "text").limit(texts).collect()
-    return train(examples([r.text for r in sample]))
+    return train(examples(sample_texts(docs.where(F.col("text").rlike("@|[0-9]{4}")), "text",
+                                       texts)))
 
 
 def document_spans(docs: DataFrame) -> DataFrame:

@@ -32,3 +32,19 @@ def sample_per_label(rows: DataFrame, label: str, per_label: int, key: str = "do
         share = F.when(F.col(label) == F.lit(value), per_label / max(count, 1)).otherwise(share)
     spot = F.pmod(F.xxhash64(F.lit("sample"), F.col(key)), F.lit(1 << 30)) / float(1 << 30)
     return rows.where(spot < share).limit(2 * per_label * max(len(counts), 1))
+
+
+def sample_texts(rows: DataFrame, column: str, many: int, longest: int = LONGEST_EXAMPLE
+                 ) -> list[str]:
+    """``many`` different texts of ``column`` (all, if fewer), none longer than ``longest``
+    characters: those with the smallest hashes.
+
+    The hashes are picked first, so tasks send the driver no texts but those of the sample.
+    """
+    found = rows.where(F.length(column) <= longest) \
+        .select(F.col(column).alias("text"), F.xxhash64(column).alias("turn"))
+    last = [r[0] for r in found.select("turn").distinct().orderBy("turn").limit(many).collect()]
+    if not last:
+        return []
+    picked = found.where(F.col("turn") <= last[-1]).groupBy("turn").agg(F.min("text"))
+    return [text for _, text in sorted(map(tuple, picked.collect()))]

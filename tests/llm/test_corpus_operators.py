@@ -328,3 +328,34 @@ def test_a_shared_passage_makes_few_pairs_to_compare(spark):
 def test_number_signs_are_not_letters(spark):
     model = chains.train([(["the", "cat"], [0, 0]), (["le", "chat"], [1, 1])], ["en", "fr"])
     assert language.predict(model, ["½ ²", None, "the ²"])[0] == ["und", "und", "en"]
+
+
+@pytest.mark.parametrize("page", [
+    "<script>for(i=0;i<n;i++)go()</script><article><p>One</article>",
+    "<script>x = '<!--'</script><article><p>One</article>",
+    "<style>a:before{content:'<b'}</style><TITLE>a <b</TITLE ><article><p>One</article>",
+    "<textarea><article></textarea><p title=it's>One</p>",
+    """<p class="a"">One</p>""",
+    """<p title='a>b' data-x = "c>d" hidden=no>One</p>""",
+    "<!--><p>One</p>",
+    "<svg><style>p>a</style></svg><p>One</p><script>var unclosed = '<p>no</p>'",
+])
+def test_page_blocks_of_scripts_and_broken_tags(page):
+    assert [b.text for b in html_text.blocks(page)] == ["One"]
+
+
+def test_page_texts_without_pages_to_learn_from(spark):
+    """Pages made up for the test; none has an article or main element."""
+    def page(body: str) -> str:
+        return (f"<nav class=menu><a href=/>Home</a></nav><div class=content>{body}</div>"
+                "<div class=comments><p>Nice post</p></div><div class=footer>Copyright</div>")
+    rows = [(1, "a", page("<p>The river rose again.</p><p>Two roads are closed &amp; wet.</p>")),
+            (2, "b", None), (3, "c", ""), (4, "d", page("<p>" + "Rain fell. " * 5000 + "</p>"))]
+    pages = spark.createDataFrame(rows * 2, "page_id long, url string, html string")
+    found = html_text.page_texts(pages).collect()
+    texts = {r["page_id"]: r["text"] for r in found}
+    assert len(found) == 8
+    assert texts == {1: "The river rose again.\n\nTwo roads are closed & wet.", 2: "", 3: "",
+                     4: ("Rain fell. " * 5000).strip()}
+    assert all(r["n_chars"] == len(r["text"]) for r in found)
+    assert html_text.page_texts(pages.limit(0)).count() == 0
