@@ -79,6 +79,11 @@ def standard_json(payload: Column) -> Column:
     return F.when(payload.rlike("NaN|Infinity"), cleaned).otherwise(payload)
 
 
+def listing_id(payload: Column) -> Column:
+    """The id alone of a listing's JSON text; equals the column ``listing_id``."""
+    return json_integer(F.variant_get(F.try_parse_json(standard_json(payload)), "$.id", "variant"))
+
+
 def with_listing_fields(df: DataFrame, payload: str = "payload") -> DataFrame:
     """``df`` with the typed listing columns, read from its JSON ``payload``.
 

@@ -24,9 +24,12 @@ from hearth.operators import fetchlog as FL
 from hearth.operators import frontier as FR
 from hearth.operators import listings as L
 from hearth.operators import pages as P
+from hearth.operators import price_index as PI
 from hearth.operators import pricing as PR
 from hearth.operators import quality as Q
+from hearth.operators import recrawl as RC
 from hearth.operators import reports as R
+from hearth.operators import survival as SV
 from hearth.operators.cards import card_fields
 from hearth.operators.entities import listing_entity_groups as entity_groups
 from hearth.operators.history import merge_current_listings, merge_history
@@ -630,3 +633,23 @@ def price_estimates(spark: SparkSession, data_dir: str, out_dir: str | None = No
     PR.estimate_errors(estimates).write.mode("overwrite").parquet(f"{out}/errors")
     log.info("price_estimates: %s", spark.read.parquet(f"{out}/errors").first())
     return estimates
+
+
+def market_price_index(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each market's price level month by month, from repeated prices of the same listings."""
+    return PI.market_price_index(archive_observations(spark, data_dir))
+
+
+# ---------------------------------------------------------------- change over time
+
+def listing_survival(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The share of each market's listings still on offer after each number of days."""
+    pages = materialize(R.distinct_extracted(extracted_pages(spark, data_dir)))
+    obs = L.observations(L.listing_fields(X.flatten_listings(pages)))
+    return SV.listing_survival(obs, pages.drop("items"))
+
+
+def recrawl_plan(spark: SparkSession, data_dir: str, per_page: float = 1.0) -> DataFrame:
+    """How often each result page changes and how many visits a day it should get, on average
+    ``per_page`` for the pages of a host."""
+    return RC.recrawl_plan(extracted_pages(spark, data_dir), per_page)
