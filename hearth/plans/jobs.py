@@ -29,6 +29,7 @@ from hearth.operators import pricing as PR
 from hearth.operators import quality as Q
 from hearth.operators import recrawl as RC
 from hearth.operators import reports as R
+from hearth.operators import selectors as SE
 from hearth.operators import survival as SV
 from hearth.operators.cards import card_fields
 from hearth.operators.entities import listing_entity_groups as entity_groups
@@ -653,3 +654,8 @@ def recrawl_plan(spark: SparkSession, data_dir: str, per_page: float = 1.0) -> D
     """How often each result page changes and how many visits a day it should get, on average
     ``per_page`` for the pages of a host."""
     return RC.recrawl_plan(extracted_pages(spark, data_dir), per_page)
+
+
+def find_card_selectors(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The markup that holds the listing cards on each site and month."""
+    return SE.find_card_selectors(X.extract_pages(stored_pages(spark, data_dir), keep_html=True))
