@@ -135,32 +135,21 @@ def score_texts(model: ToxicityModel, texts: list[str | None]
     spans: list[list[dict]] = []
     filled = [t or "" for t in texts]
     for part in slices(filled):
-        tokens, marginals, _, ends = model.words.tag(filled[part])
+        _, marginals, _, ends = model.words.tag(filled[part])
         z = features(marginals, ends) @ model.weights
         scores += (1 / (1 + np.exp(-np.clip(z, -30, 30)))).tolist()
         marked = np.flatnonzero(marginals[:, 1] >= SPAN_MARGINAL)
         owner = np.searchsorted(ends, marked, side="right")
         found: list[list[dict]] = [[] for _ in range(part.stop - part.start)]
-        at = dict.fromkeys(range(len(found)), 0)
-        for i, doc in zip(marked.tolist(), owner.tolist()):
-            start = _find_word(filled[part.start + doc], tokens[i], at[doc])
-            at[doc] = start + len(tokens[i])
-            found[doc].append({"start": start, "end": at[doc]})
+        for doc in np.unique(owner).tolist():
+            first = ends[doc - 1] if doc else 0
+            places = [m.span() for m in chains.TOKEN.finditer(filled[part.start + doc])]
+            found[doc] = [dict(zip(("start", "end"), places[i]))
+                          for i in (marked[owner == doc] - first).tolist() if i < len(places)]
         spans += found
     return scores, spans
 
 
-def _find_word(text: str, word: str, start: int) -> int:
-    """Where ``word`` next stands as a whole word."""
-    while True:
-        start = text.find(word, start)
-        token = chains.TOKEN.match(text, start)
-        if (start == 0 or not chains.TOKEN.match(text, start - 1)
-                or text[start - 1] == "\n") and token and token[0] == word:
-            return start
-        start += 1
-
-
 def score(docs: DataFrame, model: ToxicityModel) -> DataFrame:
     """``docs`` plus ``score`` (0 to 1, higher: likelier toxic), ``predicted``
     (1 from 0.5 on) and ``toxic_spans``.

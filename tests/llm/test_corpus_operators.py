@@ -359,3 +359,18 @@ def test_page_texts_without_pages_to_learn_from(spark):
                      4: ("Rain fell. " * 5000).strip()}
     assert all(r["n_chars"] == len(r["text"]) for r in found)
     assert html_text.page_texts(pages.limit(0)).count() == 0
+
+
+def test_toxic_spans_stand_where_the_word_was_marked():
+    """Only the second of two equal words is marked, and words of a later text."""
+    class Marked:
+        def tag(self, texts):
+            tokens = [t for text in texts for t in [*chains.TOKEN.findall(text), "\n"]]
+            ends = np.cumsum([len(chains.TOKEN.findall(text)) + 1 for text in texts])
+            marginals = np.zeros((len(tokens), 2))
+            marginals[[2, 6], 1] = 1
+            return tokens, marginals, np.array([t != "\n" for t in tokens]), ends
+
+    model = toxicity.ToxicityModel(Marked(), np.zeros(3))
+    _, spans = toxicity.score_texts(model, ["bad x bad", None, "a bad\n"])
+    assert spans == [[{"start": 6, "end": 9}], [], [{"start": 2, "end": 5}]]
