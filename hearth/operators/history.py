@@ -1,30 +1,50 @@
 """Listing tables kept up to date by merging observations.
 
-Both tables are derived from an observation log keyed by
-``(listing_id, crawl_id, url, fetched_at, pos)`` and bucketed by
-``listing_id``. A merge upserts new observations into the log (a repeat
-changes nothing), then recomputes only the listing buckets it touched. Re-running
-a merge, or merging pages in any order, gives the same tables.
+Each table stands beside a log of the observations that it covers, one part per day. A
+merge looks up its observations in the log of their own days, drops those that are there
+already, adds the rest to the log and updates the listings they belong to; both change in
+one version. So re-running a merge, or merging pages in any order, gives the same tables,
+and a merge's work grows with its own observations and not with the log.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from hearth.operators.layout import materialize, sliced_lag
-from hearth.operators.listings import latest_observation
-from hearth.sinks.merge import DEFAULT_BUCKETS, merge_by_key, rebuild_buckets, touched_rows
+from hearth.functions.timeparts import utc_date
+from hearth.operators.layout import first_per_key, materialize, sliced_lag
+from hearth.sinks.merge import (
+    DEFAULT_BUCKETS,
+    Change,
+    Split,
+    VersionedTables,
+    by_hash,
+    by_value,
+)
 
 OBS_KEY = ["listing_id", "crawl_id", "url", "fetched_at", "pos"]
-BY_LISTING = ["listing_id"]
+LOG, CURRENT, VERSIONS = "observations", "current", "versions"
 
+# Observations of a listing in order.
+IN_ORDER = ["fetched_at", "url", "pos", "crawl_id"]
 
-def _merge_log(log_path: str, obs: DataFrame, cols: list[str], buckets: int) -> DataFrame:
-    rows = materialize(obs.select(*OBS_KEY, *cols))
-    merge_by_key(log_path, rows, OBS_KEY, [F.col("pos")], buckets=buckets, bucket_on=BY_LISTING)
-    return touched_rows(log_path, rows, BY_LISTING, buckets=buckets)
 
+def _by_day() -> Split:
+    return by_value(utc_date(F.col("fetched_at")), "days of fetched_at")
+
+
+def _unseen(tables: VersionedTables, obs: DataFrame, cols: list[str]) -> DataFrame:
+    """The observations that the log doesn't hold yet, once each."""
+    rows = first_per_key(obs.select(*OBS_KEY, *cols), OBS_KEY)
+    if LOG in tables:
+        rows = materialize(rows)
+        rows = rows.join(tables.touched(LOG, rows, _by_day()).select(*OBS_KEY), OBS_KEY,
+                         "left_anti")
+    return materialize(rows)
+
+
+# ---------------------------------------------------------------- history
 
 def history_from_observations(obs: DataFrame) -> DataFrame:
     """One row per unbroken (price_usd, status) version of each listing:
@@ -41,36 +61,91 @@ def history_from_observations(obs: DataFrame) -> DataFrame:
     starts = paired.where(prev.isNull()
                           | ~F.col("price_usd").eqNullSafe(prev["price_usd"])
                           | ~F.col("status").eqNullSafe(prev["status"]))
-    versions = Window.partitionBy("listing_id").orderBy("fetched_at", "url", "pos", "crawl_id")
+    versions = Window.partitionBy("listing_id").orderBy(*IN_ORDER)
     return starts.select("listing_id", "price_usd", "status",
                          F.col("fetched_at").alias("valid_from"),
                          F.lead("fetched_at").over(versions).alias("valid_to"),
                          "url", "pos", "crawl_id")
 
 
-def merge_history(target: str, obs: DataFrame, buckets: int = DEFAULT_BUCKETS) -> DataFrame:
-    """Merge observations into the history table under ``target``
-    (``observations/`` log and ``versions/`` table); returns the versions."""
-    touched = _merge_log(f"{target}/observations", obs, ["price_usd", "status"], buckets)
-    return rebuild_buckets(f"{target}/versions", history_from_observations(touched), BY_LISTING,
-                           buckets=buckets)
+def _with_latest(obs: DataFrame) -> DataFrame:
+    """The versions of ``obs``, each with its listing's ``latest`` observation."""
+    latest = obs.groupBy("listing_id").agg(F.max(F.struct(*IN_ORDER)).alias("latest"))
+    return history_from_observations(obs).join(latest, "listing_id")
 
 
-def current_from_observations(obs: DataFrame) -> DataFrame:
-    """Per listing id: payload, crawl and URL of the latest observation (ties:
-    smallest url, then pos), first and last sighting and observation count."""
-    latest = latest_observation(obs, BY_LISTING, ["payload", "crawl_id", "url"])
-    seen = obs.groupBy("listing_id").agg(F.min("fetched_at").alias("first_seen"),
-                                         F.max("fetched_at").alias("last_seen"),
-                                         F.count(F.lit(1)).alias("n_seen"))
-    return latest.join(seen, "listing_id").select(
-        "listing_id", "payload", "crawl_id", "url", "first_seen", "last_seen", "n_seen")
+def merge_history(target: str, obs: DataFrame, buckets: int = DEFAULT_BUCKETS) -> DataFrame:
+    """Merge observations into the listing history in the folder ``target``; returns the
+    versions.
+
+    New observations mostly follow all earlier ones of their listing. Then only its open
+    version matters, which stands for them as the observation where it starts. A listing
+    with an observation that arrives late is worked out anew from the log."""
+    tables = VersionedTables(obs.sparkSession, target)
+    values = ["price_usd", "status"]
+    new = _unseen(tables, obs, values)
+    split = by_hash(["listing_id"], buckets)
+    if VERSIONS not in tables:
+        versions = _with_latest(new)
+    else:
+        old = tables.touched(VERSIONS, new, split)
+        is_open = F.col("valid_to").isNull()
+        changed = materialize(
+            new.groupBy("listing_id").agg(F.min(F.struct(*IN_ORDER)).alias("first"))
+            .join(old.where(is_open).select("listing_id", "latest"), "listing_id", "left")
+            .select("listing_id", F.coalesce(F.col("first") < F.col("latest"), F.lit(False))
+                    .alias("late")))
+        marked = old.join(changed, "listing_id", "left")
+        follows = ~F.col("late")
+        known = marked.where(follows & is_open).withColumnRenamed("valid_from", "fetched_at") \
+            .select(*OBS_KEY, *values)
+        late = changed.where("late").select("listing_id")
+        if not late.isEmpty():
+            known = known.unionByName(tables.read(LOG).join(late, "listing_id", "left_semi"))
+        kept = marked.where(F.col("late").isNull() | (follows & ~is_open)).select(*old.columns)
+        versions = kept.unionByName(_with_latest(new.unionByName(known)).select(*old.columns))
+    if VERSIONS not in tables or not new.isEmpty():
+        tables = tables.commit({LOG: Change(new, _by_day(), append=True),
+                                VERSIONS: Change(versions, split)})
+    return tables.read(VERSIONS).drop("latest")
+
+
+# ---------------------------------------------------------------- current listings
+
+def _summed_up(seen: DataFrame) -> DataFrame:
+    """One row per listing from rows that each sum up some of its observations: the latest
+    one (ties: smallest url, then pos), the first and last sighting and their number."""
+    def latest(col: str) -> Column:
+        return F.col(f"_latest.{col}").alias(col)
+    pick = F.struct((-F.unix_micros("last_seen")).alias("_age"), "url", "pos", "crawl_id",
+                    "payload")
+    return (seen.groupBy("listing_id")
+            .agg(F.min(pick).alias("_latest"), F.min("first_seen").alias("first_seen"),
+                 F.max("last_seen").alias("last_seen"), F.sum("n_seen").alias("n_seen"))
+            .select("listing_id", latest("payload"), latest("crawl_id"), latest("url"),
+                    "first_seen", "last_seen", "n_seen", latest("pos")))
 
 
 def merge_current_listings(target: str, obs: DataFrame,
                            buckets: int = DEFAULT_BUCKETS) -> DataFrame:
-    """Merge observations (with ``payload``) into the current-listings table
-    under ``target`` (``observations/`` log and ``current/`` table)."""
-    touched = _merge_log(f"{target}/observations", obs, ["payload"], buckets)
-    return rebuild_buckets(f"{target}/current", current_from_observations(touched), BY_LISTING,
-                           buckets=buckets)
+    """Merge observations (with ``payload``) into the current-listings table in the folder
+    ``target``: per listing id the latest observation, first and last sighting and number
+    of observations. Returns that table."""
+    tables = VersionedTables(obs.sparkSession, target)
+    new = _unseen(tables, obs, ["payload"])
+    seen = new.select("listing_id", "payload", "crawl_id", "url",
+                      F.col("fetched_at").alias("first_seen"),
+                      F.col("fetched_at").alias("last_seen"),
+                      F.lit(1).cast("bigint").alias("n_seen"), "pos")
+    split = by_hash(["listing_id"], buckets)
+    if CURRENT in tables:
+        seen = seen.unionByName(tables.touched(CURRENT, new, split))
+    if CURRENT not in tables or not new.isEmpty():
+        tables = tables.commit({LOG: Change(new.select(*OBS_KEY), _by_day(), append=True),
+                                CURRENT: Change(_summed_up(seen), split)})
+    return tables.read(CURRENT).drop("pos")
+
+
+def read_current_listings(spark: SparkSession, target: str) -> DataFrame:
+    """The table that :func:`merge_current_listings` keeps in ``target``."""
+    return VersionedTables(spark, target).read(CURRENT).drop("pos")

@@ -39,7 +39,7 @@ from hearth.operators.sampling import stratified_sample
 from hearth.plans.collect import collect_seed_listings
 from hearth.session import fresh_dir
 from hearth.sinks import files as S
-from hearth.sinks.merge import DEFAULT_BUCKETS, merge_by_key
+from hearth.sinks.merge import DEFAULT_BUCKETS, by_value, merge_by_key
 from hearth.sources import archive as A
 from hearth.sources import tables as T
 from hearth.sources.fetch import Transport, fetch_pages, http_transport
@@ -301,13 +301,18 @@ def resume_crawl(spark: SparkSession, data_dir: str, archive: str | None = None,
 # ---------------------------------------------------------------- tables kept by merging
 
 def archive_upsert(spark: SparkSession, data_dir: str, target: str | None = None,
-                   buckets: int = DEFAULT_BUCKETS) -> DataFrame:
+                   crawls_per_part: int = 1) -> DataFrame:
     """Merge stored responses into the page archive at ``target`` keyed by
-    crawl and URL, keeping the latest response."""
+    crawl and URL, keeping the latest response.
+
+    Each crawl has its own files, so a new crawl leaves those of others as they are.
+    Where crawls are many and small, let ``crawls_per_part`` neighbours share theirs."""
     path = target or fresh_dir(spark, "page_archive")
     rows = T.read_search_pages(spark, data_dir)
+    split = by_value(F.floor(F.col("crawl_id") / crawls_per_part),
+                     f"runs of {crawls_per_part} crawl_id")
     return merge_by_key(path, rows, ["crawl_id", "url"],
-                        [F.col("fetched_at").desc(), F.col("http_status")], buckets=buckets)
+                        [F.col("fetched_at").desc(), F.col("http_status")], split, stored=True)
 
 
 def listings_upsert(spark: SparkSession, data_dir: str, target: str | None = None,

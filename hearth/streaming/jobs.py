@@ -26,8 +26,8 @@ from hearth.functions.timeparts import utc_hour
 from hearth.operators import extract as X
 from hearth.operators import fetchlog as FL
 from hearth.operators import listings as L
-from hearth.operators.history import merge_current_listings
-from hearth.sinks.merge import merge_by_key
+from hearth.operators.history import merge_current_listings, read_current_listings
+from hearth.sinks.merge import merge_by_key, read_merged
 
 LISTING_COLS = ["crawl_id", "url", "fetched_at", "http_status", "route", "reason", "pos",
                 "payload"]
@@ -85,7 +85,7 @@ def run_extraction_report(spark: SparkSession, source_dir: str, out_dir: str,
 
     _drain(counts.writeStream.outputMode("update").foreachBatch(upsert),
            f"{out_dir}/_checkpoint")
-    return spark.read.parquet(target).drop("_bucket")
+    return read_merged(spark, target)
 
 
 def run_dedupe_fetch_log(spark: SparkSession, source_dir: str, out_dir: str,
@@ -115,7 +115,7 @@ def run_host_hourly_status(spark: SparkSession, source_dir: str, out_dir: str,
 
     _drain(counts.writeStream.outputMode("update").foreachBatch(upsert),
            f"{out_dir}/_checkpoint")
-    return spark.read.parquet(target).drop("_bucket")
+    return read_merged(spark, target)
 
 
 def run_crawl_progress(spark: SparkSession, source_dir: str, out_dir: str,
@@ -137,7 +137,7 @@ def run_crawl_progress(spark: SparkSession, source_dir: str, out_dir: str,
 
     _drain(per_url.writeStream.outputMode("update").foreachBatch(upsert),
            f"{out_dir}/_checkpoint")
-    return crawl_progress(spark.read.parquet(target))
+    return crawl_progress(read_merged(spark, target))
 
 
 def crawl_progress(url_progress: DataFrame) -> DataFrame:
@@ -171,7 +171,7 @@ def run_new_listings(spark: SparkSession, source_dir: str, out_dir: str,
         merge_by_key(target, rows, ["listing_id"], order)
 
     _drain(obs.writeStream.outputMode("append").foreachBatch(upsert), f"{out_dir}/_checkpoint")
-    return spark.read.parquet(target).drop("_bucket", "pos")
+    return read_merged(spark, target).drop("pos")
 
 
 def run_listings_upsert(spark: SparkSession, source_dir: str, out_dir: str,
@@ -186,4 +186,4 @@ def run_listings_upsert(spark: SparkSession, source_dir: str, out_dir: str,
         merge_current_listings(target, batch)
 
     _drain(obs.writeStream.outputMode("append").foreachBatch(upsert), f"{out_dir}/_checkpoint")
-    return spark.read.parquet(f"{target}/current").drop("_bucket")
+    return read_current_listings(spark, target)

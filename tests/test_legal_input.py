@@ -12,8 +12,6 @@ from hearth.functions import fields, html
 from hearth.functions.jsonsearch import search_text
 from hearth.operators import fetchlog
 from hearth.operators.entities import connected_components
-from hearth.sinks import merge
-from hearth.sinks.merge import merge_by_key
 
 
 def test_integers_of_any_length():
@@ -94,32 +92,3 @@ def test_long_chain_is_one_component(spark):
     nodes = spark.range(302).withColumnRenamed("id", "node")
     found = {r.node: r.component for r in connected_components(edges, nodes).collect()}
     assert set(found.values()) == {0, 301} and found[300] == 0
-
-
-def test_merge_refuses_another_bucket_count(spark, scratch):
-    rows = spark.range(50).withColumn("v", F.lit(1))
-    merge_by_key(f"{scratch}/t", rows, ["id"], buckets=4)
-    with pytest.raises(ValueError, match="4 buckets"):
-        merge_by_key(f"{scratch}/t", rows, ["id"], buckets=8)
-    assert merge_by_key(f"{scratch}/t", rows, ["id"], buckets=4).count() == 50
-
-
-def test_a_merge_stopped_while_swapping_loses_nothing(spark, scratch, monkeypatch):
-    table, swap = f"{scratch}/t", merge._overwrite_buckets
-    merge_by_key(table, spark.range(50).withColumn("v", F.lit(1)), ["id"], buckets=4)
-
-    def stop_halfway(rows, target):
-        # As if the old buckets were gone and the new ones not yet in place.
-        swap(rows.where("id < 0 OR id = 3"), target)
-        raise OSError("stopped")
-
-    monkeypatch.setattr(merge, "_overwrite_buckets", stop_halfway)
-    with pytest.raises(OSError, match="stopped"):
-        merge_by_key(table, spark.range(40, 60).withColumn("v", F.lit(2)), ["id"], buckets=4)
-    assert spark.read.parquet(table).count() < 60
-    monkeypatch.setattr(merge, "_overwrite_buckets", swap)
-    for _ in range(2):
-        rows = merge_by_key(table, spark.range(60, 61).withColumn("v", F.lit(3)), ["id"],
-                            buckets=4)
-        assert {r["id"]: r["v"] for r in rows.collect()} == {
-            i: 1 if i < 40 else 2 if i < 60 else 3 for i in range(61)}

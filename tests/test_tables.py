@@ -13,7 +13,7 @@ from hearth.operators.sampling import stratified_sample
 from hearth.plans import jobs
 from hearth.session import fresh_dir
 from hearth.sinks import files as S
-from hearth.sinks.merge import merge_by_key
+from hearth.sinks.merge import merge_by_key, read_merged
 from hearth.sources.tables import read_search_pages
 from hearth.streaming import jobs as stream_jobs
 from tests.helpers import spark_rows
@@ -41,13 +41,12 @@ def test_archive_merge_is_idempotent_and_order_free(spark, sf001):
     prefer = [F.col("fetched_at").desc(), F.col("http_status"), F.col("html").asc_nulls_last()]
     one, two = pages.randomSplit([0.5, 0.5], seed=3)
     a, b = fresh_dir(spark, "merge-a"), fresh_dir(spark, "merge-b")
-    merge_by_key(a, pages, ["crawl_id", "url"], prefer)
-    once = spark_rows(spark.read.parquet(a).drop("_bucket"))
+    once = spark_rows(merge_by_key(a, pages, ["crawl_id", "url"], prefer))
     merge_by_key(a, one, ["crawl_id", "url"], prefer)
-    assert spark_rows(spark.read.parquet(a).drop("_bucket")) == once
+    assert spark_rows(read_merged(spark, a)) == once
     merge_by_key(b, two, ["crawl_id", "url"], prefer)
     merge_by_key(b, one, ["crawl_id", "url"], prefer)
-    assert spark_rows(spark.read.parquet(b).drop("_bucket")) == once
+    assert spark_rows(read_merged(spark, b)) == once
 
 
 def test_listing_tables_merge_idempotently(spark, sf001):
