@@ -250,17 +250,64 @@ def test_licence_rules():
     assert licences.licences("We licensed a song.") == licences.licences(None) == []
 
 
-@pytest.mark.parametrize("licence, rule", licences.RULES)
+@pytest.mark.parametrize("licence, rule", licences.TEXT_RULES)
 def test_every_licence_rule_finds_its_own_text(licence, rule):
     own = " ".join(licences.SENTENCES[name] for name in rule)
     assert licences.licences(own) == [(licence, 0, len(own))]
     assert licences.licences(f"# A tool\n# {own}\nimport os") == [(licence, 11, 11 + len(own))]
-    assert all(any(h in s.lower() for h in licences.HINTS) for s in licences.SENTENCES.values())
+    titled = f"{licences.CALLED.get(licence, ['My own terms'])[0]} License\n\n{own}"
+    assert [x[0] for x in licences.licences(titled)] == [licence]
+
+
+@pytest.mark.parametrize("licence", licences.CALLED)
+def test_licences_are_found_by_each_of_their_names(licence):
+    for name in licences.CALLED[licence]:
+        name = name.replace("@", "version ")
+        for notice in (f"Released under the {name}.", f"Licensed under the terms of the {name}\n",
+                       f"License: {name}", f"It is distributed under {name}, see below."):
+            assert [x[0] for x in licences.licences(notice)] == [licence], notice
+
+
+@pytest.mark.parametrize("text, found", [
+    ("// SPDX-License-Identifier: GPL-2.0-only OR MIT\nint x;", ["GPL-2.0-only OR MIT"]),
+    ("   Apache License\n   Version 2.0, January 2004\n", ["Apache-2.0"]),
+    ("GNU GENERAL PUBLIC LICENSE\n   Version 3, 29 June 2007\n", ["GPL-3.0-only"]),
+    ("GNU LESSER GENERAL PUBLIC LICENSE\n   Version 2.1, February 1999\n", ["LGPL-2.1-only"]),
+    ("The tool is licensed under the MIT License - see LICENSE.", ["MIT"]),
+    ("This is not licensed under the MIT License.", []),
+    ("MIT\nhas a licence to teach. Released under pressure.", []),
+    ("Licensed under the GNU General Public License, version 2.5.", []),
+    ("MIT License\n\nReleased under CC BY 4.0.", ["MIT", "CC-BY-4.0"]),
+])
+def test_licence_statements(text, found):
+    assert [x[0] for x in licences.licences(text)] == found
+
+
+def test_licence_sentences_leave_room_for_names():
+    rule = dict(licences.TEXT_RULES[::-1])["BSD-3-Clause"]
+    own = "\n".join(f"({i}) {licences.SENTENCES[name]}" for i, name in enumerate(rule))
+    for holder in ("Google Inc.", "the University of California, Berkeley", "the copyright holder"):
+        assert [x[0] for x in licences.licences(own.replace("<name>", holder))] == ["BSD-3-Clause"]
 
 
 def test_gpl_notices_with_either_sign():
-    old = licences.SENTENCES["gpl-free"][:-1] + "; " + licences.SENTENCES["gpl2-later"]
-    assert [x[0] for x in licences.licences(old)] == ["GPL-2.0-or-later"]
+    for sign in ":;,":
+        notice = f"This program is free software{sign} {licences.SENTENCES['GPL-2.0-or-later']}"
+        assert [x[0] for x in licences.licences(notice)] == (
+            ["GPL-2.0-or-later"] if sign != "," else []), sign
+
+
+def test_licences_of_a_table(spark):
+    """Null, empty, very long and repeated texts, and a column that is called licences."""
+    line = "Released under the MIT License."
+    texts = [None, "", line, line, "word " * 200_000 + "\n" + line, "No terms."]
+    docs = spark.createDataFrame([(i, t, "old") for i, t in enumerate(texts)],
+                                 "doc_id long, text string, licences string")
+    found = {r.doc_id: [tuple(x) for x in r.licences] for r in licences.scan(docs).collect()}
+    long = 5 * 200_000 + 1
+    assert found == {0: [], 1: [], 2: [("MIT", 0, 31)], 3: [("MIT", 0, 31)],
+                     4: [("MIT", long, long + 31)], 5: []}
+    assert licences.document_licences(docs.limit(0)).collect() == []
 
 
 def test_licence_line_without_a_stop():
