@@ -86,7 +86,8 @@ def mix(docs: DataFrame, *, budget: int | None = None, target_entropy: float | N
 
     ``budget`` is the number of tokens wanted, by default as many as ``docs``
     holds. Each source gets its weight's part of it, up to the document that
-    would exceed it. Null sources are one source. Texts without a token are left
+    would exceed it. A budget that no mix can fill within ``most_epochs`` is an error. Null
+    sources are one source. Texts without a token are left
     out, since a mix is measured in tokens. Repeated rows are read and counted
     like any other; columns named like the new ones are replaced.
     """
@@ -97,6 +98,9 @@ def mix(docs: DataFrame, *, budget: int | None = None, target_entropy: float | N
     shares = source_totals(narrow)
     whole, largest = shares.agg(F.sum("tokens"), F.max("docs")).first()
     budget = (whole or 0) if budget is None else budget
+    if most_epochs is not None and budget > most_epochs * (whole or 0):
+        raise ValueError(f"{budget} tokens can't be had without reading a source more than "
+                         f"{most_epochs} times; at most {int(most_epochs * (whole or 0))} can")
     exponent = find_exponent(shares, budget, target_entropy=target_entropy,
                              most_epochs=most_epochs)
     norm = shares.agg(F.sum(F.pow("share", F.lit(exponent)))).first()[0] or 1.0

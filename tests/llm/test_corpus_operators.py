@@ -189,6 +189,10 @@ def test_mix_keeps_quotas_and_limits(spark):
         exponent = mixing.find_exponent(shares, total, target_entropy=goal)
         assert abs(mixing.mixes(shares, exponent, 0.0, 1)[0][0] - goal) < 1e-5 or exponent == 1.0
     assert mixing.mix(docs.limit(0)).count() == 0
+    with pytest.raises(ValueError, match=f"at most {2 * int(total)} can"):
+        mixing.mix(docs, budget=2 * int(total) + 1, most_epochs=2.0)
+    assert mixing.mix(docs, budget=2 * int(total), most_epochs=2.0).count() == 2 * docs.where(
+        mixing.tokens(F.col("text")) > 0).count()
 
 
 def test_marginals_match_enumeration():
