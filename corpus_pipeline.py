@@ -8,6 +8,7 @@ in order and writes each stage's result as Parquet before the next one reads it.
 from __future__ import annotations
 
 import functools
+import logging
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
@@ -18,6 +19,8 @@ from hearth.llm.queries import MOST_EPOCHS, rank_file
 from hearth.session import fresh_dir
 from hearth.sources.tables import table_path
 
+log = logging.getLogger("hearth")
+
 Stage = Callable[[SparkSession, DataFrame, str], DataFrame]
 
 # A document stays if one language has at least this share of its words.
@@ -88,8 +91,9 @@ def run(spark: SparkSession, data_dir: str) -> DataFrame:
     written below the shared folder."""
     out = fresh_dir(spark, "corpus")
     docs = spark.read.parquet(table_path(data_dir, "documents"))
-    for number, (_, stage) in enumerate(STAGES):
+    for number, (name, stage) in enumerate(STAGES):
         path = f"{out}/stage-{number}"
         stage(spark, docs, data_dir).write.parquet(path)
         docs = spark.read.parquet(path)
+        log.info("%s: %d rows kept", name, docs.count())
     return docs

@@ -28,6 +28,7 @@ from hearth.operators import price_index as PI
 from hearth.operators import pricing as PR
 from hearth.operators import quality as Q
 from hearth.operators import recrawl as RC
+from hearth.operators import redesigns as RD
 from hearth.operators import reports as R
 from hearth.operators import selectors as SE
 from hearth.operators import survival as SV
@@ -664,3 +665,8 @@ def recrawl_plan(spark: SparkSession, data_dir: str, per_page: float = 1.0) -> D
 def find_card_selectors(spark: SparkSession, data_dir: str) -> DataFrame:
     """The markup that holds the listing cards on each site and month."""
     return SE.find_card_selectors(X.extract_pages(stored_pages(spark, data_dir), keep_html=True))
+
+
+def site_redesigns(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The days on which a site's pages began to be extracted in another way."""
+    return RD.site_redesigns(extracted_pages(spark, data_dir).drop("items"))
