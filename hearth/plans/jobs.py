@@ -30,6 +30,7 @@ from hearth.operators import quality as Q
 from hearth.operators import recrawl as RC
 from hearth.operators import redesigns as RD
 from hearth.operators import reports as R
+from hearth.operators import same_property as SP
 from hearth.operators import selectors as SE
 from hearth.operators import survival as SV
 from hearth.operators.cards import card_fields
@@ -670,3 +671,8 @@ def find_card_selectors(spark: SparkSession, data_dir: str) -> DataFrame:
 def site_redesigns(spark: SparkSession, data_dir: str) -> DataFrame:
     """The days on which a site's pages began to be extracted in another way."""
     return RD.site_redesigns(extracted_pages(spark, data_dir).drop("items"))
+
+
+def same_properties(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Pairs of listings on two sites that are the same property by what they say of it."""
+    return SP.same_properties(archive_observations(spark, data_dir))
