@@ -4,9 +4,11 @@ from __future__ import annotations
 
 import json
 
+import pyarrow as pa
 import pytest
 
-from hearth.functions.jsonsearch import compact_json, find_first, format_path, search_text
+from hearth.functions.jsonsearch import (PAGES_AT_ONCE, _in_parts, _search, compact_json,
+                                         find_first, format_path, search_text)
 
 K = '"listResults"'
 
@@ -87,3 +89,11 @@ def test_deep_document_does_not_overflow():
 
 def test_compact_json_keeps_key_order():
     assert compact_json({"z": 1, "a": [1, {"b": None}]}) == '{"z":1,"a":[1,{"b":null}]}'
+
+
+def test_a_large_batch_is_searched_in_small_parts():
+    texts = [None if i % 7 == 0 else f"{{{K}:[{i}]}}" for i in range(3 * PAGES_AT_ONCE + 5)]
+    parts = list(_in_parts(iter([pa.array(texts)]), lambda part: _search(part, "listResults")))
+    assert [len(p) for p in parts] == [PAGES_AT_ONCE] * 3 + [5]
+    assert [r["items"] for p in parts for r in p.to_pylist()] == [
+        [] if i % 7 == 0 else [str(i)] for i in range(len(texts))]
