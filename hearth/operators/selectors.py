@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from hearth.functions.fields import listing_id
 from hearth.functions.html import ATTRIBUTE, BLOCK_PATTERN, TAG_REST
-from hearth.functions.jsonsearch import OK
+from hearth.functions.jsonsearch import OK, PAGES_AT_ONCE
 from hearth.functions.timeparts import utc_month
 from hearth.functions.urls import url_host
 from hearth.operators.layout import first_per_key, materialize
@@ -68,12 +68,14 @@ def page_selectors(html: str, ids: Iterable[int]) -> dict[tuple[str, str, str],
 
 
 def _count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
-        counts = [[(*selector, *n) for selector, n in page_selectors(html, ids).items()]
-                  for html, ids in zip(batch.column("html").to_pylist(),
-                                       batch.column("ids").to_pylist())]
-        rest = {n: batch.column(n) for n in batch.schema.names if n not in ("html", "ids")}
-        yield pa.RecordBatch.from_pydict(rest | {"found": pa.array(counts, COUNTS)})
+    for whole in batches:
+        for at in range(0, len(whole), PAGES_AT_ONCE):
+            batch = whole.slice(at, PAGES_AT_ONCE)
+            counts = [[(*selector, *n) for selector, n in page_selectors(html, ids).items()]
+                      for html, ids in zip(batch.column("html").to_pylist(),
+                                           batch.column("ids").to_pylist())]
+            rest = {n: batch.column(n) for n in batch.schema.names if n not in ("html", "ids")}
+            yield pa.RecordBatch.from_pydict(rest | {"found": pa.array(counts, COUNTS)})
 
 
 def find_card_selectors(extracted: DataFrame) -> DataFrame:

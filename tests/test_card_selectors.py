@@ -4,8 +4,11 @@ from __future__ import annotations
 
 import datetime as dt
 
+import pyarrow as pa
+
+from hearth.functions.jsonsearch import PAGES_AT_ONCE
 from hearth.operators.extract import extract_pages
-from hearth.operators.selectors import find_card_selectors, page_selectors
+from hearth.operators.selectors import _count, find_card_selectors, page_selectors
 
 
 def test_elements_are_counted_by_the_ids_they_hold():
@@ -41,3 +44,12 @@ def test_the_best_selectors_of_each_host_and_month(spark):
         (1, "article", "data-test", "property-card", 5, 0),
         (2, "section", "data-kind", "home", 2, 0), (2, "section", "role", "listitem", 2, 0)]
     assert {r["host"] for r in found} == {"h.example"}
+
+
+def test_a_large_batch_is_counted_in_small_parts():
+    n = 2 * PAGES_AT_ONCE + 3
+    pages = pa.RecordBatch.from_pydict({"url": [str(i) for i in range(n)], "ids": [[7]] * n,
+                                        "html": ["<li class=home>7</li>"] * n})
+    parts = list(_count(iter([pages])))
+    assert [len(p) for p in parts] == [PAGES_AT_ONCE] * 2 + [3]
+    assert [r["url"] for p in parts for r in p.to_pylist()] == [str(i) for i in range(n)]
