@@ -25,7 +25,7 @@ cloudpickle.register_pickle_by_value(sys.modules[__name__])
 PIVOTS = 32
 
 # Rows packed into one block of queries or candidates.
-QUERY_BLOCK = 1024
+QUERY_BLOCK = 8192
 CANDIDATE_BLOCK = 8192
 
 # Candidates evaluated between two looks at the stopping rule.
@@ -123,7 +123,9 @@ def top_k(queries: DataFrame, vectors: DataFrame, k: int = 5, pivots: int = PIVO
         "q", F.explode(F.sequence(F.lit(0), F.lit(q_blocks - 1))))
     asked = _packed(queries, "q", q_blocks).withColumn(
         "c", F.explode(F.sequence(F.lit(0), F.lit(n_blocks - 1))))
-    found = (asked.join(candidates, ["size", "q", "c"])
+    # Each block is repeated for all blocks of the other side: too much to broadcast, though
+    # the planner, which sees the vectors before that, may take the queries for a small table.
+    found = (asked.hint("merge").join(candidates, ["size", "q", "c"])
              .mapInArrow(run, "query_id long, vec_id long, score long"))
     order = Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id")
     return (found.withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= k)

@@ -124,6 +124,14 @@ def test_nearest_match_brute_force(spark):
     assert sorted(map(tuple, found)) == sorted(expected)
 
 
+def test_blocks_of_vectors_are_never_broadcast(spark):
+    rows = spark.range(200).selectExpr("id vec_id", "array(id % 7, id % 5) v")
+    found = nearest.top_k(rows.where("vec_id % 50 = 0"), rows)
+    assert len(found.collect()) == 20
+    plan = found._jdf.queryExecution().executedPlan().toString()
+    assert "SortMergeJoin" in plan and "Broadcast" not in plan
+
+
 def test_near_copies_in_buckets_led_by_others(spark):
     """Pairs of near copies among many texts that share a long passage with them:
     classes equal those of comparing every text with every other."""
