@@ -5,11 +5,14 @@ from __future__ import annotations
 import random
 import re
 from collections import Counter, defaultdict
+from functools import partial
 
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
 from hearth.llm import collocations
+from hearth.llm.tasks import slices
 
 
 def brute(rows, support, most_words=5, first=2000):
@@ -58,6 +61,20 @@ def test_collocations_match_brute_force(spark, monkeypatch, shards):
         assert sorted(map(tuple, found.collect())) == brute(rows, support, first=first)
 
 
+def test_a_task_with_much_text_mines_several_shards(spark, monkeypatch):
+    monkeypatch.setattr(collocations, "LEAST_SHARDS", 1)
+    monkeypatch.setattr(collocations, "SHARD_CHARS", 2000)
+    monkeypatch.setattr(collocations, "slices", partial(slices, limit=300))
+    rng = random.Random(3)
+    rows = [(" ".join(rng.choices("the of and a to".split(), k=20)), rng.choice(["en", "de"]))
+            for _ in range(150)]
+    batch = pa.RecordBatch.from_pydict(dict(zip(("text", "lang"), zip(*rows))))
+    assert len(list(collocations.shards(iter([batch])))) in (4, 5)
+    docs = spark.createDataFrame(rows, "text string, lang string").coalesce(1)
+    found = collocations.collocations(docs, support=12)
+    assert sorted(map(tuple, found.collect())) == brute(rows, 12)
+
+
 def test_counts_stay_exact_beyond_64_bits(spark):
     """Products of counts near 10^12 would not fit into a long."""
     row = spark.createDataFrame([(10 ** 12, 10 ** 13, 10 ** 12, 10 ** 12)],
