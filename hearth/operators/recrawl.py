@@ -37,7 +37,8 @@ def page_visits(extracted: DataFrame) -> DataFrame:
         .otherwise("")
     visits = extracted.where(F.col("reason").isin(OK, NO_RESULTS)) \
         .select("crawl_id", "url", "fetched_at", F.sha2(listed, 256).alias("listed"))
-    return first_per_key(visits, ["crawl_id", "url", "fetched_at"])
+    # Visits are compared with those before, which reads them several times.
+    return first_per_key(materialize(visits), ["crawl_id", "url", "fetched_at"])
 
 
 def likeliest_rates(changed: pd.Series, unchanged: pd.Series) -> pd.Series:

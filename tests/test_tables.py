@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from hearth import schemas
 from hearth.operators import extract as X
+from hearth.operators import listings as L
 from hearth.operators.sampling import stratified_sample
 from hearth.plans import jobs
 from hearth.session import fresh_dir
@@ -125,3 +126,11 @@ def test_page_bodies_are_never_broadcast(spark, sf001):
     # Only the seed list is broadcast; pages meet the frontier in a merge join.
     assert plan.count("BroadcastExchange") == 1
     assert "SortMergeJoin" in plan
+
+
+def test_filters_on_what_was_found_do_not_repeat_the_search(spark, sf0001):
+    extracted = jobs.extracted_pages(spark, sf0001)
+    for found in (extracted.where(F.col("reason") == "ok").select("url", "items"),
+                  L.listing_fields(X.flatten_listings(extracted))):
+        plan = found._jdf.queryExecution().executedPlan().toString()
+        assert plan.count("ArrowEvalPython") == 1
