@@ -87,13 +87,15 @@ def listing_id(payload: Column) -> Column:
 def with_listing_fields(df: DataFrame, payload: str = "payload") -> DataFrame:
     """``df`` with the typed listing columns, read from its JSON ``payload``.
 
-    Each member is looked up once into its own VARIANT column, then typed;
-    the optimizer keeps the two projections apart because each looked-up
-    value is used more than once.
+    The text is parsed once per listing: as the output of an ``explode``, the document
+    stays where it is when filters on the typed columns move down. Each member is looked
+    up once into its own VARIANT column, then typed; the optimizer keeps the two
+    projections apart because each looked-up value is used more than once.
     """
     doc = F.try_parse_json(standard_json(F.col(payload)))
-    nodes = df.select("*", *[F.variant_get(doc, path, "variant").alias(f"_m_{name}")
-                             for name, path, _ in LISTING_MEMBERS])
+    parsed = df.select("*", F.explode_outer(F.array(doc)).alias("_doc"))
+    nodes = parsed.select(*df.columns, *[F.variant_get("_doc", path, "variant").alias(f"_m_{name}")
+                                         for name, path, _ in LISTING_MEMBERS])
     return nodes.select(*df.columns,
                         *[read(F.col(f"_m_{name}")).alias(name)
                           for name, _, read in LISTING_MEMBERS])

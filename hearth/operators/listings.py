@@ -235,16 +235,15 @@ def listing_entity_edges(obs: DataFrame, keep_unkeyed: bool = False) -> DataFram
     ``keep_unkeyed``, ids without any key appear once with a null key."""
     street = F.regexp_replace(F.regexp_replace(F.lower(F.col("street")), r"^\s+|\s+$", ""),
                               r"\s+", " ")
-    keyed = (obs.where(F.col("street").isNotNull() & F.col("zip").isNotNull())
-             .select("listing_id",
-                     F.concat_ws("\u0001", street, F.col("zip")).alias("address_key"))
-             .distinct())
+    key = F.when(F.col("street").isNotNull() & F.col("zip").isNotNull(),
+                 F.concat_ws("\u0001", street, F.col("zip")))
+    pairs = obs.select("listing_id", key.alias("address_key")).distinct()
+    has_key = F.col("address_key").isNotNull()
     if not keep_unkeyed:
-        return keyed
-    unkeyed = (obs.select("listing_id").distinct()
-               .join(keyed.select("listing_id").distinct(), "listing_id", "left_anti")
-               .withColumn("address_key", F.lit(None).cast("string")))
-    return keyed.unionByName(unkeyed)
+        return pairs.where(has_key)
+    # A window over the few pairs, not a join: observations are typed once.
+    best = F.max("address_key").over(Window.partitionBy("listing_id"))
+    return pairs.withColumn("_best", best).where(has_key | F.col("_best").isNull()).drop("_best")
 
 
 def market_listing_summary(markets: DataFrame, frontier: DataFrame, pages: DataFrame,

@@ -5,6 +5,8 @@ from __future__ import annotations
 import random
 
 from hearth.operators.entities import connected_components, listing_entity_groups
+from hearth.operators.listings import listing_entity_edges
+from tests.helpers import spark_rows
 
 
 def _union_find(nodes, edges):
@@ -45,3 +47,15 @@ def test_listing_groups_from_addresses(spark):
     df = spark.createDataFrame(rows, "listing_id long, address_key string")
     got = sorted(tuple(r) for r in listing_entity_groups(df).collect())
     assert got == [(1, 1, 3), (2, 1, 3), (3, 1, 3), (4, 4, 1), (5, 5, 1)]
+
+
+def test_address_keys_are_read_from_observations_once(spark):
+    rows = [(1, " 1  Elm St", "10"), (1, "1 elm st ", "10"), (1, None, "10"), (1, "2 Oak", "10"),
+            (2, "1 Elm St", None), (2, None, None), (3, "1 ELM st", "10")]
+    obs = spark.createDataFrame(rows, "listing_id long, street string, zip string")
+    edges = listing_entity_edges(obs, keep_unkeyed=True)
+    elm, oak = "1 elm st\u000110", "2 oak\u000110"
+    assert sorted(edges.collect(), key=str) == [(1, elm), (1, oak), (2, None), (3, elm)]
+    assert spark_rows(listing_entity_edges(obs)) == spark_rows(edges.where("listing_id <> 2"))
+    plan = edges._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.count("LogicalRDD") == 1

@@ -134,3 +134,9 @@ def test_filters_on_what_was_found_do_not_repeat_the_search(spark, sf0001):
                   L.listing_fields(X.flatten_listings(extracted))):
         plan = found._jdf.queryExecution().executedPlan().toString()
         assert plan.count("ArrowEvalPython") == 1
+
+
+def test_filters_on_typed_fields_do_not_parse_listings_again(spark, sf0001):
+    obs = jobs.archive_observations(spark, sf0001).where("price_usd > 0")
+    plan = obs._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.count("parseJson") == 1
