@@ -26,7 +26,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from hearth.operators.layout import materialize
+from hearth.operators.layout import first_per_key, materialize
 
 DEFAULT_BUCKETS = 64
 
@@ -178,7 +178,9 @@ def merge_by_key(target: str, updates: DataFrame, keys: Iterable[str],
     both = updates.withColumn("_is_new", F.lit(1))
     if ROWS in tables:
         if not stored:
-            updates = materialize(updates)
+            # Only the best update of a key can win, so no others are kept.
+            updates = materialize(updates if prefer is None
+                                  else first_per_key(updates, key_cols, order))
         old = tables.touched(ROWS, updates, split).select(*updates.columns)
         both = updates.withColumn("_is_new", F.lit(1)).unionByName(
             old.withColumn("_is_new", F.lit(0)))

@@ -26,7 +26,7 @@ from hearth.functions.timeparts import utc_hour
 from hearth.operators import extract as X
 from hearth.operators import fetchlog as FL
 from hearth.operators import listings as L
-from hearth.operators.history import merge_current_listings, read_current_listings
+from hearth.operators.history import OBS_KEY, merge_current_listings, read_current_listings
 from hearth.sinks.merge import merge_by_key, read_merged
 
 LISTING_COLS = ["crawl_id", "url", "fetched_at", "http_status", "route", "reason", "pos",
@@ -151,9 +151,12 @@ def crawl_progress(url_progress: DataFrame) -> DataFrame:
 
 
 def _stream_observations(spark: SparkSession, source_dir: str, files_per_batch: int) -> DataFrame:
+    """Arriving observations with their payload. A merge gets whole batches, all columns
+    computed, so typed fields that no merge uses are left out here."""
     pages = read_stream(spark, source_dir, schemas.SEARCH_PAGES, files_per_batch)
     listings = X.flatten_listings(X.extract_pages(pages))
-    return L.observations(L.listing_fields(listings, keep=["payload"]))
+    return L.observations(L.listing_fields(listings, keep=["payload"])) \
+        .select(*OBS_KEY, "slug", "payload")
 
 
 def run_new_listings(spark: SparkSession, source_dir: str, out_dir: str,

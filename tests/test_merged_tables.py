@@ -66,6 +66,18 @@ def test_an_empty_table_can_be_merged_into(spark, scratch):
     assert M.merge_by_key(scratch, _numbers(spark, 0, 3, 1), ["id"]).count() == 3
 
 
+def test_a_merge_keeps_only_the_best_update_of_each_key(spark, scratch, monkeypatch):
+    kept = []
+    monkeypatch.setattr(M, "materialize", lambda df: kept.append(df.count()) or df)
+    best = [F.col("v").desc()]
+    M.merge_by_key(scratch, _numbers(spark, 0, 5, 3), ["id"], best)
+    updates = _numbers(spark, 3, 7, 1).union(_numbers(spark, 4, 7, 9)).union(
+        _numbers(spark, 4, 7, 2))
+    after = M.merge_by_key(scratch, updates, ["id"], best)
+    assert {r.id: r.v for r in after.collect()} == {0: 3, 1: 3, 2: 3, 3: 3, 4: 9, 5: 9, 6: 9}
+    assert kept == [4]
+
+
 def test_listing_tables_do_not_depend_on_the_order_of_merges(spark):
     """Listing 1 changes back and forth, 2 is seen once, 3 appears in the last batch only.
     A batch may come late, overlap another or be repeated."""

@@ -136,6 +136,12 @@ def test_filters_on_what_was_found_do_not_repeat_the_search(spark, sf0001):
         assert plan.count("ArrowEvalPython") == 1
 
 
+def test_stream_merges_get_no_typed_fields_that_they_do_not_use(spark, sf0001):
+    arriving = stream_jobs._stream_observations(spark, f"{sf0001}/search_pages.parquet", 1)
+    assert sorted(arriving.columns) == ["crawl_id", "fetched_at", "listing_id", "payload", "pos",
+                                        "slug", "url"]
+
+
 def test_filters_on_typed_fields_do_not_parse_listings_again(spark, sf0001):
     obs = jobs.archive_observations(spark, sf0001).where("price_usd > 0")
     plan = obs._jdf.queryExecution().optimizedPlan().toString()
