@@ -2,12 +2,16 @@
 
 from __future__ import annotations
 
+import datetime as dt
+import gzip
 import json
 from collections import Counter, defaultdict
 
 import pytest
 
+from hearth import schemas
 from hearth.functions.jsonsearch import find_first, format_path
+from hearth.operators.frontier import build_frontier
 from hearth.plans import jobs
 from tests import brute
 from tests.helpers import norm
@@ -227,3 +231,35 @@ def test_latency_quantile_bounds(spark, folder):
             v = r[col]
             assert sum(x < v for x in values) <= (q + 0.01) * n
             assert sum(x <= v for x in values) >= (q - 0.01) * n
+
+
+def test_json_arrays_are_compressed_files_of_their_own(spark, scratch):
+    # Two markets of one crawl, each with one made-up result page.
+    page = ('<script id="__NEXT_DATA__" type="application/json">'
+            '{"listResults":[{"id":%d,"text":"' + "garden " * 500 + '"}]}</script>')
+    start = dt.datetime(2026, 7, 1, tzinfo=dt.timezone.utc)
+    base = "https://listings.example.com"
+    tables = {"markets": [(0, "A", "AA", "Aton"), (1, "B", "BB", "Beton")],
+              "crawl_runs": [(1, start, base, [0, 1], 1, 5.0, "manual")]}
+    for name, rows in tables.items():
+        spark.createDataFrame(rows, schemas.TABLES[name]).write.parquet(f"{scratch}/{name}.parquet")
+    urls = [r["url"] for r in build_frontier(
+        *(spark.read.parquet(f"{scratch}/{t}.parquet") for t in ("crawl_runs", "markets")))
+        .sort("seed_ord").collect()]
+    spark.createDataFrame([(1, url, start, 200, page % i) for i, url in enumerate(urls)],
+                          schemas.SEARCH_PAGES).write.parquet(f"{scratch}/search_pages.parquet")
+
+    for codec in ({}, {"compression": None}):
+        out = f"{scratch}/out-{len(codec)}"
+        jobs.to_json_arrays(spark, scratch, out_dir=out, **codec)
+        for folder in ("arrays", "collect/listings"):
+            files = spark.read.format("binaryFile").option("recursiveFileLookup", "true") \
+                .load(f"{out}/{folder}").where("length > 0").collect()
+            unpack = bytes if codec else gzip.decompress
+            texts = [t for t in (unpack(f["content"]).decode() for f in files) if t]
+            found = [json.loads(line) for text in texts for line in text.splitlines()]
+            if folder == "arrays":
+                assert len(texts) == 2  # one file for each market
+                found = [item for array in found for item in array]
+            assert sorted(item["id"] for item in found) == [0, 1]
+            assert all(f["path"].endswith(".txt" if codec else ".gz") for f in files)
