@@ -133,7 +133,7 @@ def likeliest_gone(low: np.ndarray, high: np.ndarray, n: np.ndarray, days: int)
                 step /= 2
         stalled = stalled + 1 if now <= best + 1e-13 * abs(best) else 0
         best = max(best, now)
-    return gone[1:-1]
+    return np.clip(gone[1:-1], 0, 1)  # sums of shares can pass 1 by a rounding error
 
 
 def share_left(market: pd.DataFrame) -> pd.DataFrame:
