Merge the counts of stream_crawl_progress with adaptive execution

Symptom: stream_crawl_progress spent most of its time writing and re-reading tiny files, far more CPU than 50,356 log rows need.
Evidence: Streams with state turn adaptive execution off, and their merges inherited that. The rebalance before a merge's write was then skipped, so every shuffle partition wrote a file to each of the table's 64 parts: with 200 partitions three such writes took 114 of 211 CPU seconds.
Fix: The merge of a finished batch follows the caller's adaptive setting; the stream's own shuffles stay fixed. stream_host_hourly_status and stream_extraction_report merge the same way (results compared, cost not measured).
Effect: at 1 GB of input CPU 1876 -> 594 s, shuffle 0.17 -> 0.19 GB, spill 0.00 -> 0.00 GB, read 0.23 -> 0.06 GB, longest task 7 -> 2 s, peak JVM execution memory of a task 101 -> 101 MB; at 6 GB of input CPU 1803 -> 724 s, shuffle 0.87 -> 1.04 GB, spill 0.00 -> 0.00 GB, read 0.59 -> 0.35 GB, longest task 6 -> 4 s, peak JVM execution memory of a task 135 -> 135 MB; with hot keys, at 1 GB of input CPU 1649 -> 939 s, shuffle 0.17 -> 0.19 GB, spill 0.00 -> 0.00 GB, read 0.23 -> 0.06 GB, longest task 3 -> 5 s, peak JVM execution memory of a task 135 -> 135 MB.

@@ -17,6 +17,8 @@ after a failure leaves them unchanged.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -58,6 +60,29 @@ def _drain(writer, checkpoint: str) -> None:
         raise query.exception()
 
 
+def _merge_counts(spark: SparkSession, target: str, keys: list[str]
+                  ) -> Callable[[DataFrame, int], None]:
+    """Merges each batch of updated counts into the table at ``target``.
+
+    A stream with state shuffles without adaptive execution, as its state belongs to fixed
+    partitions. The counts that it hands over are planned by then, so their merge can follow
+    the setting of ``spark``: otherwise every shuffle partition writes a file of its own to
+    every part of the table."""
+    setting = "spark.sql.adaptive.enabled"
+    adaptive = spark.conf.get(setting)
+
+    def upsert(batch: DataFrame, _batch_id: int) -> None:
+        conf = batch.sparkSession.conf  # the stream's own session
+        before = conf.get(setting)
+        conf.set(setting, adaptive)
+        try:
+            merge_by_key(target, batch, keys)
+        finally:
+            conf.set(setting, before)
+
+    return upsert
+
+
 def run_extract_listings(spark: SparkSession, source_dir: str, out_dir: str,
                          files_per_batch: int = 1) -> DataFrame:
     """Extract listings from stored pages as they arrive and append them to
@@ -79,11 +104,8 @@ def run_extraction_report(spark: SparkSession, source_dir: str, out_dir: str,
               .agg(F.count(F.lit(1)).alias("pages"),
                    F.sum("n_items").cast("bigint").alias("listings")))
     target = f"{out_dir}/report"
-
-    def upsert(batch: DataFrame, _batch_id: int) -> None:
-        merge_by_key(target, batch, ["crawl_id", "route", "reason"])
-
-    _drain(counts.writeStream.outputMode("update").foreachBatch(upsert),
+    _drain(counts.writeStream.outputMode("update")
+           .foreachBatch(_merge_counts(spark, target, ["crawl_id", "route", "reason"])),
            f"{out_dir}/_checkpoint")
     return read_merged(spark, target)
 
@@ -109,11 +131,8 @@ def run_host_hourly_status(spark: SparkSession, source_dir: str, out_dir: str,
                           FL.outcome(F.col("http_status"), F.col("error")).alias("outcome"))
               .agg(F.count(F.lit(1)).alias("attempts")))
     target = f"{out_dir}/hourly"
-
-    def upsert(batch: DataFrame, _batch_id: int) -> None:
-        merge_by_key(target, batch, ["host", "window_start", "outcome"])
-
-    _drain(counts.writeStream.outputMode("update").foreachBatch(upsert),
+    _drain(counts.writeStream.outputMode("update")
+           .foreachBatch(_merge_counts(spark, target, ["host", "window_start", "outcome"])),
            f"{out_dir}/_checkpoint")
     return read_merged(spark, target)
 
@@ -131,11 +150,8 @@ def run_crawl_progress(spark: SparkSession, source_dir: str, out_dir: str,
                     F.min("requested_at").alias("first_request"),
                     F.max("requested_at").alias("last_request")))
     target = f"{out_dir}/url_progress"
-
-    def upsert(batch: DataFrame, _batch_id: int) -> None:
-        merge_by_key(target, batch, ["crawl_id", "url"])
-
-    _drain(per_url.writeStream.outputMode("update").foreachBatch(upsert),
+    _drain(per_url.writeStream.outputMode("update")
+           .foreachBatch(_merge_counts(spark, target, ["crawl_id", "url"])),
            f"{out_dir}/_checkpoint")
     return crawl_progress(read_merged(spark, target))
 

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import json
 from collections import Counter
+from datetime import datetime, timedelta
 
 from pyspark.sql import functions as F
 
@@ -93,6 +94,23 @@ def test_stream_upserts_match_batch(spark, odd):
     assert joined.count() == batch.count()
 
 
+def test_crawl_progress_writes_each_part_of_its_table_once_a_batch(spark):
+    """A row that arrives twice counts once, and a missing url is a url of its own."""
+    start = datetime(2024, 3, 1)
+    rows = [(i % 2, None if i == 7 else f"u{i}", "h", 0, 1, 1, start + timedelta(seconds=i), start,
+             None if i % 5 == 0 else 200, None, 1, 1) for i in range(300)]
+    landing, out = fresh_dir(spark, "landing"), fresh_dir(spark, "progress")
+    for part in (rows[:200], rows[100:]):
+        spark.createDataFrame(part, schemas.FETCH_LOG).coalesce(1).write.mode("append") \
+            .parquet(landing)
+    found = stream_jobs.run_crawl_progress(spark, landing, out)
+    assert {tuple(r) for r in found.collect()} == {
+        (k, 150, 150, 120, start + timedelta(seconds=k), start + timedelta(seconds=298 + k))
+        for k in (0, 1)}
+    files = read_merged(spark, f"{out}/url_progress").inputFiles()
+    assert len(files) == len({f.rsplit("/", 1)[0] for f in files})
+
+
 def test_stratified_sample_is_exact_and_reproducible(spark):
     rows = [("hot", i) for i in range(3000)] + [("cold", i) for i in range(7)]
     df = spark.createDataFrame(rows, "s string, id int")
