@@ -76,7 +76,8 @@ def standard_json(payload: Column) -> Column:
     """``payload`` with ``NaN``, ``Infinity`` and ``-Infinity``, which listings may hold
     but standard JSON lacks, as null."""
     cleaned = F.regexp_replace(payload, r"\G" + BEFORE_ODD_NUMBER, "$1null")
-    return F.when(payload.rlike("NaN|Infinity"), cleaned).otherwise(payload)
+    is_odd = payload.contains("NaN") | payload.contains("Infinity")
+    return F.when(is_odd, cleaned).otherwise(payload)
 
 
 def listing_id(payload: Column) -> Column:

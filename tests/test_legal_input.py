@@ -67,6 +67,16 @@ def test_payload_with_undefined_numbers(spark):
         5, 1200, None, None, "a: NaN, b")
 
 
+def test_payloads_are_searched_for_odd_numbers_without_a_regular_expression(spark):
+    want = {None: None, "": "", '{"a": "x"}': '{"a": "x"}', '{"a": "NaN"}': '{"a": "NaN"}',
+            '{"a": "Infinity", "b": -Infinity}': '{"a": "Infinity", "b": null}',
+            '[NaN, 1, Infinity]': "[null, 1, null]"}
+    found = spark.createDataFrame([(text,) for text in want], "payload string") \
+        .select("payload", fields.standard_json(F.col("payload")))
+    assert dict(found.collect()) == want
+    assert "RLIKE" not in found._jdf.queryExecution().optimizedPlan().toString()
+
+
 def test_slow_and_single_requests(spark):
     """Rows made up for the test: a request of forty minutes, and a lone one."""
     start = datetime(2026, 1, 5, 10)
